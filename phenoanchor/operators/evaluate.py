@@ -172,3 +172,52 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     return hard_auc(scored).join(
         score_auc(scored, "margin").withColumnRenamed("auc", "auc_score"), "phenotype"
     )
+
+
+def _scored_ctes() -> str:
+    from phenoanchor.operators.weights import WEIGHT_CTES
+
+    return f"""{WEIGHT_CTES},
+pr AS (SELECT t.phenotype, t.patient_id, t.label, round(sum(coalesce(w.weight, 0) * e.value), 6) AS margin
+       FROM sp t JOIN ent e USING (phenotype, patient_id) LEFT JOIN w USING (phenotype, feature_id)
+       WHERE t.side = 'test' GROUP BY t.phenotype, t.patient_id, t.label),
+pd AS (SELECT phenotype, patient_id, label, margin, 1.0 / (1.0 + exp(-margin)) AS probability,
+              CASE WHEN margin > 0 THEN 1.0 ELSE 0.0 END AS prediction FROM pr),
+ha AS (SELECT phenotype, CAST(count(*) AS BIGINT) AS test_rows, CAST(sum(label) AS BIGINT) AS positives,
+              CASE WHEN sum(label) > 0 AND sum(1 - label) > 0 THEN
+                (sum(label * prediction) / sum(label) + sum((1 - label) * (1 - prediction)) / sum(1 - label)) / 2 END
+                AS auc_hard
+       FROM pd GROUP BY phenotype),
+sa AS (SELECT a.phenotype,
+              sum(CASE WHEN a.margin > b.margin THEN 1.0 WHEN a.margin = b.margin THEN 0.5 ELSE 0.0 END) AS u
+       FROM pd a JOIN pd b ON a.phenotype = b.phenotype AND a.label = 1 AND b.label = 0 GROUP BY a.phenotype)"""
+
+
+SCORED_CTES = _scored_ctes()
+
+def _split_sql() -> str:
+    from phenoanchor.operators.index import LABELED_CTES
+
+    return f"WITH {LABELED_CTES} SELECT phenotype, patient_id, label, side FROM sp"
+
+
+def _balance_sql() -> str:
+    from phenoanchor.operators.index import LABELED_CTES
+
+    return f"""WITH {LABELED_CTES}
+SELECT phenotype,
+       CAST(sum(CASE WHEN side = 'train' AND label = 1 THEN 1 ELSE 0 END) AS BIGINT) AS train_pos,
+       CAST(sum(CASE WHEN side = 'train' AND label = 0 THEN 1 ELSE 0 END) AS BIGINT) AS train_neg,
+       CAST(sum(CASE WHEN side = 'test' AND label = 1 THEN 1 ELSE 0 END) AS BIGINT) AS test_pos,
+       CAST(sum(CASE WHEN side = 'test' AND label = 0 THEN 1 ELSE 0 END) AS BIGINT) AS test_neg
+FROM sp GROUP BY phenotype"""
+
+
+TRAIN_TEST_SPLIT_SQL = _split_sql()
+CLASS_BALANCE_SQL = _balance_sql()
+LOGISTIC_PREDICT_SQL = f"WITH {SCORED_CTES} SELECT phenotype, patient_id, label, margin, probability, prediction FROM pd"
+ROC_AUC_SQL = f"""WITH {SCORED_CTES}
+SELECT ha.phenotype, ha.test_rows, ha.positives, ha.auc_hard,
+       CASE WHEN ha.positives > 0 AND ha.test_rows > ha.positives
+            THEN coalesce(sa.u, 0) / (ha.positives * (ha.test_rows - ha.positives)) END AS auc_score
+FROM ha LEFT JOIN sa USING (phenotype)"""

@@ -286,3 +286,65 @@ class PhenotypeIndex:
             "patient_id",
             F.array_contains("positives", F.col("phenotype")).cast("int").alias("label"),
         )
+
+
+def _labeled_ctes() -> str:
+    from phenoanchor.functions.hashing import TRAIN_BOUND
+    from phenoanchor.operators.anchors import ANCHOR_CATALOG_SQL
+    from phenoanchor.operators.features import FEATURE_UNION_SQL
+
+    return f"""
+f AS ({FEATURE_UNION_SQL}),
+c AS ({ANCHOR_CATALOG_SQL}),
+co AS (SELECT DISTINCT c.phenotype, f.patient_id FROM f JOIN c ON f.feature = c.anchor),
+lp AS (SELECT DISTINCT phenotype FROM co),
+cen AS (SELECT lp.phenotype, f.patient_id, f.feature, f.value FROM lp CROSS JOIN f
+        WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.phenotype = lp.phenotype AND c.anchor = f.feature)),
+lab AS (SELECT DISTINCT cen.phenotype, cen.patient_id,
+               CASE WHEN co.patient_id IS NULL THEN 0.0 ELSE 1.0 END::DOUBLE AS label
+        FROM cen LEFT JOIN co USING (phenotype, patient_id)),
+voc AS (SELECT phenotype, feature,
+               CAST(row_number() OVER (PARTITION BY phenotype ORDER BY feature) - 1 AS INTEGER) AS feature_id
+        FROM (SELECT DISTINCT phenotype, feature FROM cen) d),
+enc AS (SELECT cen.phenotype, cen.patient_id, voc.feature_id, cen.value FROM cen JOIN voc USING (phenotype, feature)),
+ent AS (SELECT phenotype, patient_id, feature_id, max(value) AS value FROM enc GROUP BY phenotype, patient_id, feature_id),
+vec AS (SELECT phenotype, patient_id, list(feature_id ORDER BY feature_id) AS indices,
+               list(value ORDER BY feature_id) AS "values"
+        FROM ent GROUP BY phenotype, patient_id),
+vs AS (SELECT phenotype, CAST(count(*) AS INTEGER) AS size FROM voc GROUP BY phenotype),
+sp AS (SELECT *, CASE WHEN substr(md5('42:' || patient_id), 1, 4) < '{TRAIN_BOUND}' THEN 'train' ELSE 'test' END AS side
+       FROM lab),
+st AS (SELECT p.phenotype, CAST(coalesce(cs.n, 0) AS BIGINT) AS cohort, CAST(coalesce(ex.n, 0) AS BIGINT) AS examples,
+              CASE WHEN coalesce(cs.n, 0) = 0 OR coalesce(ex.n, 0) = 0 THEN 'empty' ELSE 'train' END AS status
+       FROM (SELECT DISTINCT phenotype FROM c) p
+       LEFT JOIN (SELECT phenotype, count(*) AS n FROM co GROUP BY phenotype) cs USING (phenotype)
+       LEFT JOIN (SELECT phenotype, count(*) AS n FROM lab GROUP BY phenotype) ex USING (phenotype))
+"""
+
+
+LABELED_CTES = _labeled_ctes()
+
+COHORT_STATUS_SQL = f"WITH {LABELED_CTES} SELECT phenotype, cohort, examples, status FROM st"
+
+LABEL_EXPORT_SQL = f"""WITH {LABELED_CTES}
+SELECT p.phenotype, pt.patient_id, CAST(CASE WHEN co.patient_id IS NULL THEN 0 ELSE 1 END AS INTEGER) AS label
+FROM (SELECT DISTINCT phenotype FROM c) p CROSS JOIN (SELECT DISTINCT patient_id FROM f) pt
+LEFT JOIN co ON co.phenotype = p.phenotype AND co.patient_id = pt.patient_id
+"""
+
+ANCHOR_CENSOR_SQL = f"WITH {LABELED_CTES} SELECT phenotype, patient_id, feature, value FROM cen"
+
+FEATURE_ENCODE_SQL = f"WITH {LABELED_CTES} SELECT phenotype, patient_id, feature_id, value FROM enc"
+
+ANCHOR_LABELS_SQL = f"WITH {LABELED_CTES} SELECT phenotype, patient_id, label FROM lab"
+
+FEATURE_VOCABULARY_SQL = f"WITH {LABELED_CTES} SELECT phenotype, feature, feature_id FROM voc"
+
+SPARSE_VECTORS_SQL = f"""WITH {LABELED_CTES}
+SELECT vec.phenotype, vec.patient_id, vs.size, vec.indices, vec."values" FROM vec JOIN vs USING (phenotype)
+"""
+
+LABELED_DATASET_SQL = f"""WITH {LABELED_CTES}
+SELECT vec.phenotype, vec.patient_id, lab.label, vs.size, vec.indices, vec."values"
+FROM vec JOIN lab USING (phenotype, patient_id) JOIN vs USING (phenotype)
+"""

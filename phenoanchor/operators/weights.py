@@ -78,3 +78,28 @@ def feature_shares(labeled: DataFrame) -> DataFrame:
         F.try_divide(F.col("pos_with"), F.col("pos")).cast("double").alias("pos_share"),
         F.try_divide(F.col("neg_with"), F.col("neg")).cast("double").alias("neg_share"),
     )
+
+
+def _weight_ctes() -> str:
+    from phenoanchor.operators.index import LABELED_CTES
+
+    return f"""{LABELED_CTES},
+tr AS (SELECT * FROM sp WHERE side = 'train'),
+tot AS (SELECT phenotype, sum(label) AS pos, sum(1 - label) AS neg FROM tr GROUP BY phenotype),
+hv AS (SELECT e.phenotype, e.feature_id, sum(t.label) AS pos_with, sum(1 - t.label) AS neg_with
+       FROM ent e JOIN tr t USING (phenotype, patient_id) GROUP BY e.phenotype, e.feature_id),
+w AS (SELECT v.phenotype, v.feature_id, v.feature,
+             round(ln((coalesce(hv.pos_with, 0) + 1.0) / (coalesce(tot.pos, 0) + 2.0))
+                   - ln((coalesce(hv.neg_with, 0) + 1.0) / (coalesce(tot.neg, 0) + 2.0)), 6) AS weight
+      FROM voc v LEFT JOIN tot USING (phenotype) LEFT JOIN hv USING (phenotype, feature_id)),
+tk AS (SELECT phenotype, CAST(rn AS INTEGER) AS rank, feature_id, weight FROM (
+         SELECT *, row_number() OVER (PARTITION BY phenotype ORDER BY weight DESC, feature_id DESC) AS rn FROM w) r
+       WHERE rn <= {TOP_K})"""
+
+
+WEIGHT_CTES = _weight_ctes()
+SMOOTHED_LOG_RATIO_WEIGHTS_SQL = f"WITH {WEIGHT_CTES} SELECT phenotype, feature_id, feature, weight FROM w"
+TOP_COEFFICIENTS_SQL = f"WITH {WEIGHT_CTES} SELECT phenotype, rank, feature_id, weight FROM tk"
+COEFFICIENT_NAMES_SQL = f"""WITH {WEIGHT_CTES}
+SELECT w.phenotype, w.feature_id, coalesce(voc.feature, 'Nan') AS name, w.weight
+FROM w LEFT JOIN voc USING (phenotype, feature_id)"""

@@ -78,3 +78,22 @@ def default_phenotype(index: PhenotypeIndex) -> str:
     if not trained:
         raise UnknownPhenotypeError("no phenotype has a non-empty cohort")
     return min(trained, key=lambda i: (-i.examples, i.name.encode("utf-8"))).name
+
+
+def _report_sql() -> str:
+    from phenoanchor.operators.evaluate import SCORED_CTES
+
+    return f"""WITH {SCORED_CTES}
+SELECT tk.phenotype, 'coefficient' AS kind, tk.rank, coalesce(voc.feature, 'Nan') AS name, tk.weight AS value
+FROM tk JOIN st USING (phenotype) LEFT JOIN voc USING (phenotype, feature_id) WHERE st.status = 'train'
+UNION ALL
+SELECT st.phenotype, 'metric', CAST(NULL AS INTEGER), 'AUC', ha.auc_hard
+FROM st LEFT JOIN ha USING (phenotype) WHERE st.status = 'train'
+UNION ALL
+SELECT phenotype, 'empty', CAST(NULL AS INTEGER), 'Nan', 0.0 FROM st WHERE status = 'empty'"""
+
+
+NAIVE_WEIGHT_REPORT_SQL = _report_sql()
+REPORT_TEXT_EXPORT_SQL = f"""
+SELECT '(' || phenotype || ',' || name || ',' || coalesce(CAST(value AS VARCHAR), 'null') || ')' AS line
+FROM ({NAIVE_WEIGHT_REPORT_SQL}) r"""
