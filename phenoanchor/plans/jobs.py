@@ -29,6 +29,7 @@ from phenoanchor.session import run_dir
 from phenoanchor.sources import feature_store as store
 from phenoanchor.sources.tables import TABLE_NAMES, RecordTables, table_path
 from phenoanchor.sources.views import sql_view, view_row_counts
+from phenoanchor.streaming import feeds
 
 
 def _tables(spark: SparkSession, folder: str) -> RecordTables:
@@ -430,3 +431,42 @@ def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_drugs(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_drugs(records.medication_records(_tables(spark, folder).prescriptions))
 
+
+
+# ------------------------------------------------------------ streaming
+def _feed(spark: SparkSession, folder: str, name: str):
+    return feeds.read_feed(spark, folder, name, glob=f"{name}.parquet")
+
+
+def stream_prescription_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "prescription-feed")
+    return feeds.dedupe_prescriptions(_feed(spark, folder, "prescriptions"), f"{out}/table", f"{out}/checkpoint")
+
+
+def stream_diagnosis_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "diagnosis-feed")
+    return feeds.upsert_diagnoses(_feed(spark, folder, "diagnostics"), f"{out}/table", f"{out}/checkpoint")
+
+
+def stream_cohort_updates(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "cohort-feed")
+    return feeds.cohort_updates(
+        _feed(spark, folder, "diagnostics"),
+        _feed(spark, folder, "prescriptions"),
+        _catalog(_tables(spark, folder)),
+        f"{out}/table",
+        f"{out}/checkpoint",
+    )
+
+
+def incremental_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    out = run_dir(spark, "feature-feed")
+    return feeds.refresh_features(
+        _feed(spark, folder, "diagnostics"),
+        _feed(spark, folder, "prescriptions"),
+        t.patients,
+        t.admissions,
+        f"{out}/store",
+        f"{out}/checkpoint",
+    )

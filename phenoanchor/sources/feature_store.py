@@ -31,7 +31,8 @@ _STRICT_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # ---------------------------------------------------------------- versions
 def _new_version_name() -> str:
-    return f"v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    # Names sort in creation order: nanoseconds since the epoch, zero-padded.
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def latest_complete(spark: SparkSession, root: str) -> str | None:
