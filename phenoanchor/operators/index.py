@@ -80,6 +80,15 @@ def _int_array(ids: list[int]) -> Column:
     return F.array(*[F.lit(int(i)) for i in ids]).cast("array<int>")
 
 
+def _anchors_below(gid: Column, anchors: Column) -> Column:
+    """How many of the sorted anchor ids are below ``gid`` (which is not one of them).
+
+    Found as the position of ``gid`` in the sorted union, a native array scan
+    rather than a lambda call per anchor.
+    """
+    return (F.array_position(F.array_sort(F.concat(anchors, F.array(gid))), gid) - 1).cast("int")
+
+
 class PhenotypeIndex:
     """Vocabulary, per-patient vectors and per-phenotype facts for one feature table."""
 
@@ -207,9 +216,7 @@ class PhenotypeIndex:
         return rows.where(~F.array_contains(ph["anchors"], F.col("gid"))).select(
             ph["name"].alias("phenotype"),
             "feature",
-            (F.col("gid") - F.size(F.filter(ph["anchors"], lambda a: a < F.col("gid")))).cast("int").alias(
-                "feature_id"
-            ),
+            (F.col("gid") - _anchors_below(F.col("gid"), ph["anchors"])).alias("feature_id"),
         )
 
     def censored(self, encode: bool = False, names: list[str] | None = None) -> DataFrame:
@@ -228,7 +235,7 @@ class PhenotypeIndex:
         )
         rows = rows.where(~F.array_contains(ph["anchors"], F.col("gid")))
         key = (
-            (F.col("gid") - F.size(F.filter(ph["anchors"], lambda a: a < F.col("gid")))).cast("int").alias("feature_id")
+            (F.col("gid") - _anchors_below(F.col("gid"), ph["anchors"])).alias("feature_id")
             if encode
             else F.col("feature")
         )
@@ -255,15 +262,27 @@ class PhenotypeIndex:
         )
         kept = F.filter("pairs", lambda e: ~F.array_contains(ph["anchors"], e["g"]))
         rows = rows.select("*", kept.alias("kept")).where(F.size("kept") > 0)
+        # Sort kept ids together with anchor ids (tagged 1); a kept id's new index is its
+        # id minus the anchors before it, i.e. its position in the merge minus its rank
+        # among kept ids.  Each lambda touches only its own element.
+        tagged = F.array_sort(
+            F.concat(
+                F.transform("kept", lambda e: F.struct(e["g"].alias("g"), F.lit(0).alias("a"))),
+                F.transform(ph["anchors"], lambda a: F.struct(a.alias("g"), F.lit(1).alias("a"))),
+            )
+        )
+        placed = F.filter(
+            F.transform(tagged, lambda e, p: F.struct(e["g"].alias("g"), e["a"].alias("a"), p.alias("p"))),
+            lambda e: e["a"] == 0,
+        )
+        indices = F.transform(placed, lambda e, j: e["g"] - (e["p"] - j))
         return rows.select(
             ph["name"].alias("phenotype"),
             "patient_id",
             F.when(F.array_contains("positives", ph["name"]), F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),
             "side",
             ph["size"].cast("int").alias("size"),
-            F.transform("kept", lambda e: e["g"] - F.size(F.filter(ph["anchors"], lambda a: a < e["g"])))
-            .cast("array<int>")
-            .alias("indices"),
+            indices.cast("array<int>").alias("indices"),
             F.transform("kept", lambda e: e["v"]).cast("array<double>").alias("values"),
         )
 
