@@ -35,6 +35,8 @@ def named_top_from_fits(index: PhenotypeIndex, results: list[FitResult], k: int)
     """(phenotype, rank, name, weight) of each fit's k largest weights, named by the vocabulary."""
     rows = []
     for r in results:
+        if r.error is not None:
+            continue
         info = index.infos[r.name]
         for rank, local, w in top_ids(r.weights, k):
             rows.append((r.name, rank, index.global_id(info, local), w))
