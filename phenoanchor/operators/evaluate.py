@@ -10,6 +10,7 @@ from phenoanchor.session import bounded_broadcast
 # Exact AUC splits each phenotype's distinct scores into this many score ranges,
 # so the running sums run per range and no task holds a whole phenotype.
 AUC_RANGES = 1024
+RANGE_ROWS = 4096
 # The approximate AUC groups scores into at least this many bins of about equal size.
 APPROX_AUC_BINS = 2000
 WEIGHT_BROADCAST_ROWS = 5_000_000
@@ -98,12 +99,24 @@ def _class_counts(scored: DataFrame, score: str) -> DataFrame:
 
 def _bucketed(counts: DataFrame, rows: DataFrame, bins: int) -> DataFrame:
     """Attach a score-range number to each distinct score, from approximate per-phenotype
-    quantiles of ``rows`` (one row per scored example, column ``score``)."""
+    quantiles of ``rows`` (one row per scored example, column ``score``).
+
+    The range number is the count of bounds below the score, found by a binary
+    search over the sorted bounds unrolled into one compiled step per bit.
+    """
+    if bins <= 1:
+        return counts.withColumn("bucket", F.lit(0))
+    n = bins - 1
     fractions = [i / bins for i in range(1, bins)]
     bounds = rows.groupBy("phenotype").agg(F.percentile_approx("score", fractions, 10_000).alias("bounds"))
-    return counts.join(F.broadcast(bounds), "phenotype").withColumn(
-        "bucket", F.size(F.filter("bounds", lambda b: b < F.col("score")))
-    ).drop("bounds")
+    out = counts.join(F.broadcast(bounds), "phenotype").withColumn("bucket", F.lit(0))
+    step = 1 << (n.bit_length() - 1)
+    while step:
+        candidate = F.col("bucket") + step
+        below = (candidate <= n) & (F.try_element_at("bounds", candidate) < F.col("score"))
+        out = out.withColumn("bucket", F.when(below, candidate).otherwise(F.col("bucket")))
+        step >>= 1
+    return out.drop("bounds")
 
 
 def _auc_from_pairs(pairs: DataFrame, totals: DataFrame) -> DataFrame:
@@ -121,7 +134,9 @@ def score_auc(scored: DataFrame, score: str = "margin") -> DataFrame:
     ``AUC_RANGES`` ranges) and a running sum within the range.
     """
     counts = _class_counts(scored, score)
-    ranged = _bucketed(counts, counts, AUC_RANGES)
+    # Enough ranges that each holds a few thousand distinct scores at most.
+    ranges = max(1, min(AUC_RANGES, counts.count() // RANGE_ROWS))
+    ranged = _bucketed(counts, counts, ranges)
     per_range = ranged.groupBy("phenotype", "bucket").agg(F.sum("neg").alias("range_neg"))
     before = per_range.select(
         "phenotype",

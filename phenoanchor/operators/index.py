@@ -70,6 +70,16 @@ class PhenotypeInfo:
     cohort: int = 0
     examples: int = 0
     size: int = 0
+    cohort_by_side: dict[str, int] = field(default_factory=dict)
+    anchor_only_by_side: dict[str, int] = field(default_factory=dict)
+
+    def positives(self, side: str) -> int:
+        """Labelled positives on one side: cohort patients keeping a non-anchor feature."""
+        return self.cohort_by_side.get(side, 0) - self.anchor_only_by_side.get(side, 0)
+
+    def negatives(self, side: str, patients_on_side: int) -> int:
+        """Labelled negatives on one side: every patient outside the cohort."""
+        return patients_on_side - self.cohort_by_side.get(side, 0) if self.cohort > 0 else 0
 
     @property
     def status(self) -> str:
@@ -96,7 +106,9 @@ class PhenotypeIndex:
         self.features = features
         self.catalog = catalog
         self.seed = seed
-        self.vocabulary = number_in_order(features.select("feature").distinct(), "feature", "gid", "vocabulary")
+        self.vocabulary = materialize(
+            number_in_order(features.select("feature").distinct(), "feature", "gid", "names"), "vocabulary"
+        )
         self.vocab_size = self.vocabulary.count()
         self.infos = self._phenotype_facts()
         self.patients = self._patient_table()
@@ -151,24 +163,31 @@ class PhenotypeIndex:
         return materialize(table, "patients")
 
     def _count_cohorts(self) -> None:
-        self.n_patients = self.patients.count()
-        sizes = self.patients.select(F.explode("positives").alias("phenotype")).groupBy("phenotype").count()
+        """Cohort, example and per-side counts for every phenotype, from two small aggregations."""
+        sides = {r["side"]: int(r["count"]) for r in self.patients.groupBy("side").count().collect()}
+        self.n_by_side = {side: sides.get(side, 0) for side in ("train", "test")}
+        self.n_patients = sum(self.n_by_side.values())
+        sizes = self.patients.select(F.explode("positives").alias("phenotype"), "side").groupBy("phenotype", "side").count()
         for row in sizes.collect():
-            self.infos[row["phenotype"]].cohort = int(row["count"])
+            info = self.infos[row["phenotype"]]
+            info.cohort_by_side[row["side"]] = int(row["count"])
+            info.cohort += int(row["count"])
         anchors = self.spark.createDataFrame(
             [(i.name, i.anchor_ids) for i in self.infos.values() if i.cohort > 0],
             "phenotype string, anchor_ids array<int>",
         )
         only_anchors = (
-            self.patients.select(F.explode("positives").alias("phenotype"), "gids")
+            self.patients.select(F.explode("positives").alias("phenotype"), "side", "gids")
             .join(F.broadcast(anchors), "phenotype")
             .where(F.size(F.array_except("gids", "anchor_ids")) == 0)
-            .groupBy("phenotype")
+            .groupBy("phenotype", "side")
             .count()
         )
-        removed = {r["phenotype"]: int(r["count"]) for r in only_anchors.collect()}
+        for row in only_anchors.collect():
+            self.infos[row["phenotype"]].anchor_only_by_side[row["side"]] = int(row["count"])
         for info in self.infos.values():
-            info.examples = self.n_patients - removed.get(info.name, 0) if info.cohort > 0 else 0
+            removed = sum(info.anchor_only_by_side.values())
+            info.examples = self.n_patients - removed if info.cohort > 0 else 0
 
     # ----------------------------------------------------------------- views
     @property
@@ -206,18 +225,66 @@ class PhenotypeIndex:
             ]
         )
 
-    def vocabulary_of(self, names: list[str] | None = None) -> DataFrame:
-        """(phenotype, feature, feature_id): each learnable phenotype's censored vocabulary."""
+    def vocabulary_of(self, names: list[str] | None = None, with_gid: bool = False) -> DataFrame:
+        """(phenotype, feature, feature_id): each learnable phenotype's censored vocabulary.
+
+        ``with_gid`` adds the global id of each feature.
+        """
         infos = self.learnable(names)
+        extra = ["gid"] if with_gid else []
         if not infos:
-            return self.spark.createDataFrame([], "phenotype string, feature string, feature_id int")
+            schema = "phenotype string, feature string, feature_id int" + (", gid int" if with_gid else "")
+            return self.spark.createDataFrame([], schema)
         ph = F.col("ph")
         rows = self.vocabulary.select("feature", "gid", F.explode(self._specs(infos)).alias("ph"))
         return rows.where(~F.array_contains(ph["anchors"], F.col("gid"))).select(
             ph["name"].alias("phenotype"),
             "feature",
             (F.col("gid") - _anchors_below(F.col("gid"), ph["anchors"])).alias("feature_id"),
+            *extra,
+        )
+
+    def training_counts(self, names: list[str] | None = None) -> DataFrame:
+        """Per learnable phenotype and vocabulary feature, training-side class counts.
+
+        (phenotype, feature_id, feature, pos, neg, pos_with, neg_with): ``pos``
+        and ``neg`` are the phenotype's labelled training positives and
+        negatives, ``pos_with`` and ``neg_with`` those having the feature.
+        Holders of a feature are counted once over all patients; only the
+        positives are counted per phenotype.  Every training patient holding a
+        feature that is not an anchor of the phenotype is labelled for it, so
+        its negatives holding the feature are the holders minus the positives.
+        """
+        train = self.patients.where(F.col("side") == "train")
+        holders = train.select(F.explode("gids").alias("gid")).groupBy("gid").agg(F.count("*").alias("with"))
+        pos_with = (
+            train.select(F.explode("positives").alias("phenotype"), "gids")
+            .select("phenotype", F.explode("gids").alias("gid"))
+            .groupBy("phenotype", "gid")
+            .agg(F.count("*").alias("pos_with"))
+        )
+        n_train = self.n_by_side["train"]
+        totals = self.spark.createDataFrame(
+            [(i.name, i.positives("train"), i.negatives("train", n_train)) for i in self.learnable(names)],
+            "phenotype string, pos bigint, neg bigint",
         )
+        zero = F.lit(0)
+        return (
+            self.vocabulary_of(names, with_gid=True)
+            .join(holders, "gid", "left")
+            .join(pos_with, ["phenotype", "gid"], "left")
+            .join(F.broadcast(totals), "phenotype")
+            .select(
+                "phenotype",
+                "feature_id",
+                "feature",
+                "pos",
+                "neg",
+                F.coalesce("pos_with", zero).alias("pos_with"),
+                (F.coalesce("with", zero) - F.coalesce("pos_with", zero)).alias("neg_with"),
+            )
+        )
+
 
     def censored(self, encode: bool = False, names: list[str] | None = None) -> DataFrame:
         """Every tuple (repeats kept) once per learnable phenotype it is not an anchor of.

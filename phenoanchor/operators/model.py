@@ -89,6 +89,7 @@ def fit_one(index: PhenotypeIndex, info: PhenotypeInfo, settings: FitSettings) -
     training side gives the all-zero model.
     """
     data = vectors(index.labeled([info.name]))
+    # Persisted so the censoring transform runs once; the L-BFGS passes read the cache.
     train = data.where(F.col("side") == "train").select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if train.limit(1).count() == 0:
@@ -110,11 +111,17 @@ def fit_one(index: PhenotypeIndex, info: PhenotypeInfo, settings: FitSettings) -
     return FitResult(info.name, weights, intercept, _hard_auc(scored))
 
 
+def default_parallelism(spark) -> int:
+    """Concurrent fits: about one per two cores, between 2 and 16."""
+    return max(2, min(16, spark.sparkContext.defaultParallelism // 2))
+
+
 def fit_all(
-    index: PhenotypeIndex, settings: FitSettings, names: list[str] | None = None, parallelism: int = 4
+    index: PhenotypeIndex, settings: FitSettings, names: list[str] | None = None, parallelism: int | None = None
 ) -> list[FitResult]:
     """Fit every phenotype with status 'train'; a failing phenotype is logged and skipped."""
     infos = [i for i in index.learnable(names) if i.status == "train"]
+    parallelism = parallelism or default_parallelism(index.spark)
 
     def run(info: PhenotypeInfo) -> FitResult:
         try:

@@ -5,44 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phenoanchor.operators.evaluate import entries
 
 TOP_K = 20
 
 
-def training_counts(labeled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per phenotype the training positives and negatives, and per feature how many of each have it."""
-    train = labeled.where(F.col("side") == "train")
-    is_pos = (F.col("label") == 1.0).cast("long")
-    totals = train.groupBy("phenotype").agg(
-        F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg")
-    )
-    having = (
-        entries(train)
-        .groupBy("phenotype", "feature_id")
-        .agg(F.sum(is_pos).alias("pos_with"), F.sum(1 - is_pos).alias("neg_with"))
-    )
-    return totals, having
-
-
-def smoothed_log_ratio_weights(labeled: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def smoothed_log_ratio_weights(counts: DataFrame) -> DataFrame:
     """weight = round(ln((pos_with + 1) / (pos + 2)) - ln((neg_with + 1) / (neg + 2)), 6).
 
-    Counts are over training-side patients; every vocabulary feature gets a
-    weight, including those no training patient has.
+    ``counts`` has (phenotype, feature_id, feature, pos, neg, pos_with,
+    neg_with) over training-side patients for every vocabulary feature.
     """
-    totals, having = training_counts(labeled)
-    zero = F.lit(0)
-    pos = F.coalesce("pos", zero)
-    neg = F.coalesce("neg", zero)
-    pos_with = F.coalesce("pos_with", zero)
-    neg_with = F.coalesce("neg_with", zero)
-    weight = F.round(F.log((pos_with + 1.0) / (pos + 2.0)) - F.log((neg_with + 1.0) / (neg + 2.0)), 6)
-    return (
-        vocabulary.join(F.broadcast(totals), "phenotype", "left")
-        .join(having, ["phenotype", "feature_id"], "left")
-        .select("phenotype", "feature_id", "feature", weight.alias("weight"))
+    weight = F.round(
+        F.log((F.col("pos_with") + 1.0) / (F.col("pos") + 2.0))
+        - F.log((F.col("neg_with") + 1.0) / (F.col("neg") + 2.0)),
+        6,
     )
+    return counts.select("phenotype", "feature_id", "feature", weight.alias("weight"))
 
 
 def top_coefficients(weights: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -69,17 +47,15 @@ def coefficient_names(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def feature_shares(labeled: DataFrame) -> DataFrame:
+def feature_shares(counts: DataFrame) -> DataFrame:
     """(phenotype, feature_id, pos_share, neg_share): share of training positives and negatives having it."""
-    totals, having = training_counts(labeled)
-    return having.join(F.broadcast(totals), "phenotype").select(
+    return counts.select(
         "phenotype",
         "feature_id",
         F.try_divide(F.col("pos_with"), F.col("pos")).cast("double").alias("pos_share"),
         F.try_divide(F.col("neg_with"), F.col("neg")).cast("double").alias("neg_share"),
     )
 
-
 def _weight_ctes() -> str:
     from phenoanchor.operators.index import LABELED_CTES
 

@@ -25,7 +25,7 @@ from phenoanchor.operators import (
 )
 from phenoanchor.operators.report import write_report_text
 from phenoanchor.plans import learn
-from phenoanchor.session import run_dir
+from phenoanchor.session import materialize, run_dir
 from phenoanchor.sources import feature_store as store
 from phenoanchor.sources.tables import TABLE_NAMES, RecordTables, table_path
 from phenoanchor.sources.views import sql_view, view_row_counts
@@ -272,9 +272,7 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ weights, scores, report
 def _smoothed(index) -> tuple[DataFrame, DataFrame, DataFrame]:
-    labeled = index.labeled()
-    vocab = index.vocabulary_of()
-    return labeled, vocab, weights.smoothed_log_ratio_weights(labeled, vocab)
+    return index.labeled(), index.vocabulary_of(), weights.smoothed_log_ratio_weights(index.training_counts())
 
 
 def smoothed_log_ratio_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,7 +286,8 @@ def logistic_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     labeled, _, w = _smoothed(_index(spark, folder))
-    return evaluate.roc_auc(evaluate.logistic_predict(labeled, w))
+    # Both areas read the same scores, so they are written once.
+    return evaluate.roc_auc(materialize(evaluate.logistic_predict(labeled, w), "scores"))
 
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,7 +332,7 @@ def top_predictor_review(spark: SparkSession, folder: str) -> DataFrame:
     fitted = model.weight_table(spark, model.fit_all(index, learn.REGULARIZED))
     top = weights.top_coefficients(fitted, 5)
     named = weights.coefficient_names(top, index.vocabulary_of())
-    shares = weights.feature_shares(index.labeled())
+    shares = weights.feature_shares(index.training_counts())
     return named.join(shares, ["phenotype", "feature_id"], "left").select(
         "phenotype",
         "rank",

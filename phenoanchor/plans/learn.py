@@ -51,7 +51,7 @@ def fitted_report(
     settings: FitSettings | None = None,
     names: list[str] | None = None,
     k: int = weights.TOP_K,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """The report: per trained phenotype its top-k fitted weights and hard hold-out AUC."""
     results = fit_all(index, settings or FitSettings(), names, parallelism)
@@ -66,7 +66,7 @@ def naive_report(index: PhenotypeIndex, k: int = weights.TOP_K) -> DataFrame:
     """The report with smoothed log-ratio weights in place of a fitted model."""
     labeled = index.labeled()
     vocab = index.vocabulary_of()
-    w = weights.smoothed_log_ratio_weights(labeled, vocab)
+    w = weights.smoothed_log_ratio_weights(index.training_counts())
     top = weights.top_coefficients(w, k)
     named = weights.coefficient_names(top, vocab)
     scored = evaluate.logistic_predict(labeled, w)
