@@ -28,6 +28,9 @@ from phenoanchor.operators.index import PhenotypeIndex, PhenotypeInfo
 log = logging.getLogger(__name__)
 
 WEIGHT_SCHEMA = "phenotype string, feature_id int, weight double"
+# Training rows per partition: each L-BFGS pass is one Spark job, so small
+# phenotypes use few tasks and large ones spread over many.
+ROWS_PER_PARTITION = 100_000
 
 
 @dataclass
@@ -89,8 +92,15 @@ def fit_one(index: PhenotypeIndex, info: PhenotypeInfo, settings: FitSettings) -
     training side gives the all-zero model.
     """
     data = vectors(index.labeled([info.name]))
+    rows = info.positives("train") + info.negatives("train", index.n_by_side["train"])
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
     # Persisted so the censoring transform runs once; the L-BFGS passes read the cache.
-    train = data.where(F.col("side") == "train").select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    train = (
+        data.where(F.col("side") == "train")
+        .select("label", "features")
+        .coalesce(parts)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         if train.limit(1).count() == 0:
             weights, intercept, model = np.zeros(info.size), 0.0, None
@@ -112,8 +122,8 @@ def fit_one(index: PhenotypeIndex, info: PhenotypeInfo, settings: FitSettings) -
 
 
 def default_parallelism(spark) -> int:
-    """Concurrent fits: about one per two cores, between 2 and 16."""
-    return max(2, min(16, spark.sparkContext.defaultParallelism // 2))
+    """Concurrent fits: one per core, between 2 and 16."""
+    return max(2, min(16, spark.sparkContext.defaultParallelism))
 
 
 def fit_all(
