@@ -43,6 +43,7 @@ def test_shortest_decimal(spark, value, text):
     assert float(text) == value
 
 
+# The feature lines below are made up for the test, malformed ones on purpose.
 @pytest.mark.parametrize(
     "line,tup",
     [

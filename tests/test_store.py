@@ -33,6 +33,7 @@ def test_refresh_reuses_only_complete_copies(spark, small_dir, tmp_path):
 
 
 def test_report_text_save_mode(spark, tmp_path):
+    # A made-up report.
     report = spark.createDataFrame(
         [("Psych", "coefficient", 1, "bottle, glass", 1.5), ("Psych", "metric", None, "AUC", None),
          ("Sepsis ", "empty", None, "Nan", 0.0)],
