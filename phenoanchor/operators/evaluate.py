@@ -17,7 +17,7 @@ WEIGHT_BROADCAST_ROWS = 5_000_000
 
 
 def train_test_split(labeled: DataFrame) -> DataFrame:
-    """(phenotype, patient_id, label, side) for every labelled example."""
+    """(phenotype, patient_id, label, side) for every labelled example (rows with or without vectors)."""
     return labeled.select("phenotype", "patient_id", "label", "side")
 
 

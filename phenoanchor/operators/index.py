@@ -308,12 +308,13 @@ class PhenotypeIndex:
         )
         return rows.select(ph["name"].alias("phenotype"), "patient_id", key, "value")
 
-    def labeled(self, names: list[str] | None = None) -> DataFrame:
+    def labeled(self, names: list[str] | None = None, side: str | None = None) -> DataFrame:
         """(phenotype, patient_id, label, side, size, indices, values) for learnable phenotypes.
 
         A patient appears for a phenotype when at least one of its features is
         not one of that phenotype's anchors; the label is 1.0 when it carries
-        one of them.
+        one of them.  ``side`` keeps only 'train' or 'test' patients, before the
+        per-phenotype expansion.
         """
         infos = self.learnable(names)
         schema = (
@@ -324,7 +325,8 @@ class PhenotypeIndex:
             return self.spark.createDataFrame([], schema)
         ph = F.col("ph")
         pairs = F.arrays_zip(F.col("gids").alias("g"), F.col("values").alias("v"))
-        rows = self.patients.select(
+        patients = self.patients if side is None else self.patients.where(F.col("side") == side)
+        rows = patients.select(
             "patient_id", "side", "positives", pairs.alias("pairs"), F.explode(self._specs(infos)).alias("ph")
         )
         kept = F.filter("pairs", lambda e: ~F.array_contains(ph["anchors"], e["g"]))
@@ -353,6 +355,24 @@ class PhenotypeIndex:
             F.transform("kept", lambda e: e["v"]).cast("array<double>").alias("values"),
         )
 
+    def labels(self, names: list[str] | None = None) -> DataFrame:
+        """(phenotype, patient_id, label, side): the rows of :meth:`labeled` without their vectors.
+
+        A patient is kept when some feature is not one of the phenotype's
+        anchors, tested with one native set difference per row.
+        """
+        infos = self.learnable(names)
+        if not infos:
+            return self.spark.createDataFrame([], "phenotype string, patient_id string, label double, side string")
+        ph = F.col("ph")
+        rows = self.patients.select("patient_id", "side", "positives", "gids", F.explode(self._specs(infos)).alias("ph"))
+        return rows.where(F.size(F.array_except("gids", ph["anchors"])) > 0).select(
+            ph["name"].alias("phenotype"),
+            "patient_id",
+            F.when(F.array_contains("positives", ph["name"]), F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),
+            "side",
+        )
+
     def status_rows(self) -> DataFrame:
         """(phenotype, cohort, examples, status) for every catalog phenotype."""
         return self.spark.createDataFrame(

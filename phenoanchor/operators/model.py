@@ -91,12 +91,11 @@ def fit_one(index: PhenotypeIndex, info: PhenotypeInfo, settings: FitSettings) -
     The hard prediction is 1 when the probability exceeds 0.5.  An empty
     training side gives the all-zero model.
     """
-    data = vectors(index.labeled([info.name]))
     rows = info.positives("train") + info.negatives("train", index.n_by_side["train"])
     parts = max(1, -(-rows // ROWS_PER_PARTITION))
     # Persisted so the censoring transform runs once; the L-BFGS passes read the cache.
     train = (
-        data.where(F.col("side") == "train")
+        vectors(index.labeled([info.name], side="train"))
         .select("label", "features")
         .coalesce(parts)
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -110,7 +109,7 @@ def fit_one(index: PhenotypeIndex, info: PhenotypeInfo, settings: FitSettings) -
             intercept = float(model.intercept)
     finally:
         train.unpersist()
-    test = data.where(F.col("side") == "test")
+    test = vectors(index.labeled([info.name], side="test"))
     if model is None:
         scored = test.select("label", F.lit(0.0).alias("prediction"))
     else:

@@ -241,7 +241,7 @@ def feature_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anchor_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return _index(spark, folder).labeled().select("phenotype", "patient_id", "label")
+    return _index(spark, folder).labels().select("phenotype", "patient_id", "label")
 
 
 def feature_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,16 +263,21 @@ def labeled_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluate.train_test_split(_index(spark, folder).labeled())
+    return evaluate.train_test_split(_index(spark, folder).labels())
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluate.class_balance(_index(spark, folder).labeled())
+    return evaluate.class_balance(_index(spark, folder).labels())
 
 
 # ------------------------------------------------------------ weights, scores, report
 def _smoothed(index) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return index.labeled(), index.vocabulary_of(), weights.smoothed_log_ratio_weights(index.training_counts())
+    """Hold-out rows, vocabulary and smoothed weights of every learnable phenotype."""
+    return (
+        index.labeled(side="test"),
+        index.vocabulary_of(),
+        weights.smoothed_log_ratio_weights(index.training_counts()),
+    )
 
 
 def smoothed_log_ratio_weights(spark: SparkSession, folder: str) -> DataFrame:
