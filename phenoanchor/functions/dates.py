@@ -50,7 +50,7 @@ def strict_timestamp(text: Column | str) -> Column:
 
 
 def duck_leading_date(column: str) -> str:
-    """The same rule as :func:`leading_date`, as DuckDB SQL text for reference queries."""
+    """The same rule as :func:`leading_date`, as DuckDB SQL text for the expected-result queries."""
     return (
         f"(CASE WHEN regexp_full_match(substr({column}, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
         f"AND (length({column}) = 10 OR substr({column}, 11, 1) IN (' ', 'T')) "

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL, compared row for row with DuckDB on the same tables."""
+"""Every job that has expected-result SQL, compared row for row with DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -75,7 +75,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, small_dir, job, sql):
+def test_job_matches_expected_sql(spark, small_dir, job, sql):
     got = bag(job(spark, small_dir).collect())
     want = bag(duck_for(small_dir).execute(sql).fetchall())
     assert got == want
@@ -86,7 +86,7 @@ ODD = ["anchor_cohort", "cohort_status", "labeled_dataset", "naive_weight_report
 
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0].__name__ in ODD], ids=ODD)
-def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
+def test_job_matches_expected_sql_on_odd_rows(spark, data_root, job, sql):
     folder = f"{data_root}/odd"
     if not os.path.isdir(folder):
         pytest.skip("no odd tables next to the scales")
