@@ -143,21 +143,39 @@ def fit_all(
         return list(pool.map(run, infos))
 
 
-def weight_table(spark, results: list[FitResult]) -> DataFrame:
-    """(phenotype, feature_id, weight) rows for every fitted phenotype's vocabulary."""
-    frames = [
-        pd.DataFrame(
-            {
-                "phenotype": r.name,
-                "feature_id": np.arange(len(r.weights), dtype=np.int32),
-                "weight": r.weights.astype(np.float64),
-            }
-        )
-        for r in results
-    ]
-    if not frames:
+def weight_table(spark, results: list[FitResult], rows_per_partition: int = 1_000_000) -> DataFrame:
+    """(phenotype, feature_id, weight) rows for every fitted phenotype's vocabulary.
+
+    The fitted weight vectors already sit on the driver (MLlib returns them
+    there); they are shipped once as a broadcast variable, and the rows are
+    generated in parallel from a range, so the table never passes through the
+    driver row by row.
+    """
+    if not results:
         return spark.createDataFrame([], WEIGHT_SCHEMA)
-    return spark.createDataFrame(pd.concat(frames, ignore_index=True), WEIGHT_SCHEMA)
+    names = [r.name for r in results]
+    sizes = np.array([len(r.weights) for r in results], dtype=np.int64)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    total = int(starts[-1])
+    shipped = spark.sparkContext.broadcast(
+        (names, starts, np.concatenate([r.weights.astype(np.float64) for r in results]))
+    )
+
+    def expand(batches):
+        names_, starts_, flat = shipped.value
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            which = np.searchsorted(starts_, ids, side="right") - 1
+            yield pd.DataFrame(
+                {
+                    "phenotype": np.asarray(names_, dtype=object)[which],
+                    "feature_id": (ids - starts_[which]).astype(np.int32),
+                    "weight": flat[ids],
+                }
+            )
+
+    parts = max(1, -(-total // rows_per_partition))
+    return spark.range(0, total, numPartitions=parts).mapInPandas(expand, WEIGHT_SCHEMA)
 
 
 def top_ids(weights: np.ndarray, k: int) -> list[tuple[int, int, float]]:

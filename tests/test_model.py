@@ -102,3 +102,13 @@ def test_cv_predictions_agree_with_probability(spark, small_dir):
     for r in rows:
         assert 0.0 <= r.probability <= 1.0
         assert r.prediction == (1.0 if r.probability > 0.5 else 0.0)
+
+
+def test_weight_table_rows(spark):
+    results = [
+        model.FitResult("A", np.array([0.5, -1.0, 2.0]), 0.0, None),
+        model.FitResult("B ", np.array([]), 0.0, None),
+        model.FitResult("C", np.array([3.0]), 0.0, None),
+    ]
+    rows = sorted(tuple(r) for r in model.weight_table(spark, results, rows_per_partition=2).collect())
+    assert rows == [("A", 0, 0.5), ("A", 1, -1.0), ("A", 2, 2.0), ("C", 0, 3.0)]
