@@ -107,17 +107,19 @@ def _duck_strict_timestamp(column: str) -> str:
 
 LOAD_ADMISSIONS_SQL = f"""
 SELECT row_id, subject_id, hadm_id, {_duck_strict_timestamp('admittime')} AS admittime,
-       {_duck_strict_timestamp('dischtime')} AS dischtime, admission_type, loaded_at,
+       {_duck_strict_timestamp('dischtime')} AS dischtime, admission_type, timezone('UTC', loaded_at) AS loaded_at,
        subject_id NOT IN (SELECT subject_id FROM patients) AS orphan
 FROM admissions
 """
 
 CURRENT_DIAGNOSES_SQL = """
-SELECT row_id, subject_id, hadm_id, seq_num, icd9_code, loaded_at FROM (
+SELECT row_id, subject_id, hadm_id, seq_num, icd9_code, timezone('UTC', loaded_at) AS loaded_at FROM (
   SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) AS rn FROM diagnostics
 ) d WHERE rn = 1
 """
 
 LOAD_PRESCRIPTIONS_SQL = """
-SELECT DISTINCT * FROM prescriptions
+SELECT DISTINCT row_id, subject_id, hadm_id, startdate, enddate, drug_type, drug, dose_val_rx, dose_unit_rx, route,
+       timezone('UTC', loaded_at) AS loaded_at
+FROM prescriptions
 """

@@ -146,6 +146,6 @@ WITH c AS ({anchors.ANCHOR_CATALOG_SQL}),
 t AS (SELECT CAST(subject_id AS VARCHAR) AS patient_id, lower(coalesce(icd9_code, '')) AS text, loaded_at FROM diagnostics
       UNION ALL
       SELECT CAST(subject_id AS VARCHAR), lower(coalesce(drug, '')), loaded_at FROM prescriptions)
-SELECT c.phenotype, t.patient_id, min(t.loaded_at) AS first_seen, CAST(count(*) AS BIGINT) AS rows
+SELECT c.phenotype, t.patient_id, timezone('UTC', min(t.loaded_at)) AS first_seen, CAST(count(*) AS BIGINT) AS rows
 FROM t JOIN c ON t.text = c.anchor GROUP BY c.phenotype, t.patient_id
 """
