@@ -117,7 +117,7 @@ def unmatched_anchors(features: DataFrame, catalog: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("hit", F.lit(True))
     )
-    found = F.broadcast(found)
+    found = F.broadcast(found)  # a subset of the broadcast keys
 
     def hit(column: str, alias: str) -> DataFrame:
         return found.select(F.col("key").alias(column), F.col("hit").alias(alias))
@@ -153,6 +153,7 @@ def catalog_lint(phenotype_anchors: DataFrame) -> DataFrame:
         .select("phenotype", "twin")
     )
     copies = F.count("*").over(Window.partitionBy("phenotype", "anchor"))
+    # One row per phenotype name of the catalog.
     rows = phenotype_anchors.join(F.broadcast(twins), "phenotype", "left").withColumn("copies", copies)
     anchor = F.col("anchor")
     checks = [

@@ -109,6 +109,7 @@ def _bucketed(counts: DataFrame, rows: DataFrame, bins: int) -> DataFrame:
     n = bins - 1
     fractions = [i / bins for i in range(1, bins)]
     bounds = rows.groupBy("phenotype").agg(F.percentile_approx("score", fractions, 10_000).alias("bounds"))
+    # One row of bounds per phenotype.
     out = counts.join(F.broadcast(bounds), "phenotype").withColumn("bucket", F.lit(0))
     step = 1 << (n.bit_length() - 1)
     while step:

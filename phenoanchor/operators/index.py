@@ -56,6 +56,7 @@ def number_in_order(values: DataFrame, column: str, id_column: str, label: str =
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset")
     )
     position = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)
+    # One offset row per partition.
     return tagged.join(F.broadcast(offsets), "_part").select(
         column, (F.col("_offset") + position).cast("int").alias(id_column)
     )
@@ -119,7 +120,7 @@ class PhenotypeIndex:
         names = [r["phenotype"] for r in self.catalog.select("phenotype").distinct().collect()]
         infos = {name: PhenotypeInfo(name) for name in names}
         hits = (
-            F.broadcast(self.catalog)
+            bounded_broadcast(self.catalog)
             .join(self.vocabulary, F.col("anchor") == F.col("feature"))
             .select("phenotype", "gid")
             .distinct()
@@ -178,7 +179,7 @@ class PhenotypeIndex:
         )
         only_anchors = (
             self.patients.select(F.explode("positives").alias("phenotype"), "side", "gids")
-            .join(F.broadcast(anchors), "phenotype")
+            .join(F.broadcast(anchors), "phenotype")  # one row per phenotype
             .where(F.size(F.array_except("gids", "anchor_ids")) == 0)
             .groupBy("phenotype", "side")
             .count()
@@ -273,7 +274,7 @@ class PhenotypeIndex:
             self.vocabulary_of(names, with_gid=True)
             .join(holders, "gid", "left")
             .join(pos_with, ["phenotype", "gid"], "left")
-            .join(F.broadcast(totals), "phenotype")
+            .join(F.broadcast(totals), "phenotype")  # one row per phenotype
             .select(
                 "phenotype",
                 "feature_id",

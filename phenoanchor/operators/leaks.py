@@ -38,7 +38,7 @@ def anchor_prefix_leaks(
     ).select("phenotype", "anchor", "feature")
     # A feature that is itself an anchor of the phenotype is censored, so not in its vocabulary.
     censored = catalog.select("phenotype", F.col("anchor").alias("feature"))
-    leaks = hits.join(F.broadcast(censored), ["phenotype", "feature"], "left_anti")
+    leaks = hits.join(bounded_broadcast(censored, CATALOG_BROADCAST_ROWS), ["phenotype", "feature"], "left_anti")
     leak_names = bounded_broadcast(leaks.select("feature").distinct())
     holders = features.join(leak_names, "feature").select("feature", "patient_id").distinct()
     in_cohort = cohort.withColumn("positive", F.lit(1))

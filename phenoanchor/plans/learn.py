@@ -41,6 +41,7 @@ def named_top_from_fits(index: PhenotypeIndex, results: list[FitResult], k: int)
         for rank, local, w in top_ids(r.weights, k):
             rows.append((r.name, rank, index.global_id(info, local), w))
     top = index.spark.createDataFrame(rows, "phenotype string, rank int, gid int, weight double")
+    # At most k rows per phenotype.
     return index.vocabulary.join(F.broadcast(top), "gid").select(
         "phenotype", "rank", F.col("feature").alias("name"), "weight"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenoanchor.operators import anchors, cleaning, features as feats
+from phenoanchor.session import bounded_broadcast
 from phenoanchor.sources import feature_store as store
 from phenoanchor.sources.tables import RAW_SCHEMAS
 
@@ -95,7 +96,7 @@ def cohort_updates(
     """
     spark = diagnoses.sparkSession
     hits = _feed_texts(diagnoses, prescriptions).join(
-        F.broadcast(catalog), F.col("text") == F.col("anchor")
+        bounded_broadcast(catalog, anchors.CATALOG_BROADCAST_ROWS), F.col("text") == F.col("anchor")
     )
     state = hits.groupBy("phenotype", "patient_id").agg(
         F.min("loaded_at").alias("first_seen"), F.count("*").cast("bigint").alias("rows")
