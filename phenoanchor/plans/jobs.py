@@ -159,6 +159,12 @@ def quarantine_feature_lines(spark: SparkSession, folder: str) -> DataFrame:
     return store.quarantine_feature_lines(_tables(spark, folder).feature_lines, run_dir(spark, "feature-lines"))
 
 
+def feature_store_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the saved text store with a fresh build from the record tables."""
+    t = _tables(spark, folder)
+    return store.store_drift(store.read_feature_lines(t.feature_lines), _features(t))
+
+
 def write_feature_lines(spark: SparkSession, folder: str) -> DataFrame:
     return store.write_feature_lines(_features(_tables(spark, folder)), run_dir(spark, "feature-text"))
 

@@ -179,3 +179,48 @@ WHERE NOT (contains(patient_id, '$') OR contains(patient_id, chr(13)) OR contain
 
 
 WRITE_FEATURE_LINES_SQL = _write_lines_sql()
+
+
+def store_drift(saved: DataFrame, built: DataFrame) -> DataFrame:
+    """How far a saved tuple store has drifted from a fresh build: counts per status.
+
+    Both sides are reduced to one value per (patient_id, feature), the largest;
+    malformed saved lines (the sentinel) are left out.  Status is 'same',
+    'value_changed', 'only_saved' or 'only_built'; each row gives the number of
+    (patient, feature) pairs and of distinct patients with that status.
+    """
+    def pairs(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("patient_id", "feature").agg(F.max("value").alias(name))
+
+    kept = saved.where(F.col("patient_id") != SENTINEL)
+    joined = pairs(kept, "saved").join(pairs(built, "built"), ["patient_id", "feature"], "full_outer")
+    status = (
+        F.when(F.col("built").isNull(), F.lit("only_saved"))
+        .when(F.col("saved").isNull(), F.lit("only_built"))
+        .when(F.col("saved").eqNullSafe(F.col("built")), F.lit("same"))
+        .otherwise(F.lit("value_changed"))
+    )
+    return (
+        joined.select(status.alias("status"), "patient_id")
+        .groupBy("status")
+        .agg(F.count("*").cast("bigint").alias("tuples"), F.count_distinct("patient_id").cast("bigint").alias("patients"))
+    )
+
+
+def _drift_sql() -> str:
+    from phenoanchor.operators.features import FEATURE_UNION_SQL
+
+    return f"""
+WITH s AS (SELECT patient_id, feature, max(value) AS saved FROM ({READ_FEATURE_LINES_SQL}) r
+           WHERE patient_id <> 'Nan' GROUP BY patient_id, feature),
+b AS (SELECT patient_id, feature, max(value) AS built FROM ({FEATURE_UNION_SQL}) f GROUP BY patient_id, feature),
+j AS (SELECT coalesce(s.patient_id, b.patient_id) AS patient_id,
+             CASE WHEN b.built IS NULL THEN 'only_saved' WHEN s.saved IS NULL THEN 'only_built'
+                  WHEN s.saved IS NOT DISTINCT FROM b.built THEN 'same' ELSE 'value_changed' END AS status
+      FROM s FULL OUTER JOIN b ON s.patient_id = b.patient_id AND s.feature = b.feature)
+SELECT status, CAST(count(*) AS BIGINT) AS tuples, CAST(count(DISTINCT patient_id) AS BIGINT) AS patients
+FROM j GROUP BY status
+"""
+
+
+FEATURE_STORE_DRIFT_SQL = _drift_sql()

@@ -35,6 +35,7 @@ CASES = [
     (jobs.read_feature_lines, feature_store.READ_FEATURE_LINES_SQL),
     (jobs.quarantine_feature_lines, feature_store.QUARANTINE_FEATURE_LINES_SQL),
     (jobs.write_feature_lines, feature_store.WRITE_FEATURE_LINES_SQL),
+    (jobs.feature_store_drift, feature_store.FEATURE_STORE_DRIFT_SQL),
     (jobs.anchor_catalog, anchors.ANCHOR_CATALOG_SQL),
     (jobs.phenotype_select, anchors.ANCHOR_CATALOG_SQL),
     (jobs.catalog_lint, anchors.CATALOG_LINT_SQL),
