@@ -328,10 +328,12 @@ class PhenotypeIndex:
         pairs = F.arrays_zip(F.col("gids").alias("g"), F.col("values").alias("v"))
         patients = self.patients if side is None else self.patients.where(F.col("side") == side)
         rows = patients.select(
-            "patient_id", "side", "positives", pairs.alias("pairs"), F.explode(self._specs(infos)).alias("ph")
+            "patient_id", "side", "positives", "gids", pairs.alias("pairs"), F.explode(self._specs(infos)).alias("ph")
         )
+        # The emptiness test is a native set difference, so the lambda filter below runs once.
+        rows = rows.where(F.size(F.array_except("gids", ph["anchors"])) > 0)
         kept = F.filter("pairs", lambda e: ~F.array_contains(ph["anchors"], e["g"]))
-        rows = rows.select("*", kept.alias("kept")).where(F.size("kept") > 0)
+        rows = rows.select("*", kept.alias("kept"))
         # Sort kept ids together with anchor ids (tagged 1); a kept id's new index is its
         # id minus the anchors before it, i.e. its position in the merge minus its rank
         # among kept ids.  Each lambda touches only its own element.
