@@ -45,6 +45,7 @@ def _catalog(t: RecordTables) -> DataFrame:
 
 
 def _index(spark: SparkSession, folder: str):
+    """Build the tuple table from the raw tables and index it against the catalog."""
     t = _tables(spark, folder)
     return learn.build_index(_features(t), t.phenotype_anchors)
 
@@ -57,42 +58,51 @@ def _saved(df: DataFrame, label: str) -> DataFrame:
 
 # ------------------------------------------------------------ records and features
 def medication_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One (patient, medicine) record per drug order: drug text lower-cased, null read as '', repeats kept."""
     return records.medication_records(_tables(spark, folder).prescriptions)
 
 
 def diagnostic_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One (patient, code) record per coded diagnosis: code lower-cased, null read as '', repeats kept."""
     return records.diagnostic_records(_tables(spark, folder).diagnostics)
 
 
 def patient_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (registration, admission) pair of a subject with gender and the days from birth to admission."""
     t = _tables(spark, folder)
     return records.patient_admissions(t.patients, t.admissions)
 
 
 def age_decades(spark: SparkSession, folder: str) -> DataFrame:
+    """Age at each admission in 3650-day units, truncated toward zero; a missing date counts as zero."""
     t = _tables(spark, folder)
     return records.age_decades(records.patient_admissions(t.patients, t.admissions))
 
 
 def diagnostic_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnosis presence tuples: one (patient, code, 1.0) per distinct pair."""
     return feats.diagnostic_features(_tables(spark, folder).diagnostics)
 
 
 def medication_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Medication presence tuples: one (patient, medicine, 1.0) per distinct pair."""
     return feats.medication_features(_tables(spark, folder).prescriptions)
 
 
 def age_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One Age tuple per admitted patient: the largest age over all admissions."""
     t = _tables(spark, folder)
     return feats.age_features(t.patients, t.admissions)
 
 
 def sex_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Sex tuples per admitted patient: 1.0 for exactly 'M', else 0.0, one per distinct value."""
     t = _tables(spark, folder)
     return feats.sex_features(t.patients, t.admissions)
 
 
 def feature_union(spark: SparkSession, folder: str) -> DataFrame:
+    """All four feature families in one tuple table, repeats across families kept."""
     return _features(_tables(spark, folder))
 
 
@@ -110,16 +120,19 @@ def refresh_feature_store(spark: SparkSession, folder: str, root: str | None = N
 
 
 def feature_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feature name, how many distinct patients have it: the basis for rare-feature review."""
     return feats.feature_prevalence(_features(_tables(spark, folder)))
 
 
 def features_per_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient, distinct codes, medicines and feature names, to size vectors and spot extreme patients."""
     t = _tables(spark, folder)
     return feats.features_per_patient(t.diagnostics, t.prescriptions, _features(t))
 
 
 # ------------------------------------------------------------ loading and cleaning
 def load_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned patients (dates parsed, repeats collapsed) with unreadable dates quarantined; returns the cleaned table."""
     cleaned, quarantine = cleaning.clean_patients(_tables(spark, folder).patients)
     out = run_dir(spark, "patients")
     quarantine.write.parquet(f"{out}/quarantine")
@@ -128,6 +141,7 @@ def load_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned admissions (times parsed, unknown subjects flagged) with unreadable times quarantined."""
     t = _tables(spark, folder)
     cleaned, quarantine = cleaning.clean_admissions(t.admissions, t.patients)
     out = run_dir(spark, "admissions")
@@ -137,25 +151,30 @@ def load_admissions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_prescriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Drug orders with repeated deliveries dropped, texts kept exactly as typed."""
     return _saved(cleaning.dedupe_prescriptions(_tables(spark, folder).prescriptions), "prescriptions")
 
 
 def current_diagnoses(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the diagnosis feed into the stored current table: the latest version of each row wins."""
     diagnostics = _tables(spark, folder).diagnostics
     return cleaning.merge_current_diagnoses(diagnostics, root or run_dir(spark, "current-diagnoses"))
 
 
 def clinical_sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register every raw table as a SQL view named after its file and count its rows through SQL."""
     names = [sql_view(spark, table_path(folder, name)) for name in TABLE_NAMES]
     return view_row_counts(spark, names)
 
 
 # ------------------------------------------------------------ text feature store
 def read_feature_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the saved `patient$feature$value` lines; malformed lines become the ('Nan', 'Nan', 0.0) tuple."""
     return store.read_feature_lines(_tables(spark, folder).feature_lines)
 
 
 def quarantine_feature_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every saved line, store the good tuples and quarantine the bad lines with their reason."""
     return store.quarantine_feature_lines(_tables(spark, folder).feature_lines, run_dir(spark, "feature-lines"))
 
 
@@ -166,33 +185,40 @@ def feature_store_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_feature_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the tuple store as `patient$feature$value` lines, rejecting tuples that would break the format."""
     return store.write_feature_lines(_features(_tables(spark, folder)), run_dir(spark, "feature-text"))
 
 
 # ------------------------------------------------------------ catalog and cohorts
 def anchor_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The editable catalog as distinct (phenotype, anchor) pairs, verbatim."""
     return _catalog(_tables(spark, folder))
 
 
 def phenotype_select(spark: SparkSession, folder: str, name: str = "") -> DataFrame:
+    """One phenotype's anchors by exact name, or all for ''; an unknown name is an error."""
     return anchors.phenotype_select(_catalog(_tables(spark, folder)), name)
 
 
 def catalog_lint(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows that look like typing mistakes, with the list of problems found."""
     return anchors.catalog_lint(_tables(spark, folder).phenotype_anchors)
 
 
 def anchor_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Each phenotype's positive cohort: patients with a feature equal to one of its anchors."""
     t = _tables(spark, folder)
     return anchors.anchor_cohort(_features(t), _catalog(t))
 
 
 def phenotype_cohort_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per phenotype, how many patients its anchors find and how many of its anchors match anything."""
     t = _tables(spark, folder)
     return anchors.phenotype_cohort_counts(_features(t), _catalog(t))
 
 
 def anchor_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog anchor, the patients and raw records it matches, to find anchors that select too much or nothing."""
     t = _tables(spark, folder)
     return anchors.anchor_hit_counts(
         _features(t),
@@ -203,22 +229,26 @@ def anchor_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Anchors that match no feature, and whether removing dots or lower-casing would make them match."""
     t = _tables(spark, folder)
     return anchors.unmatched_anchors(_features(t), _catalog(t))
 
 
 def cohort_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients shared by each pair of phenotype cohorts, with the Jaccard index, to spot duplicate anchor sets."""
     t = _tables(spark, folder)
     return anchors.cohort_overlap(anchors.anchor_cohort(_features(t), _catalog(t)))
 
 
 def cohort_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cohort counted by Sex value and Age, from the features the model sees."""
     t = _tables(spark, folder)
     f = _features(t)
     return anchors.cohort_demographics(anchors.anchor_cohort(f, _catalog(t)), f)
 
 
 def anchor_prefix_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Features that survive censoring but extend one of the phenotype's code anchors (child codes that leak the label)."""
     index = _index(spark, folder)
     return leaks.anchor_prefix_leaks(
         index.features,
@@ -230,31 +260,38 @@ def anchor_prefix_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per phenotype, cohort size, number of labelled examples, and whether it is trained or reported empty."""
     return _index(spark, folder).status_rows()
 
 
 def label_export(spark: SparkSession, folder: str) -> DataFrame:
+    """A 0/1 anchor label for every (phenotype, patient with a tuple), saved and read back."""
     return _saved(_index(spark, folder).label_export(), "labels")
 
 
 # ------------------------------------------------------------ censoring and vectors
 def anchor_censor(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tuple once per learnable phenotype it is not an anchor of: the features each model may use."""
     return _index(spark, folder).censored()
 
 
 def feature_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """The censored tuples with each feature name replaced by its id in the phenotype's vocabulary."""
     return _index(spark, folder).censored(encode=True)
 
 
 def anchor_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The label of every patient left after censoring: 1.0 when in the phenotype's cohort."""
     return _index(spark, folder).labels().select("phenotype", "patient_id", "label")
 
 
 def feature_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each phenotype's censored feature names numbered 0..n-1 in byte order."""
     return _index(spark, folder).vocabulary_of()
 
 
 def sparse_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each labelled patient's features as one sparse vector of the phenotype's vocabulary size."""
     return _index(spark, folder).labeled().select("phenotype", "patient_id", "size", "indices", "values")
 
 
@@ -269,10 +306,12 @@ def labeled_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The seeded 90/10 side of every labelled patient, the same for every phenotype."""
     return evaluate.train_test_split(_index(spark, folder).labels())
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Positives and negatives on each side of the split, to expose degenerate cohorts before fitting."""
     return evaluate.class_balance(_index(spark, folder).labels())
 
 
@@ -287,30 +326,36 @@ def _smoothed(index) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def smoothed_log_ratio_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Deterministic feature weights: smoothed log ratio of prevalence in training positives versus negatives."""
     return _smoothed(_index(spark, folder))[2]
 
 
 def logistic_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out margin, probability and hard prediction under the smoothed weights."""
     labeled, _, w = _smoothed(_index(spark, folder))
     return evaluate.logistic_predict(labeled, w)
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out AUC per phenotype, of the hard prediction and of the raw margin."""
     labeled, _, w = _smoothed(_index(spark, folder))
     # Both areas read the same scores, so they are written once.
     return evaluate.roc_auc(materialize(evaluate.logistic_predict(labeled, w), "scores"))
 
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out AUC of the margin from scores grouped into about 2000 bins per phenotype."""
     labeled, _, w = _smoothed(_index(spark, folder))
     return evaluate.approx_score_auc(evaluate.logistic_predict(labeled, w))
 
 
 def top_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Each phenotype's 20 largest smoothed weights, ranked; ties go to the higher feature id."""
     return weights.top_coefficients(_smoothed(_index(spark, folder))[2])
 
 
 def coefficient_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every smoothed weight with its feature name ('Nan' for an unknown id)."""
     _, vocab, w = _smoothed(_index(spark, folder))
     return weights.coefficient_names(w.select("phenotype", "feature_id", "weight"), vocab).select(
         "phenotype", "feature_id", "name", "weight"
@@ -318,27 +363,32 @@ def coefficient_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def naive_weight_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The full report with smoothed weights in place of fitted ones, deterministic end to end."""
     return learn.naive_report(_index(spark, folder))
 
 
 def report_text_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The report as `(phenotype,name,value)` text lines, written to a folder and read back."""
     report = learn.naive_report(_index(spark, folder))
     return write_report_text(report, run_dir(spark, "report-text"))
 
 
 # ------------------------------------------------------------ fitted models
 def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted weights of every trained phenotype with the job's defaults: no intercept, no penalty, scaled features."""
     index = _index(spark, folder)
     return model.weight_table(spark, model.fit_all(index, model.FitSettings()))
 
 
 def regularized_phenotype_fit(spark: SparkSession, folder: str, reg_param: float = 0.1) -> DataFrame:
+    """Fitted weights with an L2 penalty on the scaled weights, whose unique optimum is comparable across runs."""
     index = _index(spark, folder)
     settings = model.FitSettings(reg_param=reg_param, tol=learn.REGULARIZED.tol, max_iter=learn.REGULARIZED.max_iter)
     return model.weight_table(spark, model.fit_all(index, settings))
 
 
 def top_predictor_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Each phenotype's five strongest penalised predictors beside their share among training positives and negatives."""
     index = _index(spark, folder)
     fitted = model.weight_table(spark, model.fit_all(index, learn.REGULARIZED))
     top = weights.top_coefficients(fitted, 5)
@@ -355,6 +405,7 @@ def top_predictor_review(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learn_phenotypes(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job: top-20 fitted predictors and hold-out AUC per phenotype, or an 'empty' row; saved and read back."""
     return _saved(learn.fitted_report(_index(spark, folder)), "report")
 
 
@@ -366,6 +417,7 @@ def learn_one_phenotype(spark: SparkSession, folder: str, name: str | None = Non
 
 
 def learn_from_saved_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job run from the saved text feature store instead of the record tables."""
     t = _tables(spark, folder)
     tuples = store.read_feature_lines(t.feature_lines)
     usable = tuples.where((F.col("patient_id") != store.SENTINEL) & ~F.isnan("value")).distinct()
@@ -374,6 +426,7 @@ def learn_from_saved_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tune_phenotype_model(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Mean 3-fold AUC of each L2 penalty for one phenotype, with the best one marked."""
     index = _index(spark, folder)
     chosen = learn.default_phenotype(index) if name is None else name
     rows, _, _ = model.tune(index, chosen)
@@ -383,6 +436,7 @@ def tune_phenotype_model(spark: SparkSession, folder: str, name: str | None = No
 
 
 def cv_predictions(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Hold-out probability and prediction of one phenotype's best cross-validated model."""
     index = _index(spark, folder)
     chosen = learn.default_phenotype(index) if name is None else name
     _, best, data = model.tune(index, chosen)
@@ -399,33 +453,40 @@ def cv_predictions(spark: SparkSession, folder: str, name: str | None = None) ->
 
 # ------------------------------------------------------------ data quality
 def drug_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Drug texts differing only in case or surrounding white space, which split one drug into several features."""
     return quality.drug_name_variants(_tables(spark, folder).prescriptions)
 
 
 def orphan_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, rows and subjects whose patient has no registration."""
     t = _tables(spark, folder)
     return quality.orphan_records(t.patients, t.admissions, t.diagnostics, t.prescriptions)
 
 
 def conflicting_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    """Subjects registered more than once with a different gender or birth-date text."""
     return quality.conflicting_demographics(_tables(spark, folder).patients)
 
 
 def invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, blank, unreadable and valid counts of every date text column."""
     t = _tables(spark, folder)
     return quality.invalid_dates(t.patients, t.admissions)
 
 
 def top_drugs(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 medicines prescribed to the most patients, with their order counts."""
     return quality.top_drugs(_tables(spark, folder).prescriptions)
 
 
 # ------------------------------------------------------------ approximate
 def approx_feature_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched count of patients per feature, exact for small features."""
     return approx.approx_feature_patients(_features(_tables(spark, folder)))
 
 
 def approx_cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched cohort size per phenotype, within 2%, exact for small cohorts."""
     t = _tables(spark, folder)
     catalog = _catalog(t)
     matches = anchors.anchor_matches(_features(t), catalog).select("phenotype", "patient_id")
@@ -433,12 +494,14 @@ def approx_cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of Age within each phenotype's cohort."""
     t = _tables(spark, folder)
     f = _features(t)
     return approx.approx_age_quantiles(anchors.anchor_cohort(f, _catalog(t)), f)
 
 
 def approx_top_drugs(spark: SparkSession, folder: str) -> DataFrame:
+    """Medicines in at least 1% of drug orders, found in one pass with a frequent-items sketch."""
     return approx.approx_top_drugs(records.medication_records(_tables(spark, folder).prescriptions))
 
 
@@ -449,16 +512,19 @@ def _feed(spark: SparkSession, folder: str, name: str):
 
 
 def stream_prescription_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the prescription feed and emit each order once, even when a repeat arrives much later."""
     out = run_dir(spark, "prescription-feed")
     return feeds.dedupe_prescriptions(_feed(spark, folder, "prescriptions"), f"{out}/table", f"{out}/checkpoint")
 
 
 def stream_diagnosis_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the diagnosis feed as upserts into the current table, restartable from its checkpoint."""
     out = run_dir(spark, "diagnosis-feed")
     return feeds.upsert_diagnoses(_feed(spark, folder, "diagnostics"), f"{out}/table", f"{out}/checkpoint")
 
 
 def stream_cohort_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both feeds and keep each phenotype's cohort with the time each patient first qualified."""
     out = run_dir(spark, "cohort-feed")
     return feeds.cohort_updates(
         _feed(spark, folder, "diagnostics"),
@@ -470,6 +536,7 @@ def stream_cohort_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both feeds into the tuple store exactly once, restartable without losing or doubling tuples."""
     t = _tables(spark, folder)
     out = run_dir(spark, "feature-feed")
     return feeds.refresh_features(
