@@ -141,24 +141,22 @@ class PhenotypeIndex:
         tuples = self.features.join(vocab, "feature").join(
             by_anchor, F.col("feature") == F.col("anchor"), "left"
         )
+        entry = F.struct(F.col("gid").alias("g"), F.col("value").alias("v"))
+        phenos = F.coalesce("phenos", F.array().cast("array<string>"))
         grouped = tuples.groupBy("patient_id").agg(
-            F.sort_array(F.collect_list(F.struct(F.col("gid").alias("g"), F.col("value").alias("v")))).alias(
-                "entries"
-            ),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("phenos", F.array().cast("array<string>")))))).alias(
-                "positives"
-            ),
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list(phenos)))).alias("positives"),
         )
         # Entries are sorted by (id, value); the last entry of an id carries its largest value.
         last_of_id = F.filter(
             "entries",
             lambda e, i: (i == F.size("entries") - 1) | (F.try_element_at("entries", i + 2)["g"] != e["g"]),
         )
-        table = grouped.select(
+        table = grouped.select("patient_id", "positives", last_of_id.alias("kept")).select(
             "patient_id",
             split_side(F.col("patient_id"), self.seed).alias("side"),
-            F.transform(last_of_id, lambda e: e["g"]).alias("gids"),
-            F.transform(last_of_id, lambda e: e["v"]).alias("values"),
+            F.transform("kept", lambda e: e["g"]).alias("gids"),
+            F.transform("kept", lambda e: e["v"]).alias("values"),
             F.col("positives").cast("array<string>").alias("positives"),
         )
         return materialize(table, "patients")
