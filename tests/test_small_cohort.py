@@ -6,12 +6,14 @@ All rows are made up for the test.  Patients p1..p9 become subject ids 1..9.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from phenoanchor.operators import anchors, features, records
 from phenoanchor.operators.index import PhenotypeIndex
+from phenoanchor.plans import learn
 from phenoanchor.sources.tables import RAW_SCHEMAS
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -156,3 +158,15 @@ def test_censor_keeps_other_phenotypes_anchors(index):
     censored = index.censored(names=["Psych"])
     feats = {r.feature for r in censored.where(F.col("patient_id") == "1").collect()}
     assert "486" in feats and "311" not in feats
+
+
+def test_fitted_report_on_degenerate_cohorts(index):
+    rows = learn.fitted_report(index, parallelism=2).collect()
+    by_kind = {}
+    for r in rows:
+        by_kind.setdefault((r.phenotype, r.kind), []).append(r)
+    assert set(by_kind) == {("Pneumonia", "coefficient"), ("Pneumonia", "metric"), ("Psych", "coefficient"),
+                            ("Psych", "metric"), ("Syncope", "empty")}
+    assert len(by_kind[("Pneumonia", "coefficient")]) == 11
+    assert all(math.isfinite(r.value) for r in rows if r.kind == "coefficient")
+    assert all(r.value is None or 0.0 <= r.value <= 1.0 for r in rows if r.kind == "metric")
