@@ -10,12 +10,15 @@ so the deduplication state grows with the number of distinct keys.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenoanchor.operators import anchors, cleaning, features as feats
 from phenoanchor.session import bounded_broadcast
 from phenoanchor.sources import feature_store as store
+from phenoanchor.sources import fs
 from phenoanchor.sources.tables import RAW_SCHEMAS
 
 
@@ -49,22 +52,56 @@ def dedupe_prescriptions(feed: DataFrame, out: str, checkpoint: str) -> DataFram
 
 
 # ------------------------------------------------------------------ upserts
-def upsert_diagnoses(feed: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
-    """Merge each micro-batch of the diagnosis feed into the current table by ``row_id``.
+# Deltas are folded into a new snapshot after this many micro-batches.
+COMPACT_EVERY = 8
+
+
+def _complete(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
+    """(sequence number, path) of complete folders named ``<prefix><seq>-<tag>`` under ``root``."""
+    out = []
+    for name in fs.list_dirs(spark, root):
+        if name.startswith(prefix) and fs.exists(spark, f"{root}/{name}/{store.COMPLETE_MARKER}"):
+            out.append((int(name[len(prefix):].split("-")[0]), f"{root}/{name}"))
+    return sorted(out)
 
-    A version replaces the stored one only when its ``loaded_at`` is later.
-    The merge is idempotent, so a replayed batch leaves the table unchanged.
+
+def _write_complete(df: DataFrame, path: str) -> None:
+    df.write.parquet(path)
+    fs.touch(df.sparkSession, f"{path}/{store.COMPLETE_MARKER}")
+
+
+def current_diagnoses_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current table: the newest snapshot merged with every later delta, latest version per row_id."""
+    snapshots = _complete(spark, table_root, "snapshot-")
+    covered = snapshots[-1][0] if snapshots else -1
+    parts = [p for _, p in snapshots[-1:]] + [p for seq, p in _complete(spark, table_root, "delta-") if seq > covered]
+    if not parts:
+        return spark.createDataFrame([], RAW_SCHEMAS["diagnostics"])
+    rows = spark.read.schema(RAW_SCHEMAS["diagnostics"]).parquet(*parts)
+    return cleaning.latest_versions(rows)
+
+
+def upsert_diagnoses(feed: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
+    """Merge the diagnosis feed into the current table by ``row_id``, one micro-batch at a time.
+
+    Each micro-batch appends a delta holding its latest version of every row
+    (cost grows with the batch, not the table); a version replaces the stored
+    one only when its ``loaded_at`` is later, because readers keep the latest
+    version over the newest snapshot and later deltas.  Every
+    ``COMPACT_EVERY`` batches the deltas are folded into a new snapshot.  A
+    replayed batch writes an identical delta, which changes nothing.
     """
     spark = feed.sparkSession
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        cleaning.merge_current_diagnoses(batch, table_root)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        tag = uuid.uuid4().hex[:8]
+        _write_complete(cleaning.latest_versions(batch), f"{table_root}/delta-{batch_id:012d}-{tag}")
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            snapshot = current_diagnoses_table(spark, table_root)
+            _write_complete(snapshot, f"{table_root}/snapshot-{batch_id:012d}-{tag}")
 
     _run(feed.writeStream.foreachBatch(merge), checkpoint)
-    current = store.latest_complete(spark, table_root)
-    if current is None:
-        return spark.createDataFrame([], RAW_SCHEMAS["diagnostics"])
-    return spark.read.parquet(current)
+    return current_diagnoses_table(spark, table_root)
 
 
 # ------------------------------------------------------------------ cohorts

@@ -121,3 +121,17 @@ def test_incremental_feature_refresh_survives_restart(spark, raw, tmp_path):
     got = run()
     want = features.build_features(raw["patients"], raw["admissions"], raw["diagnostics"], raw["prescriptions"])
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_diagnosis_upsert_with_compaction(spark, raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
+    feed = raw["diagnostics"]
+    batches = _land(feed, str(tmp_path / "src"), 5)
+    landing = _feed_dir(tmp_path, "landing")
+    table, ck = str(tmp_path / "table"), str(tmp_path / "ck")
+    _stage(spark, batches, landing, 3)
+    feeds.upsert_diagnoses(feeds.read_feed(spark, landing, "diagnostics", max_files=1), table, ck)
+    _stage(spark, batches, landing, 5)
+    got = feeds.upsert_diagnoses(feeds.read_feed(spark, landing, "diagnostics", max_files=1), table, ck)
+    assert any(name.startswith("snapshot-") for name in os.listdir(table))
+    assert bag(got.collect()) == bag(cleaning.latest_versions(feed).collect())
