@@ -28,3 +28,13 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<subject_id:bigint,icd9_code:string>" in plan
     assert "ReadSchema: struct<subject_id:bigint,drug:string>" in plan
     assert "loaded_at" not in plan
+
+
+def test_top_k_limits_before_the_shuffle(spark):
+    from phenoanchor.operators import weights
+
+    w = spark.range(1000).selectExpr(
+        "cast(id % 7 as string) as phenotype", "cast(id as int) as feature_id", "rand(1) as weight"
+    )
+    plan = _plan(weights.top_coefficients(w, 20))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
