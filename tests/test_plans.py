@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from phenoanchor.operators import anchors
+from phenoanchor.operators import anchors, weights
 from phenoanchor.plans import jobs
 from phenoanchor.sources.tables import RecordTables
 
@@ -31,8 +31,6 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 
 
 def test_top_k_limits_before_the_shuffle(spark):
-    from phenoanchor.operators import weights
-
     w = spark.range(1000).selectExpr(
         "cast(id % 7 as string) as phenotype", "cast(id as int) as feature_id", "rand(1) as weight"
     )
