@@ -137,20 +137,22 @@ def feature_prevalence(features: DataFrame) -> DataFrame:
     return features.groupBy("feature").agg(F.count_distinct("patient_id").cast("bigint").alias("patients"))
 
 
-def features_per_patient(diagnostics: DataFrame, prescriptions: DataFrame, features: DataFrame) -> DataFrame:
-    """Per patient: distinct codes, distinct medicines and distinct feature names overall."""
-    codes = diagnostic_features(diagnostics).groupBy("patient_id").agg(F.count("*").alias("codes"))
-    drugs = medication_features(prescriptions).groupBy("patient_id").agg(F.count("*").alias("drugs"))
-    total = features.groupBy("patient_id").agg(F.count_distinct("feature").alias("total"))
-    return (
-        total.join(codes, "patient_id", "left")
-        .join(drugs, "patient_id", "left")
-        .select(
-            "patient_id",
-            F.coalesce("codes", F.lit(0)).cast("bigint").alias("codes"),
-            F.coalesce("drugs", F.lit(0)).cast("bigint").alias("drugs"),
-            F.col("total").cast("bigint"),
-        )
+def features_per_patient(
+    patients: DataFrame, admissions: DataFrame, diagnostics: DataFrame, prescriptions: DataFrame
+) -> DataFrame:
+    """Per patient: distinct codes, distinct medicines and distinct feature names overall.
+
+    The families are tagged and counted in one aggregation by patient.
+    """
+    tagged = (
+        diagnostic_features(diagnostics).withColumn("family", F.lit("code"))
+        .unionByName(medication_features(prescriptions).withColumn("family", F.lit("drug")))
+        .unionByName(demographic_features(patients, admissions).withColumn("family", F.lit("demographic")))
+    )
+    return tagged.groupBy("patient_id").agg(
+        F.count_if(F.col("family") == "code").cast("bigint").alias("codes"),
+        F.count_if(F.col("family") == "drug").cast("bigint").alias("drugs"),
+        F.count_distinct("feature").cast("bigint").alias("total"),
     )
 
 

@@ -127,7 +127,7 @@ def feature_prevalence(spark: SparkSession, folder: str) -> DataFrame:
 def features_per_patient(spark: SparkSession, folder: str) -> DataFrame:
     """Per patient, distinct codes, medicines and feature names, to size vectors and spot extreme patients."""
     t = _tables(spark, folder)
-    return feats.features_per_patient(t.diagnostics, t.prescriptions, _features(t))
+    return feats.features_per_patient(t.patients, t.admissions, t.diagnostics, t.prescriptions)
 
 
 # ------------------------------------------------------------ loading and cleaning
