@@ -52,15 +52,12 @@ def anchor_cohort(features: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def phenotype_cohort_counts(features: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog phenotype: cohort size, number of anchors, and anchors that match any feature."""
-    matches = anchor_matches(features, catalog)
-    sizes = matches.groupBy("phenotype").agg(F.count_distinct("patient_id").alias("patients"))
-    matched = (
-        matches.select("phenotype", "anchor").distinct().groupBy("phenotype").agg(F.count("*").alias("matched"))
+    counts = anchor_matches(features, catalog).groupBy("phenotype").agg(
+        F.count_distinct("patient_id").alias("patients"), F.count_distinct("anchor").alias("matched")
     )
     listed = catalog.groupBy("phenotype").agg(F.count("*").alias("anchors"))
     return (
-        listed.join(sizes, "phenotype", "left")
-        .join(matched, "phenotype", "left")
+        listed.join(counts, "phenotype", "left")
         .select(
             "phenotype",
             F.coalesce("patients", F.lit(0)).cast("bigint").alias("patients"),
