@@ -175,13 +175,13 @@ def cohort_overlap(cohort: DataFrame) -> DataFrame:
     Patients are first grouped by the exact set of phenotypes they belong to,
     so pairs are generated once per distinct set rather than once per patient.
     """
-    sets = (
+    all_sets = (
         cohort.groupBy("patient_id")
         .agg(F.array_sort(F.collect_set("phenotype")).alias("names"))
         .groupBy("names")
         .agg(F.count("*").alias("patients"))
-        .where(F.size("names") > 1)
     )
+    sets = all_sets.where(F.size("names") > 1)
     pairs = F.flatten(
         F.transform(
             "names",
@@ -195,7 +195,10 @@ def cohort_overlap(cohort: DataFrame) -> DataFrame:
         .groupBy(F.col("pair.a").alias("phenotype_a"), F.col("pair.b").alias("phenotype_b"))
         .agg(F.sum("patients").alias("shared"))
     )
-    sizes = cohort.groupBy("phenotype").agg(F.count("*").alias("size"))
+    # Cohort sizes from the same grouped sets, without reading the cohort again.
+    sizes = all_sets.select(F.explode("names").alias("phenotype"), "patients").groupBy("phenotype").agg(
+        F.sum("patients").alias("size")
+    )
     size_a = sizes.select(F.col("phenotype").alias("phenotype_a"), F.col("size").alias("size_a"))
     size_b = sizes.select(F.col("phenotype").alias("phenotype_b"), F.col("size").alias("size_b"))
     union_size = F.col("size_a") + F.col("size_b") - F.col("shared")
