@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 ARROW_ROWS = 1000
@@ -25,3 +27,18 @@ def small_batches(spark: SparkSession, rows: int = ARROW_ROWS) -> None:
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(key)) <= rows:
         spark.conf.set(key, str(rows))
+
+
+def default_vocabulary(name: str) -> str:
+    """The path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return "file://" + os.path.abspath(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """A vocabulary file of a few megabytes, from any store that Spark reads."""
+    return bytes(spark.read.format("binaryFile").load(path).select("content").first()["content"])
+
+
+def schema_of(df: DataFrame, *more: str) -> str:
+    """The columns of ``df`` and ``more`` ones, as Spark's schema text."""
+    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), *more])
