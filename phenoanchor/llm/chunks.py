@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_ROWS = 2048
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 19
 
 
 def with_rows(docs: DataFrame) -> DataFrame:

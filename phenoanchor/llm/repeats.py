@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from phenoanchor.llm.chunks import groups, shard_count, whole_chunks, with_rows
 from phenoanchor.llm.common import read_documents, schema_of, small_batches
-from phenoanchor.llm.ngrams import run_hashes
+from phenoanchor.llm.ngrams import mix, run_hashes
 from phenoanchor.llm.suffixes import neighbours_agree, suffix_array
 
 LENGTH = 100
 ANCHOR = 32
-STRETCHES = "shard int, row binary, doc binary, start binary, size binary, bytes binary, done boolean"
+#: Bytes that one suffix array covers, unless the stretches of one anchor are more.
+ARRAY_BYTES = 1 << 20
+STRETCHES = "shard int, anchor binary, row binary, doc binary, start binary, size binary, bytes binary, done boolean"
 
 
 def stretches(texts: list[bytes], length: int = LENGTH, count: bool = False) -> tuple[np.ndarray, ...]:
@@ -133,34 +135,41 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 at = np.flatnonzero((shard == s) & (done == over))
                 if len(at):
                     body = b"" if over else b"".join([pieces[i] for i in at.tolist()])
-                    packed = [x.astype(np.int64).tobytes() for x in (rows[text[at]], ids[text[at]], start[at], (end - start)[at])]
+                    packed = [x.astype(np.int64).tobytes() for x in (anchor.view(np.int64)[at], rows[text[at]], ids[text[at]], start[at], (end - start)[at])]
                     out.append((s, *packed, body, over))
-        return pd.DataFrame(out, columns=["shard", "row", "doc", "start", "size", "bytes", "done"])
+        return pd.DataFrame(out, columns=["shard", "anchor", "row", "doc", "start", "size", "bytes", "done"])
 
     def search(packed: pd.DataFrame) -> pd.DataFrame:
         """The bytes of a shard's stretches that an earlier string covers."""
         over, rest = packed[packed.done], packed[~packed.done]
         row, start, size = (numbers(b"".join(over[c])) for c in ("row", "start", "size"))
         found = [(row, start, start + size)]
-        if len(rest):
-            row, doc, start, size = (numbers(b"".join(rest[c])) for c in ("row", "doc", "start", "size"))
-            data = np.frombuffer(b"".join(rest.bytes), np.uint8)
-            at = np.cumsum(size) - size
-            order = np.lexsort((start, row, doc))
-            # Bytes in the order of the corpus, so that an earlier place is an earlier string.
-            data = data[np.repeat(at[order] - (np.cumsum(size[order]) - size[order]), size[order]) + np.arange(len(data))]
-            row, start, size = row[order], start[order], size[order]
-            at = np.cumsum(size) - size
-            hit = np.flatnonzero(repeated_starts(data, at, at + size, length))
-            owner = np.searchsorted(at, hit, side="right") - 1
-            cut = np.ones(len(hit), bool)
-            cut[1:] = (np.diff(hit) > 1) | (np.diff(owner) > 0)
-            a = np.flatnonzero(cut)
-            b = np.append(a[1:], len(hit)) - 1 if len(a) else a
-            shift = start[owner] - at[owner]
-            found.append((row[owner[a]], (hit + shift)[a], (hit + shift)[b] + length))
+        anchor, row, doc, start, size = (numbers(b"".join(rest[c])) for c in ("anchor", "row", "doc", "start", "size"))
+        data = np.frombuffer(b"".join(rest.bytes), np.uint8)
+        at = np.cumsum(size) - size
+        parts = -(-len(data) // ARRAY_BYTES)
+        part = mix(anchor.view(np.uint64)) % np.uint64(max(parts, 1))
+        for p in range(parts):
+            own = np.flatnonzero(part == p)
+            # In the order of the corpus, so that an earlier place is an earlier string.
+            own = own[np.lexsort((start[own], row[own], doc[own]))]
+            if len(own):
+                found.append(cut_out(data, at[own], size[own], row[own], start[own]))
         return pd.DataFrame(dict(zip(("_row", "first", "last"), map(np.concatenate, zip(*found)))))
 
+    def cut_out(data, places, size, row, start):
+        """(row, first, last) of the repeated bytes in stretches of ``data``."""
+        at = np.cumsum(size) - size
+        data = data[np.repeat(places - at, size) + np.arange(size.sum())]
+        hit = np.flatnonzero(repeated_starts(data, at, at + size, length))
+        owner = np.searchsorted(at, hit, side="right") - 1
+        fresh = np.ones(len(hit), bool)
+        fresh[1:] = (np.diff(hit) > 1) | (np.diff(owner) > 0)
+        a = np.flatnonzero(fresh)
+        b = np.append(a[1:], len(hit))[: len(a)] - 1
+        shift = start[owner] - at[owner]
+        return row[owner[a]], (hit + shift)[a], (hit + shift)[b] + length
+
     chosen = docs.select("_chunk", "_row", F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     asked = chosen.select("_chunk", "text").mapInArrow(anchors, "_chunk bigint, shard int, anchors binary")
     answers = asked.groupBy("shard").applyInPandas(repeated, "_chunk bigint, anchors binary")
