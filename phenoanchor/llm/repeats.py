@@ -134,7 +134,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for over in (False, True):
                 at = np.flatnonzero((shard == s) & (done == over))
                 if len(at):
-                    body = b"" if over else b"".join([pieces[i] for i in at.tolist()])
+                    body = b"" if over else pa.compress(b"".join([pieces[i] for i in at.tolist()]), "zstd", asbytes=True)
                     packed = [x.astype(np.int64).tobytes() for x in (anchor.view(np.int64)[at], rows[text[at]], ids[text[at]], start[at], (end - start)[at])]
                     out.append((s, *packed, body, over))
         return pd.DataFrame(out, columns=["shard", "anchor", "row", "doc", "start", "size", "bytes", "done"])
@@ -145,7 +145,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         row, start, size = (numbers(b"".join(over[c])) for c in ("row", "start", "size"))
         found = [(row, start, start + size)]
         anchor, row, doc, start, size = (numbers(b"".join(rest[c])) for c in ("anchor", "row", "doc", "start", "size"))
-        data = np.frombuffer(b"".join(rest.bytes), np.uint8)
+        whole = [pa.decompress(x, numbers(s).sum(), "zstd", asbytes=True) for x, s in zip(rest.bytes, rest["size"])]
+        data = np.frombuffer(b"".join(whole), np.uint8)
         at = np.cumsum(size) - size
         parts = -(-len(data) // ARRAY_BYTES)
         part = mix(anchor.view(np.uint64)) % np.uint64(max(parts, 1))
