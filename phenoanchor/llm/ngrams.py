@@ -28,23 +28,26 @@ def tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 @cache
-def powers(bits: int) -> np.ndarray:
-    """The first 2**bits powers of an odd number, modulo 2**64."""
-    return np.cumprod(np.full(1 << bits, ODD, np.uint64)) if bits else np.array([ODD], np.uint64)
+def powers(base: int, bits: int) -> np.ndarray:
+    """The powers of ``base``, from 0 to 2**bits - 1, modulo 2**64."""
+    out = np.full(1 << bits, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out)
 
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``data[start:end]`` for each run; equal bytes have equal hashes.
 
     A prefix sum of weighted bytes gives every run's sum at once; it is then
-    scaled as if every run ended at the same place.
+    divided by the weight of the run's first place, wherever that is.
     """
     numbers = tables()[0]
-    top = max(8, int(len(data) + 1).bit_length())
-    power = powers(top)
+    bits = max(16, len(data).bit_length())
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(numbers[data] * power[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * power[len(power) - 1 - starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(numbers[data] * powers(ODD, bits)[: len(data)], out=total[1:])
+    # Odd numbers have an inverse modulo 2**64.
+    scale = powers(pow(ODD, -1, 1 << 64), bits)
+    return mix((total[ends] - total[starts]) * scale[starts] + (ends - starts).astype(np.uint64))
 
 
 def words(texts: list[str | None], fold: bool = True, signs: bool = False) -> tuple[np.ndarray, np.ndarray]:
