@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from phenoanchor.session import bounded_broadcast
 
 # Relative standard deviation of the distinct-count sketch.
-SKETCH_RSD = 0.01
+SKETCH_RSD = 0.004
 # Groups estimated below this are counted exactly; it leaves a wide margin over
 # the 100 below which counts must be exact.
 EXACT_BELOW = 200

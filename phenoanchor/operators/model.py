@@ -151,6 +151,8 @@ def weight_table(spark, results: list[FitResult], rows_per_partition: int = 1_00
     generated in parallel from a range, so the table never passes through the
     driver row by row.
     """
+    if failed := [r.name for r in results if r.error is not None]:
+        raise RuntimeError(f"no weights, because the fit failed: {failed}")
     if not results:
         return spark.createDataFrame([], WEIGHT_SCHEMA)
     names = [r.name for r in results]
@@ -196,8 +198,11 @@ def tune(
 
     Returns (rows of (reg_param, mean_auc, best), the best refitted model).
     Folds come from a seeded hash of the patient id; the fold AUC is the area
-    under the ROC curve of the predicted probability.
+    under the ROC curve of the predicted probability.  On tied AUCs the smallest
+    penalty is marked and refitted.  An empty cohort is an error.
     """
+    if index.infos[name].status != "train":
+        raise ValueError(f"phenotype {name!r} has no cohort to learn from")
     data = vectors(index.labeled([name]))
     train = (
         data.where(F.col("side") == "train")
@@ -205,7 +210,7 @@ def tune(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", fitIntercept=True, elasticNetParam=0.0)
-    maps = ParamGridBuilder().addGrid(lr.regParam, list(grid)).build()
+    maps = ParamGridBuilder().addGrid(lr.regParam, sorted(grid)).build()
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0
     )

@@ -27,6 +27,7 @@ from phenoanchor.operators.report import write_report_text
 from phenoanchor.plans import learn
 from phenoanchor.session import materialize, run_dir
 from phenoanchor.sources import feature_store as store
+from phenoanchor.sources import fs
 from phenoanchor.sources.tables import TABLE_NAMES, RecordTables, table_path
 from phenoanchor.sources.views import sql_view, view_row_counts
 from phenoanchor.streaming import feeds
@@ -44,10 +45,20 @@ def _catalog(t: RecordTables) -> DataFrame:
     return anchors.anchor_catalog(t.phenotype_anchors)
 
 
-def _index(spark: SparkSession, folder: str):
-    """Build the tuple table from the raw tables and index it against the catalog."""
-    t = _tables(spark, folder)
-    return learn.build_index(_features(t), t.phenotype_anchors)
+def _index(spark: SparkSession, folder: str, name: str | None = None, store_root: str | None = None, fmt: str = "parquet"):
+    """Index the feature tuples of the raw tables against the catalog.
+
+    A ``name`` must be a phenotype of the catalog; a wrong one fails before any
+    feature is built.  With ``store_root`` the tuples of the complete store there
+    are reused, or saved there if there is none.
+    """
+    t = RecordTables(spark, folder, fmt)
+    if name is not None:
+        anchors.phenotype_select(_catalog(t), name)
+    if store_root is None:
+        return learn.build_index(_features(t), t.phenotype_anchors)
+    rows, _ = store.refresh_store(spark, store_root, lambda: _features(t))
+    return learn.build_index(rows, t.phenotype_anchors)
 
 
 def _saved(df: DataFrame, label: str) -> DataFrame:
@@ -349,9 +360,9 @@ def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate.approx_score_auc(evaluate.logistic_predict(labeled, w))
 
 
-def top_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    """Each phenotype's 20 largest smoothed weights, ranked; ties go to the higher feature id."""
-    return weights.top_coefficients(_smoothed(_index(spark, folder))[2])
+def top_coefficients(spark: SparkSession, folder: str, k: int = weights.TOP_K) -> DataFrame:
+    """Each phenotype's ``k`` largest smoothed weights, ranked; ties go to the higher feature id."""
+    return weights.top_coefficients(_smoothed(_index(spark, folder))[2], k)
 
 
 def coefficient_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,14 +415,20 @@ def top_predictor_review(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def learn_phenotypes(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole job: top-20 fitted predictors and hold-out AUC per phenotype, or an 'empty' row; saved and read back."""
-    return _saved(learn.fitted_report(_index(spark, folder)), "report")
+def learn_phenotypes(
+    spark: SparkSession, folder: str, store_root: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """The whole job: top-20 fitted predictors and hold-out AUC per phenotype, or an 'empty' row; saved and read back.
+
+    ``store_root`` names a feature store to reuse, or to fill on the first run.
+    ``fmt`` is "csv" when the folder holds CSV extracts.
+    """
+    return _saved(learn.fitted_report(_index(spark, folder, store_root=store_root, fmt=fmt)), "report")
 
 
 def learn_one_phenotype(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """One phenotype's report; without a name, the trained phenotype with the most examples."""
-    index = _index(spark, folder)
+    index = _index(spark, folder, name)
     chosen = learn.check_name(index, learn.default_phenotype(index) if name is None else name)
     return _saved(learn.fitted_report(index, names=chosen), "report")
 
@@ -427,7 +444,7 @@ def learn_from_saved_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_phenotype_model(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """Mean 3-fold AUC of each L2 penalty for one phenotype, with the best one marked."""
-    index = _index(spark, folder)
+    index = _index(spark, folder, name)
     chosen = learn.default_phenotype(index) if name is None else name
     rows, _, _ = model.tune(index, chosen)
     return spark.createDataFrame(
@@ -437,7 +454,7 @@ def tune_phenotype_model(spark: SparkSession, folder: str, name: str | None = No
 
 def cv_predictions(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """Hold-out probability and prediction of one phenotype's best cross-validated model."""
-    index = _index(spark, folder)
+    index = _index(spark, folder, name)
     chosen = learn.default_phenotype(index) if name is None else name
     _, best, data = model.tune(index, chosen)
     probability = vector_to_array(F.col("probability"))[1]
@@ -508,6 +525,10 @@ def approx_top_drugs(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ streaming
 def _feed(spark: SparkSession, folder: str, name: str):
+    """The feed of one table, which is either a single file or a folder of part files."""
+    path = table_path(folder, name)
+    if fs.is_dir(spark, path):
+        return feeds.read_feed(spark, path, name)
     return feeds.read_feed(spark, folder, name, glob=f"{name}.parquet")
 
 

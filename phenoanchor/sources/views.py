@@ -28,8 +28,7 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
 def view_name_for(path: str) -> str:
     """The view name a file gets by default: its last path element without extension."""
     base = posixpath.basename(path.rstrip("/"))
-    stem, _, _ = base.partition(".")
-    return stem
+    return posixpath.splitext(base)[0]
 
 
 def sql_view(spark: SparkSession, path: str, name: str | None = None, fmt: str | None = None) -> str:

@@ -174,7 +174,10 @@ def refresh_features(
     stream_out = f"{store_root}/records"
     _run(tuples.writeStream.format("parquet").option("path", stream_out).outputMode("append"), checkpoint)
     demo_root = f"{store_root}/demographics"
-    demo, _ = store.refresh_store(spark, demo_root, lambda: feats.demographic_features(patients, admissions))
+    # Patients and admissions may have grown since the last run.
+    demo, _ = store.refresh_store(
+        spark, demo_root, lambda: feats.demographic_features(patients, admissions), refresh=True
+    )
     coded = spark.read.schema("family string, patient_id string, feature string").parquet(stream_out)
     return feats.feature_union(coded.withColumn("value", F.lit(1.0)), demo)
 
