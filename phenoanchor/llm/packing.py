@@ -28,7 +28,7 @@ OPEN_WINDOWS = 32
 #: Partitions whose open windows are merged in one task: at most 4 million tokens.
 MERGED_PARTITIONS = 64
 END_ID = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -44,7 +44,13 @@ class Words(dict):
         self.tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word[-1:] in (",", ".") and word[-2:-1].isalpha():
+            # The tokenizer parts letters from signs, and so leaves fewer words to look at.
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and (lower := word.lower()) != word:
+            ids = self[lower]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= 64:
             if len(self) >= CACHED_WORDS:
                 self.clear()
