@@ -15,6 +15,7 @@ import base64
 import heapq
 import sys
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -34,7 +35,10 @@ FRESH, LETTERS, NUMBERS, OTHERS, JOINING, SPACES, ONE_MORE, TWO_MORE = range(8)
 LETTER, NUMBER, OTHER, LAST_SPACE, LAST_BLANK, BLANK, SHORT, LONG, END = range(9)
 WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 GROUP_CHARS = 1 << 20
-CACHED_PIECES = 300_000
+CACHED_PIECES = 800_000
+#: Pieces up to this length are merged in a plain list, longer ones with a heap.
+SHORT_PIECE = 100
+NO_RANK = 1 << 40
 
 
 def step(state: int, symbol: int) -> tuple[int, bool]:
@@ -125,6 +129,18 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if piece in ranks:
         return [ranks[piece]]
     parts = [piece[i : i + 1] for i in range(len(piece))]
+    if len(parts) <= SHORT_PIECE:
+        rank = ranks.get
+        found = [rank(piece[i : i + 2], NO_RANK) for i in range(len(parts) - 1)]
+        while found and (least := min(found)) < NO_RANK:
+            i = found.index(least)
+            parts[i] += parts.pop(i + 1)
+            del found[i]
+            if i < len(found):
+                found[i] = rank(parts[i] + parts[i + 1], NO_RANK)
+            if i:
+                found[i - 1] = rank(parts[i - 1] + parts[i], NO_RANK)
+        return [ranks[p] for p in parts]
     after = list(range(1, len(parts) + 1))
     before = list(range(-1, len(parts) - 1))
     heap = [(r, i, parts[i] + parts[i + 1]) for i in range(len(parts) - 1) if (r := ranks.get(parts[i] + parts[i + 1])) is not None]
@@ -152,7 +168,7 @@ class Pieces(dict):
         self.ranks = ranks
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(merge(piece.encode(), self.ranks), np.int32).tobytes()
+        ids = array("i", merge(piece.encode(), self.ranks)).tobytes()
         if len(piece) <= 64:
             if len(self) >= CACHED_PIECES:
                 self.clear()
