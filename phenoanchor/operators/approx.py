@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from phenoanchor.session import bounded_broadcast
 
 # Relative standard deviation of the distinct-count sketch.
-SKETCH_RSD = 0.004
+SKETCH_RSD = 0.01
+# Cohorts are few and must stay within 2%, so they get a finer and larger sketch.
+COHORT_RSD = 0.004
 # Groups estimated below this are counted exactly; it leaves a wide margin over
 # the 100 below which counts must be exact.
 EXACT_BELOW = 200
@@ -24,9 +26,9 @@ FREQUENT_ITEMS_TRACKED = 20_000
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_by(tuples: DataFrame, key: str, counted: str, out: str) -> DataFrame:
+def approx_distinct_by(tuples: DataFrame, key: str, counted: str, out: str, rsd: float = SKETCH_RSD) -> DataFrame:
     """Per ``key``, the number of distinct ``counted`` values: sketched, exact for small groups."""
-    est = tuples.groupBy(key).agg(F.approx_count_distinct(counted, SKETCH_RSD).alias("est"))
+    est = tuples.groupBy(key).agg(F.approx_count_distinct(counted, rsd).alias("est"))
     small = bounded_broadcast(est.where(F.col("est") < EXACT_BELOW).select(key))
     exact = (
         tuples.join(small, key)
@@ -48,7 +50,7 @@ def approx_cohort_sizes(matches: DataFrame, phenotypes: DataFrame) -> DataFrame:
 
     ``matches`` holds (phenotype, patient_id) rows of anchor hits, repeats allowed.
     """
-    est = approx_distinct_by(matches, "phenotype", "patient_id", "cohort_est")
+    est = approx_distinct_by(matches, "phenotype", "patient_id", "cohort_est", COHORT_RSD)
     return phenotypes.join(est, "phenotype", "left").select(
         "phenotype", F.coalesce("cohort_est", F.lit(0)).cast("bigint").alias("cohort_est")
     )
