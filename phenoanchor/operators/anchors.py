@@ -67,6 +67,33 @@ def phenotype_cohort_counts(features: DataFrame, catalog: DataFrame) -> DataFram
     )
 
 
+def cohort_status(features: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(phenotype, cohort, examples, status) for every catalog phenotype, counted without building vectors.
+
+    Every patient is an example but those of the cohort that have nothing
+    besides the phenotype's anchors: as many matched anchors as features.
+    """
+    sizes = features.groupBy("patient_id").agg(F.count_distinct("feature").alias("features"))
+    matched = anchor_matches(features, catalog).groupBy("phenotype", "patient_id").agg(
+        F.count_distinct("anchor").alias("matched")
+    )
+    counts = matched.join(sizes, "patient_id").groupBy("phenotype").agg(
+        F.count("*").alias("cohort"), F.count_if(F.col("matched") == F.col("features")).alias("bare")
+    )
+    patients = sizes.agg(F.count("*").alias("patients"))
+    return (
+        catalog.select("phenotype").distinct()
+        .join(counts, "phenotype", "left")
+        .join(F.broadcast(patients))  # a single row
+        .select(
+            "phenotype",
+            F.coalesce("cohort", F.lit(0)).cast("bigint").alias("cohort"),
+            F.coalesce(F.col("patients") - F.col("bare"), F.lit(0)).cast("bigint").alias("examples"),
+        )
+        .withColumn("status", F.when((F.col("cohort") > 0) & (F.col("examples") > 0), "train").otherwise("empty"))
+    )
+
+
 def anchor_hit_counts(
     features: DataFrame, diag_records: DataFrame, med_records: DataFrame, catalog: DataFrame
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phenoanchor.session import bounded_broadcast
+from phenoanchor.operators.index import PhenotypeIndex, PhenotypeInfo
+from phenoanchor.session import bounded_broadcast, materialize
 
 # Exact AUC splits each phenotype's distinct scores into this many score ranges,
 # so the running sums run per range and no task holds a whole phenotype.
@@ -13,7 +14,11 @@ AUC_RANGES = 1024
 RANGE_ROWS = 4096
 # The approximate AUC groups scores into at least this many bins of about equal size.
 APPROX_AUC_BINS = 2000
-WEIGHT_BROADCAST_ROWS = 5_000_000
+# Weights of all phenotypes are broadcast up to this size.
+WEIGHT_BROADCAST_BYTES = 100_000_000
+SCORE_SCHEMA = (
+    "phenotype string, patient_id string, label double, margin double, probability double, prediction double"
+)
 
 
 def train_test_split(labeled: DataFrame) -> DataFrame:
@@ -32,38 +37,61 @@ def class_balance(labeled: DataFrame) -> DataFrame:
     return labeled.groupBy("phenotype").agg(n("train", 1.0), n("train", 0.0), n("test", 1.0), n("test", 0.0))
 
 
-def entries(labeled: DataFrame) -> DataFrame:
-    """One (phenotype, patient_id, label, side, feature_id, value) row per vector entry."""
-    return labeled.select(
-        "phenotype",
-        "patient_id",
-        "label",
-        "side",
-        F.inline(F.arrays_zip(F.col("indices").alias("feature_id"), F.col("values").alias("value"))),
+def _weights_by_feature(index: PhenotypeIndex, weights: DataFrame, infos: list[PhenotypeInfo]) -> DataFrame:
+    """(gid, w0, w1, ...): one row per feature with its weight in each phenotype of ``infos``.
+
+    A feature without a weight counts as 0; an anchor of the phenotype is null.
+    """
+    numbers = index.spark.createDataFrame([(i.name, n) for n, i in enumerate(infos)], "phenotype string, number int")
+    # One number per phenotype.
+    wide = (
+        weights.select("phenotype", "gid", "weight")
+        .join(F.broadcast(numbers), "phenotype")
+        .groupBy("gid")
+        .pivot("number", list(range(len(infos))))
+        .agg(F.first("weight"))
     )
+    columns = [
+        F.when(~F.col("gid").isin(i.anchor_ids), F.coalesce(F.col(str(n)), F.lit(0.0))).alias(f"w{n}")
+        for n, i in enumerate(infos)
+    ]
+    return materialize(index.vocabulary.select("gid").join(wide, "gid", "left").select("gid", *columns), "feature-weights")
 
 
-def logistic_predict(labeled: DataFrame, weights: DataFrame) -> DataFrame:
-    """Score the hold-out side with a (phenotype, feature_id, weight) table.
+def logistic_predict(index: PhenotypeIndex, weights: DataFrame) -> DataFrame:
+    """Score the hold-out side with a (phenotype, gid, weight) table.
 
     margin = round(sum of weight * value, 6); probability = 1 / (1 + e^-margin);
-    prediction = 1.0 when the margin is above 0.
+    prediction = 1.0 when the margin is above 0.  Each feature of a patient is
+    read once and adds to the sums of all phenotypes; a patient that has only
+    anchors of a phenotype gets no row for it.
     """
-    test = entries(labeled.where(F.col("side") == "test"))
-    w = bounded_broadcast(weights.select("phenotype", "feature_id", "weight"), WEIGHT_BROADCAST_ROWS)
-    margin = F.round(F.sum(F.coalesce(F.col("weight"), F.lit(0.0)) * F.col("value")), 6)
-    scored = (
-        test.join(w, ["phenotype", "feature_id"], "left")
-        .groupBy("phenotype", "patient_id", "label")
-        .agg(margin.alias("margin"))
-    )
-    return scored.select(
-        "phenotype",
-        "patient_id",
-        "label",
-        "margin",
-        (1.0 / (1.0 + F.exp(-F.col("margin")))).alias("probability"),
-        F.when(F.col("margin") > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
+    infos = index.learnable()
+    if not infos:
+        return index.spark.createDataFrame([], SCORE_SCHEMA)
+    by_feature = _weights_by_feature(index, weights, infos)
+    entries = index.patients.where(F.col("side") == "test").select(
+        "patient_id", "positives", F.inline(F.arrays_zip(F.col("gids").alias("gid"), F.col("values").alias("value")))
+    )
+    sums = (
+        entries.join(bounded_broadcast(by_feature, WEIGHT_BROADCAST_BYTES // (8 * len(infos))), "gid")
+        .groupBy("patient_id", "positives")
+        .agg(*[F.round(F.sum(F.col(f"w{n}") * F.col("value")), 6).alias(f"m{n}") for n in range(len(infos))])
+    )
+    margins = F.array(
+        *[F.struct(F.lit(i.name).alias("phenotype"), F.col(f"m{n}").alias("margin")) for n, i in enumerate(infos)]
+    )
+    return (
+        sums.select("patient_id", "positives", F.inline(margins))
+        .where(F.col("margin").isNotNull())
+        .select(
+            "phenotype",
+            "patient_id",
+            F.array_contains("positives", F.col("phenotype")).cast("double").alias("label"),
+            "margin",
+            (1.0 / (1.0 + F.exp(-F.col("margin")))).alias("probability"),
+            F.when(F.col("margin") > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
+        )
     )
 
 

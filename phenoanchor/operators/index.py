@@ -246,7 +246,7 @@ class PhenotypeIndex:
     def training_counts(self, names: list[str] | None = None) -> DataFrame:
         """Per learnable phenotype and vocabulary feature, training-side class counts.
 
-        (phenotype, feature_id, feature, pos, neg, pos_with, neg_with): ``pos``
+        (phenotype, gid, feature_id, feature, pos, neg, pos_with, neg_with): ``pos``
         and ``neg`` are the phenotype's labelled training positives and
         negatives, ``pos_with`` and ``neg_with`` those having the feature.
         Holders of a feature are counted once over all patients; only the
@@ -275,6 +275,7 @@ class PhenotypeIndex:
             .join(F.broadcast(totals), "phenotype")  # one row per phenotype
             .select(
                 "phenotype",
+                "gid",
                 "feature_id",
                 "feature",
                 "pos",

@@ -12,7 +12,7 @@ TOP_K = 20
 def smoothed_log_ratio_weights(counts: DataFrame) -> DataFrame:
     """weight = round(ln((pos_with + 1) / (pos + 2)) - ln((neg_with + 1) / (neg + 2)), 6).
 
-    ``counts`` has (phenotype, feature_id, feature, pos, neg, pos_with,
+    ``counts`` has (phenotype, gid, feature_id, feature, pos, neg, pos_with,
     neg_with) over training-side patients for every vocabulary feature.
     """
     weight = F.round(
@@ -20,7 +20,7 @@ def smoothed_log_ratio_weights(counts: DataFrame) -> DataFrame:
         - F.log((F.col("neg_with") + 1.0) / (F.col("neg") + 2.0)),
         6,
     )
-    return counts.select("phenotype", "feature_id", "feature", weight.alias("weight"))
+    return counts.select("phenotype", "gid", "feature_id", "feature", weight.alias("weight"))
 
 
 def top_coefficients(weights: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -272,7 +272,8 @@ def anchor_prefix_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per phenotype, cohort size, number of labelled examples, and whether it is trained or reported empty."""
-    return _index(spark, folder).status_rows()
+    t = _tables(spark, folder)
+    return anchors.cohort_status(materialize(_features(t), "features"), _catalog(t))
 
 
 def label_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,50 +328,43 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ weights, scores, report
-def _smoothed(index) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Hold-out rows, vocabulary and smoothed weights of every learnable phenotype."""
-    return (
-        index.labeled(side="test"),
-        index.vocabulary_of(),
-        weights.smoothed_log_ratio_weights(index.training_counts()),
-    )
+def _smoothed(index) -> DataFrame:
+    """Smoothed weights of every learnable phenotype."""
+    return weights.smoothed_log_ratio_weights(index.training_counts())
 
 
 def smoothed_log_ratio_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Deterministic feature weights: smoothed log ratio of prevalence in training positives versus negatives."""
-    return _smoothed(_index(spark, folder))[2]
+    return _smoothed(_index(spark, folder)).drop("gid")
 
 
 def logistic_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out margin, probability and hard prediction under the smoothed weights."""
-    labeled, _, w = _smoothed(_index(spark, folder))
-    return evaluate.logistic_predict(labeled, w)
+    index = _index(spark, folder)
+    return evaluate.logistic_predict(index, _smoothed(index))
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out AUC per phenotype, of the hard prediction and of the raw margin."""
-    labeled, _, w = _smoothed(_index(spark, folder))
     # Both areas read the same scores, so they are written once.
-    return evaluate.roc_auc(materialize(evaluate.logistic_predict(labeled, w), "scores"))
+    return evaluate.roc_auc(materialize(logistic_predict(spark, folder), "scores"))
 
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out AUC of the margin from scores grouped into about 2000 bins per phenotype."""
-    labeled, _, w = _smoothed(_index(spark, folder))
-    return evaluate.approx_score_auc(evaluate.logistic_predict(labeled, w))
+    return evaluate.approx_score_auc(materialize(logistic_predict(spark, folder), "scores"))
 
 
 def top_coefficients(spark: SparkSession, folder: str, k: int = weights.TOP_K) -> DataFrame:
     """Each phenotype's ``k`` largest smoothed weights, ranked; ties go to the higher feature id."""
-    return weights.top_coefficients(_smoothed(_index(spark, folder))[2], k)
+    return weights.top_coefficients(_smoothed(_index(spark, folder)), k)
 
 
 def coefficient_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every smoothed weight with its feature name ('Nan' for an unknown id)."""
-    _, vocab, w = _smoothed(_index(spark, folder))
-    return weights.coefficient_names(w.select("phenotype", "feature_id", "weight"), vocab).select(
-        "phenotype", "feature_id", "name", "weight"
-    )
+    index = _index(spark, folder)
+    w = _smoothed(index).select("phenotype", "feature_id", "weight")
+    return weights.coefficient_names(w, index.vocabulary_of()).select("phenotype", "feature_id", "name", "weight")
 
 
 def naive_weight_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,11 +65,10 @@ def fitted_report(
 
 def naive_report(index: PhenotypeIndex, k: int = weights.TOP_K) -> DataFrame:
     """The report with smoothed log-ratio weights in place of a fitted model."""
-    vocab = index.vocabulary_of()
-    w = weights.smoothed_log_ratio_weights(index.training_counts())
-    top = weights.top_coefficients(w, k)
-    named = weights.coefficient_names(top, vocab)
-    scored = evaluate.logistic_predict(index.labeled(side="test"), w)
+    # Ranking, naming and scoring all read the weights, so they are written once.
+    w = materialize(weights.smoothed_log_ratio_weights(index.training_counts()), "weights")
+    named = weights.coefficient_names(weights.top_coefficients(w, k), w)
+    scored = evaluate.logistic_predict(index, w)
     metrics = evaluate.hard_auc(scored).select("phenotype", F.col("auc_hard").alias("auc"))
     return report_rows(index.status_rows(), named.select("phenotype", "rank", "name", "weight"), metrics)
 
