@@ -1,28 +1,33 @@
 """Sparse vectors at the ``pyspark.ml`` boundary.
 
-Examples are kept as ``size, indices, values`` columns everywhere; only the
-fitting step needs an ML ``VectorUDT``.  The conversion goes through a JSON
-struct in the JVM, so no Python worker touches the rows.
+Examples are kept as index and value arrays everywhere; only the fitting step
+needs an ML ``VectorUDT``.  Parquet stores such a vector as a struct, so a table
+written with that struct can be read back with vectors in its place.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VECTOR_HOLDER = T.StructType([T.StructField("v", VectorUDT())])
+from phenoanchor.session import run_dir
 
 
-def to_ml_vector(size: Column, indices: Column, values: Column) -> Column:
-    """A sparse ML vector from its size and parallel index and value arrays."""
-    payload = F.struct(
-        F.struct(
-            F.lit(0).alias("type"),
-            size.alias("size"),
-            indices.alias("indices"),
-            values.alias("values"),
-        ).alias("v")
+def vector_struct(size: int, indices: Column, values: Column) -> Column:
+    """The stored form of a sparse ML vector."""
+    return F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(size).alias("size"),
+        indices.cast("array<int>").alias("indices"),
+        values.cast("array<double>").alias("values"),
     )
-    return F.from_json(F.to_json(payload), _VECTOR_HOLDER).getField("v")
+
+
+def stored_vectors(df: DataFrame, column: str, label: str) -> DataFrame:
+    """Write ``df`` under the work folder and read it back with ML vectors in ``column``."""
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    fields = [T.StructField(f.name, VectorUDT() if f.name == column else f.dataType) for f in df.schema]
+    return df.sparkSession.read.schema(T.StructType(fields)).parquet(path)

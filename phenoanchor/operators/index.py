@@ -21,11 +21,13 @@ patient table: no join and no shuffle per phenotype.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phenoanchor.functions.hashing import split_side
+from phenoanchor.functions.vectors import stored_vectors, vector_struct
 from phenoanchor.session import bounded_broadcast, materialize
 
 # The vocabulary is broadcast into the tuple join only below this many names.
@@ -357,6 +359,51 @@ class PhenotypeIndex:
             F.transform("kept", lambda e: e["v"]).cast("array<double>").alias("values"),
         )
 
+    @cached_property
+    def _shared_vectors(self) -> DataFrame:
+        """(patient_id, side, positives, features): every patient's ML vector over the whole vocabulary."""
+        vector = vector_struct(self.vocab_size, F.col("gids"), F.col("values"))
+        return stored_vectors(
+            self.patients.select("patient_id", "side", "positives", vector.alias("features")), "features", "vectors"
+        )
+
+    @cached_property
+    def _cohort_vectors(self) -> DataFrame:
+        """(phenotype, patient_id, side, features): cohort patients' ML vectors without the phenotype's anchors.
+
+        Sorted by phenotype, so that reading one phenotype skips most of the files.
+        """
+        anchors = self.spark.createDataFrame(
+            [(i.name, i.anchor_ids) for i in self.learnable()], "phenotype string, anchors array<int>"
+        )
+        entries = F.arrays_zip(F.col("gids").alias("g"), F.col("values").alias("v"))
+        kept = (
+            self.patients.select("patient_id", "side", F.explode("positives").alias("phenotype"), entries.alias("entries"))
+            .join(F.broadcast(anchors), "phenotype")  # one row per phenotype
+            .withColumn("kept", F.filter("entries", lambda e: ~F.array_contains("anchors", e["g"])))
+            .where(F.size("kept") > 0)
+        )
+        vector = vector_struct(self.vocab_size, F.col("kept.g"), F.col("kept.v"))
+        rows = kept.select("phenotype", "patient_id", "side", vector.alias("features"))
+        ordered = rows.repartitionByRange("phenotype", "patient_id").sortWithinPartitions("phenotype")
+        return stored_vectors(ordered, "features", "cohort-vectors")
+
+    def build_vectors(self) -> None:
+        """Write the vectors that :meth:`examples` reads, once for all phenotypes."""
+        _ = self._shared_vectors, self._cohort_vectors
+
+    def examples(self, info: PhenotypeInfo) -> DataFrame:
+        """(patient_id, side, label, features) of one phenotype, with ML vectors over the whole vocabulary.
+
+        A patient outside the cohort has none of the anchors, so its vector is
+        the same for every phenotype.  The anchors' columns are empty.
+        """
+        others = self._shared_vectors.where(~F.array_contains("positives", info.name))
+        cohort = self._cohort_vectors.where(F.col("phenotype") == info.name)
+        return others.select("patient_id", "side", F.lit(0.0).alias("label"), "features").unionByName(
+            cohort.select("patient_id", "side", F.lit(1.0).alias("label"), "features")
+        )
+
     def labels(self, names: list[str] | None = None) -> DataFrame:
         """(phenotype, patient_id, label, side): the rows of :meth:`labeled` without their vectors.
 

@@ -1,13 +1,14 @@
 """Logistic regression per phenotype with ``pyspark.ml``.
 
-Each fit is a distributed L-BFGS run over that phenotype's cached training
-rows.  Phenotypes are independent, so several fits run at once from a small
+Each fit is a distributed L-BFGS run over that phenotype's training rows, which
+MLlib caches itself.  Phenotypes are independent, so several fits run at once from a small
 thread pool; Spark schedules their jobs side by side.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phenoanchor.functions.hashing import fold_of
-from phenoanchor.functions.vectors import to_ml_vector
 from phenoanchor.operators.index import PhenotypeIndex, PhenotypeInfo
+from phenoanchor.session import run_dir
 
 log = logging.getLogger(__name__)
 
@@ -47,17 +48,12 @@ class FitSettings:
 @dataclass
 class FitResult:
     name: str
-    weights: np.ndarray
+    weights: np.ndarray | None
     intercept: float
     auc_hard: float | None
     error: str | None = None
 
 
-def vectors(labeled: DataFrame) -> DataFrame:
-    """Add the ML ``features`` vector column to labelled rows."""
-    return labeled.withColumn("features", to_ml_vector(F.col("size"), F.col("indices"), F.col("values")))
-
-
 def _estimator(settings: FitSettings) -> LogisticRegression:
     return LogisticRegression(
         featuresCol="features",
@@ -93,23 +89,15 @@ def fit_one(index: PhenotypeIndex, info: PhenotypeInfo, settings: FitSettings) -
     """
     rows = info.positives("train") + info.negatives("train", index.n_by_side["train"])
     parts = max(1, -(-rows // ROWS_PER_PARTITION))
-    # Persisted so the censoring transform runs once; the L-BFGS passes read the cache.
-    train = (
-        vectors(index.labeled([info.name], side="train"))
-        .select("label", "features")
-        .coalesce(parts)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        if train.limit(1).count() == 0:
-            weights, intercept, model = np.zeros(info.size), 0.0, None
-        else:
-            model = _estimator(settings).fit(train)
-            weights = model.coefficients.toArray()
-            intercept = float(model.intercept)
-    finally:
-        train.unpersist()
-    test = vectors(index.labeled([info.name], side="test"))
+    examples = index.examples(info)
+    if rows == 0:
+        weights, intercept, model = np.zeros(info.size), 0.0, None
+    else:
+        model = _estimator(settings).fit(examples.where("side = 'train'").select("label", "features").coalesce(parts))
+        # The anchors' columns are empty and not part of the phenotype's vocabulary.
+        weights = np.delete(model.coefficients.toArray(), info.anchor_ids)
+        intercept = float(model.intercept)
+    test = examples.where("side = 'test'")
     if model is None:
         scored = test.select("label", F.lit(0.0).alias("prediction"))
     else:
@@ -126,23 +114,54 @@ def default_parallelism(spark) -> int:
 
 
 def fit_all(
-    index: PhenotypeIndex, settings: FitSettings, names: list[str] | None = None, parallelism: int | None = None
+    index: PhenotypeIndex,
+    settings: FitSettings,
+    names: list[str] | None = None,
+    parallelism: int | None = None,
+    then: Callable[[FitResult], object] = lambda result: None,
 ) -> list[FitResult]:
-    """Fit every phenotype with status 'train'; a failing phenotype is logged and skipped."""
+    """Fit every phenotype with status 'train'; a failing phenotype is logged and has an ``error``.
+
+    ``then`` gets each good result as soon as it is there.  The weights are
+    dropped after it, so the driver holds those of the running fits only.
+    """
+    index.build_vectors()
     infos = [i for i in index.learnable(names) if i.status == "train"]
     parallelism = parallelism or default_parallelism(index.spark)
 
     def run(info: PhenotypeInfo) -> FitResult:
         try:
-            return fit_one(index, info, settings)
+            result = fit_one(index, info, settings)
+            then(result)
+            result.weights = None
+            return result
         except Exception as exc:  # keep the other phenotypes going
             log.warning("fit failed for phenotype %r: %s", info.name, exc)
-            return FitResult(info.name, np.zeros(info.size), 0.0, None, error=str(exc))
+            return FitResult(info.name, None, 0.0, None, error=str(exc))
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(infos) or 1))) as pool:
         return list(pool.map(run, infos))
 
 
+def fitted_weights(index: PhenotypeIndex, settings: FitSettings) -> DataFrame:
+    """(phenotype, feature_id, weight) of every trained phenotype, each written as soon as it is fitted.
+
+    When a fit fails, the others are finished first; then an error names those that failed.
+    """
+    root = run_dir(index.spark, "weights")
+    numbers = {name: n for n, name in enumerate(index.names())}
+
+    def write(result: FitResult) -> None:
+        weight_table(index.spark, [result]).write.parquet(f"{root}/{numbers[result.name]}")
+
+    results = fit_all(index, settings, then=write)
+    if failed := [r.name for r in results if r.error is not None]:
+        raise RuntimeError(f"no weights, because the fit failed: {failed}")
+    if not results:
+        return index.spark.createDataFrame([], WEIGHT_SCHEMA)
+    return index.spark.read.schema(WEIGHT_SCHEMA).parquet(*[f"{root}/{numbers[r.name]}" for r in results])
+
+
 def weight_table(spark, results: list[FitResult], rows_per_partition: int = 1_000_000) -> DataFrame:
     """(phenotype, feature_id, weight) rows for every fitted phenotype's vocabulary.
 
@@ -203,7 +222,7 @@ def tune(
     """
     if index.infos[name].status != "train":
         raise ValueError(f"phenotype {name!r} has no cohort to learn from")
-    data = vectors(index.labeled([name]))
+    data = index.examples(index.infos[name]).withColumn("phenotype", F.lit(name))
     train = (
         data.where(F.col("side") == "train")
         .select("label", "features", fold_of(F.col("patient_id"), folds, seed).alias("fold"))

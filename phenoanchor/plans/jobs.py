@@ -382,20 +382,20 @@ def report_text_export(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted weights of every trained phenotype with the job's defaults: no intercept, no penalty, scaled features."""
     index = _index(spark, folder)
-    return model.weight_table(spark, model.fit_all(index, model.FitSettings()))
+    return model.fitted_weights(index, model.FitSettings())
 
 
 def regularized_phenotype_fit(spark: SparkSession, folder: str, reg_param: float = 0.1) -> DataFrame:
     """Fitted weights with an L2 penalty on the scaled weights, whose unique optimum is comparable across runs."""
     index = _index(spark, folder)
     settings = model.FitSettings(reg_param=reg_param, tol=learn.REGULARIZED.tol, max_iter=learn.REGULARIZED.max_iter)
-    return model.weight_table(spark, model.fit_all(index, settings))
+    return model.fitted_weights(index, settings)
 
 
 def top_predictor_review(spark: SparkSession, folder: str) -> DataFrame:
     """Each phenotype's five strongest penalised predictors beside their share among training positives and negatives."""
     index = _index(spark, folder)
-    fitted = model.weight_table(spark, model.fit_all(index, learn.REGULARIZED))
+    fitted = model.fitted_weights(index, learn.REGULARIZED)
     top = weights.top_coefficients(fitted, 5)
     named = weights.coefficient_names(top, index.vocabulary_of())
     shares = weights.feature_shares(index.training_counts())

@@ -31,15 +31,8 @@ def check_name(index: PhenotypeIndex, name: str) -> list[str] | None:
     return [name]
 
 
-def named_top_from_fits(index: PhenotypeIndex, results: list[FitResult], k: int) -> DataFrame:
-    """(phenotype, rank, name, weight) of each fit's k largest weights, named by the vocabulary."""
-    rows = []
-    for r in results:
-        if r.error is not None:
-            continue
-        info = index.infos[r.name]
-        for rank, local, w in top_ids(r.weights, k):
-            rows.append((r.name, rank, index.global_id(info, local), w))
+def named_top(index: PhenotypeIndex, rows: list[tuple[str, int, int, float]]) -> DataFrame:
+    """(phenotype, rank, name, weight) of the largest weights (phenotype, rank, gid, weight), named by the vocabulary."""
     top = index.spark.createDataFrame(rows, "phenotype string, rank int, gid int, weight double")
     # At most k rows per phenotype.
     return index.vocabulary.join(F.broadcast(top), "gid").select(
@@ -55,12 +48,18 @@ def fitted_report(
     parallelism: int | None = None,
 ) -> DataFrame:
     """The report: per trained phenotype its top-k fitted weights and hard hold-out AUC."""
-    results = fit_all(index, settings or FitSettings(), names, parallelism)
+    top = []
+
+    def keep_top(result: FitResult) -> None:
+        info = index.infos[result.name]
+        top.extend((result.name, rank, index.global_id(info, local), w) for rank, local, w in top_ids(result.weights, k))
+
+    results = fit_all(index, settings or FitSettings(), names, parallelism, keep_top)
     metrics = index.spark.createDataFrame([(r.name, r.auc_hard) for r in results], "phenotype string, auc double")
     status = index.status_rows()
     if names is not None:
         status = status.where(F.col("phenotype").isin(names))
-    return report_rows(status, named_top_from_fits(index, results, k), metrics)
+    return report_rows(status, named_top(index, top), metrics)
 
 
 def naive_report(index: PhenotypeIndex, k: int = weights.TOP_K) -> DataFrame:

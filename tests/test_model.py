@@ -112,3 +112,19 @@ def test_weight_table_rows(spark):
     ]
     rows = sorted(tuple(r) for r in model.weight_table(spark, results, rows_per_partition=2).collect())
     assert rows == [("A", 0, 0.5), ("A", 1, -1.0), ("A", 2, 2.0), ("C", 0, 3.0)]
+
+
+def test_failed_fit_is_named_after_the_others_finished(mid_index, monkeypatch):
+    name = learn.default_phenotype(mid_index)
+    done = []
+
+    def fit(index, info, settings):
+        if info.name == name:
+            raise ArithmeticError("singular")
+        done.append(info.name)
+        return model.FitResult(info.name, np.zeros(1), 0.0, None)
+
+    monkeypatch.setattr(model, "fit_one", fit)
+    with pytest.raises(RuntimeError, match=name):
+        model.fitted_weights(mid_index, model.FitSettings())
+    assert len(done) == sum(i.status == "train" for i in mid_index.infos.values()) - 1
