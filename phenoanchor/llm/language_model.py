@@ -26,6 +26,7 @@ BUCKETS = 40
 ROUNDS = 50
 #: Learned from in full, in the part whose counts are deleted to learn the weights, or not at all.
 KEPT, DELETED, HELD_OUT = range(3)
+BLOCKS = "_chunk bigint, ids array<bigint>, part array<bigint>, sizes array<bigint>, body binary"
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
@@ -78,6 +79,12 @@ def unpack_keys(x: bytes) -> np.ndarray:
     return out.view(np.uint64).reshape(-1)
 
 
+def unpack_texts(body: bytes, sizes: np.ndarray) -> list[bytes]:
+    whole = pa.decompress(body, int(sum(sizes)), "zstd", asbytes=True)
+    ends = np.cumsum(sizes)
+    return [whole[a:b] for a, b in zip(ends - sizes, ends)]
+
+
 def learn_weights(seen: pd.DataFrame) -> np.ndarray:
     """The share of pair, word and even probability for each bucket, from rows (bucket, pair, word, even, n)."""
     weights = np.full((BUCKETS + 1, 3), 1 / 3)
@@ -101,25 +108,33 @@ def score(docs: DataFrame, part: Column) -> DataFrame:
 
     Returns SCORES: log10 probabilities of the whole text under the model and
     under smoothed word counts (``base_score``).  A null or empty text has one token, its end.
-    Repeated rows are scored each.  ``docs`` must be a stored table (see ``with_rows``).
+    Repeated rows are scored each.  The chunks are stored once and every pass reads
+    these, as another scan of ``docs`` may number its rows anew.
     """
     small_batches(docs.sparkSession)
     shards = shard_count(docs)
-    docs = with_rows(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", part.alias("part")))
-    raw = lambda texts: [(t or "").encode() for t in texts]
+    docs = with_rows(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", part.cast("bigint").alias("part")))
+
+    def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row a chunk: its texts, compressed."""
+        for chunk, rows in whole_chunks(batches):
+            texts = [(t or "").encode() for t in rows["text"].to_pylist()]
+            body = pa.compress(b"".join(texts), "zstd", asbytes=True)
+            ids, of = rows["doc_id"].to_pylist(), rows["part"].to_pylist()
+            yield pa.RecordBatch.from_pydict({"_chunk": [chunk], "ids": [ids], "part": [of], "sizes": [[len(t) for t in texts]], "body": [body]})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each chunk's distinct words and pairs for each shard, with their counts in both training parts."""
-        for chunk, rows in whole_chunks(batches):
-            token, before, text = tokens(raw(rows["text"].to_pylist()))
-            of = rows["part"].to_numpy()[text]
+        for chunk, of, sizes, body in (row for batch in batches for row in zip(*batch.columns)):
+            token, before, text = tokens(unpack_texts(body.as_py(), sizes.values.to_numpy()))
+            of = of.values.to_numpy()[text]
             columns = []
             for keys, pack in ((token, lambda x: x.tobytes()), (pairs(before, token), pack_keys)):
                 kinds, cuts, place = by_shard(keys, shards)
                 counts = [np.bincount(place[of == p], minlength=len(kinds)) for p in (KEPT, DELETED)]
                 spans = list(zip(cuts, cuts[1:]))
                 columns += [[pack(kinds[a:b]) for a, b in spans], *([pack_counts(c[a:b]) for a, b in spans] for c in counts)]
-            arrays = [pa.array([chunk] * shards, pa.int64()), pa.array(range(shards), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)]
+            arrays = [pa.array([chunk.as_py()] * shards, pa.int64()), pa.array(range(shards), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)]
             yield pa.RecordBatch.from_arrays(arrays, ["_chunk", "shard", "words", "w0", "w1", "pairs", "p0", "p1"])
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
@@ -141,30 +156,19 @@ def score(docs: DataFrame, part: Column) -> DataFrame:
                 out |= {"v0": first * (seen[0] > 0).sum(), "v": first * (seen.sum(0) > 0).sum()}
         return pd.DataFrame(out)
 
-    def blocks(only: int | None):
-        """One row a chunk: its texts, compressed."""
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk, rows in whole_chunks(batches):
-                texts, of = raw(rows["text"].to_pylist()), rows["part"].to_numpy()
-                if only is None or (of == only).any():
-                    # Texts that are not asked for are left out, but their words keep their places.
-                    ids = [i.as_py() for i in rows["doc_id"]]
-                    body = pa.compress(b"".join(texts), "zstd", asbytes=True)
-                    yield pa.RecordBatch.from_pydict({"_chunk": [chunk], "ids": [ids], "part": [of.tolist()], "sizes": [[len(t) for t in texts]], "body": [body]})
-        return run
-
     question = ", ".join(["_chunk bigint", "shard int", *(f"{c} binary" for c in ("words", "w0", "w1", "pairs", "p0", "p1"))])
     reply = ", ".join(["_chunk bigint", "shard int", *(f"{c} binary" for c in ("w0", "w1")), "n0 bigint", "n1 bigint", "v0 bigint", "v bigint", "p0 binary", "p1 binary"])
-    asked = docs.select("_chunk", "text", "part").mapInArrow(ask, question)
+    blocks = materialize(docs.select("_chunk", "doc_id", "text", "part").mapInArrow(block, BLOCKS), "chunks")
+    asked = blocks.select("_chunk", "part", "sizes", "body").mapInArrow(ask, question)
     answers = materialize(asked.groupBy("shard").applyInPandas(answer, reply), "counts")
     totals = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n0", "n1", "v0", "v"))).first()
 
     def counted(block: pd.DataFrame, replies: pd.DataFrame):
         """(token, text, counts of word, word before and pair in both parts) of a chunk."""
         row = block.iloc[0]
-        body = pa.decompress(row.body, int(sum(row.sizes)), "zstd", asbytes=True)
-        ends = np.cumsum(row.sizes)
-        token, before, text = tokens([body[a:b] for a, b in zip(ends - row.sizes, ends)])
+        if len(replies) != shards:
+            raise RuntimeError(f"chunk {row._chunk} has counts from {len(replies)} of {shards} shards")
+        token, before, text = tokens(unpack_texts(row.body, row.sizes))
         replies = replies.sort_values("shard")
         counts = []
         for letter, keys in (("w", token), ("p", pairs(before, token))):
@@ -184,7 +188,7 @@ def score(docs: DataFrame, part: Column) -> DataFrame:
     def events(block: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         """How often each mix of probabilities occurs in the deleted part, seen from the kept part's counts."""
         names = ["bucket", "pair", "word", "n"]
-        if not len(block) or not len(replies):
+        if not len(block):
             return pd.DataFrame({c: np.zeros(0, np.int64) for c in names})
         row, _, text, word, context, pair = counted(block, replies)
         own = np.asarray(row.part)[text] == DELETED
@@ -195,7 +199,7 @@ def score(docs: DataFrame, part: Column) -> DataFrame:
         return found.groupby(names[:3], as_index=False).size().rename(columns={"size": "n"})[names]
 
     def rate(block: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-        if not len(block) or not len(replies):
+        if not len(block):
             return pd.DataFrame({c.split()[0]: [] for c in SCORES.split(", ")})
         row, _, text, *counts = counted(block, replies)
         word, context, pair = (c.sum(0) for c in counts)
@@ -208,18 +212,16 @@ def score(docs: DataFrame, part: Column) -> DataFrame:
             "base_score": sums(np.log10((word + 1) / (n + v + 1))), "score": sums(np.log10(chance)),
         })
 
-    def chunked(only: int | None, columns: list[str]):
-        packed = docs.select("_chunk", "doc_id", "text", "part").mapInArrow(
-            blocks(only), "_chunk bigint, ids array<bigint>, part array<bigint>, sizes array<bigint>, body binary")
-        return packed.groupBy("_chunk").cogroup(answers.select("_chunk", "shard", *columns).groupBy("_chunk"))
+    def chunked(blocks: DataFrame):
+        return blocks.groupBy("_chunk").cogroup(answers.select("_chunk", "shard", "w0", "w1", "p0", "p1").groupBy("_chunk"))
 
     n, v = totals.n0 + totals.n1, totals.v
-    counts = ["w0", "w1", "p0", "p1"]
-    seen = chunked(DELETED, counts).applyInPandas(events, "bucket bigint, pair bigint, word bigint, n bigint")
+    learned = blocks.where(F.array_contains("part", F.lit(DELETED).cast("bigint")))
+    seen = chunked(learned).applyInPandas(events, "bucket bigint, pair bigint, word bigint, n bigint")
     seen = seen.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()  # bounded by the steps
     chance = lambda step: np.where(step == 1, 0.0, 2.0 ** (np.minimum(step, 0) / 4))
     weights = learn_weights(seen.assign(pair=chance(seen.pair), word=chance(seen.word), even=1 / (totals.v0 + 1)))
-    return chunked(None, counts).applyInPandas(rate, SCORES)
+    return chunked(blocks).applyInPandas(rate, SCORES)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,18 @@ def test_probabilities_add_up_to_one(spark, tmp_path):
     assert lm.score(docs.limit(0), F.col("part")).count() == 0
 
 
+def test_all_documents_when_files_are_split_anew(spark, tmp_path):
+    """A later scan may read the files in fewer partitions, as after the loss of an executor."""
+    rows = [(i, f"a b {i}", i % 3) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string, part int").repartition(4).write.parquet(f"{tmp_path}/t")
+    scored = lm.score(spark.read.parquet(f"{tmp_path}/t"), F.col("part"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert sorted(r.doc_id for r in scored.collect()) == list(range(40))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_weights_mix_to_one():
     import pandas as pd
 
