@@ -17,11 +17,17 @@ from phenoanchor.llm.common import read_table
 SCALE = 1024
 CANDIDATES = 8192
 QUERIES = 1024
-#: Scaled components are held to this range, in which all scores are exact.
-LIMIT = 1 << 21
 FOUND = "query bigint, query_id bigint, vec_id bigint, score bigint"
 
 
+def exact(vectors: np.ndarray) -> np.ndarray:
+    """Whole numbers in the fastest type in which no inner product of two rows is rounded."""
+    most = int(np.abs(vectors).max(initial=0)) ** 2 * vectors.shape[1]
+    if most < 1 << 53:
+        return vectors
+    return vectors.astype(np.int64) if most < 1 << 63 else np.frompyfunc(int, 1, 1)(vectors)
+
+
 class Lists:
     """A block of candidates with one sorted list for each dimension."""
 
@@ -36,7 +42,7 @@ class Lists:
         n = len(self.ids)
         up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
         seen = self.ids == own
-        places, scores = np.zeros(0, np.int64), np.zeros(0)
+        places, scores = np.zeros(0, np.int64), np.zeros(0, self.vectors.dtype)
         depth, more = 0, max(1, k)
         while depth < n:
             end = min(n, depth + more)
@@ -49,7 +55,8 @@ class Lists:
             seen[new] = True
             places = np.concatenate([places, new])
             scores = np.concatenate([scores, self.vectors[new] @ query])
-            top = np.lexsort((places, -scores))[:k]
+            places, scores = places[order := np.argsort(places)], scores[order]
+            top = np.argsort(-scores, kind="stable")[:k]
             places, scores = places[top], scores[top]
             bound = self.values[end - 1, up] @ query[up] + self.values[n - end, down] @ query[down]
             # An unseen candidate that ties with the k-th result may have a smaller id.
@@ -63,7 +70,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, candidates: int =
     """The ``k`` highest scores of every query row of ``vectors`` (vec_id, embedding) against all other rows.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product of the
-    vectors in units of 1/1024, each component rounded down.  Rows whose vector is
+    vectors in units of 1/1024, each component rounded down.  A result whose score
+    does not fit a long is an error.  Rows whose vector is
     null, or has null or non-finite components, take no part.  A shorter vector ends in zeros.
     Rows with a query's own vec_id are not its candidates, and repeated query rows
     are answered each.  Queries and candidates meet block by block, so no task holds more than a block of each.
@@ -85,7 +93,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, candidates: int =
         whole = np.zeros((len(block), size))
         for row, vector in zip(whole, block.embedding):
             row[: len(vector)] = vector
-        whole = np.clip(np.floor(whole * SCALE), -LIMIT, LIMIT)
+        whole = exact(np.floor(whole * SCALE))
         asks, ids, row = block.asks.to_numpy(), block.vec_id.to_numpy(), block.row.to_numpy()
         lists = Lists(ids[~asks], whole[~asks])
         out = []

@@ -3,6 +3,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from phenoanchor.llm import top_k
@@ -34,3 +35,19 @@ def test_blocks_ties_and_odd_vectors(spark):
     assert {tuple(r) for r in got} == plain(rows, lambda i: i % 5 == 0) and len(got) == len(set(map(tuple, got)))
     assert top_k.search(df.limit(0), F.lit(True)).count() == 0
     assert top_k.search(df.where("vec_id < 4"), F.col("vec_id") == 0).count() == 3
+
+
+@pytest.mark.parametrize("size", [1e4, 1e6, 1e12])
+def test_large_components(spark, size):
+    """Up to sums that only whole numbers of any length hold; the highest scores still fit a long."""
+    rng = random.Random(8)
+    rows = [(i, [rng.uniform(-1, 1) * (size if i % 2 else 1.0) for _ in range(3)]) for i in range(60)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = top_k.search(df, F.col("vec_id") % 10 == 0, k=5).collect()
+    assert {tuple(r) for r in got} == plain(rows, lambda i: i % 10 == 0, k=5)
+
+
+def test_scores_beyond_a_long_are_an_error(spark):
+    df = spark.createDataFrame([(i, [1e12]) for i in range(3)], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="OverflowError"):
+        top_k.search(df, F.lit(True)).collect()
