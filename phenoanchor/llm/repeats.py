@@ -4,6 +4,7 @@ A repeated 100-byte string contains the same 32-byte strings wherever it occurs,
 and in particular the one of least hash.  Stretches of text are therefore sorted
 into shards by that hash, so equal strings meet in one shard, whose suffix array
 finds them.  Stretches whose hash occurs once in the corpus cannot repeat and stay at home.
+Those of a very frequent hash are sorted by the hashes of their whole 100-byte strings instead.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ from phenoanchor.llm.suffixes import neighbours_agree, suffix_array
 
 LENGTH = 100
 ANCHOR = 32
-#: Bytes that one suffix array covers, unless the stretches of one anchor are more.
+#: About how many bytes one suffix array covers.
 ARRAY_BYTES = 1 << 20
+#: An anchor is named once more for every so many stretches of a chunk, and is frequent from so many names on.
+STRETCHES_A_NAME = 8
+FREQUENT = 1024
 STRETCHES = "shard int, anchor binary, row binary, doc binary, start binary, size binary, bytes binary, done boolean"
 
 
@@ -70,6 +74,27 @@ def stretches(texts: list[bytes], length: int = LENGTH, count: bool = False) ->
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def same_strings(pieces: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """(hash, piece index, start, end) of all ``length``-byte strings of ``pieces``; equal ones in a row are one run."""
+    found = []
+    for first, part in groups(pieces):
+        sizes = np.fromiter(map(len, part), np.int64, len(part))
+        many = sizes - length + 1
+        own = np.repeat(np.arange(len(part)), many)
+        start = np.arange(many.sum()) - (np.cumsum(many) - many)[own]
+        at = start + (np.cumsum(sizes) - sizes)[own]
+        key = run_hashes(np.frombuffer(b"".join(part), np.uint8), at, at + length)
+        a = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (own[1:] != own[:-1])))
+        b = np.append(a[1:], len(key)) - 1
+        found.append((key[a], own[a] + first, start[a], start[b] + length))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def seen_before(pieces: list[bytes]) -> np.ndarray:
+    seen: dict[bytes, int] = {}
+    return np.fromiter((seen.setdefault(p, i) != i for i, p in enumerate(pieces)), bool, len(pieces))
+
+
 def repeated_starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Whether each place of ``data`` starts a ``length``-byte string that also starts at an earlier place.
 
@@ -98,11 +123,11 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     encoded = lambda texts: [(t or "").encode() for t in texts]
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each chunk's distinct anchors for each shard; those that repeat inside the chunk come twice."""
+        """Each chunk's distinct anchors for each shard; those that repeat inside the chunk come twice or more."""
         for chunk, rows in whole_chunks(batches):
             anchor, *_, held = stretches(encoded(rows["text"].to_pylist()), length, count=True)
             anchor, count = np.unique(np.concatenate([anchor, anchor[held > 1]]), return_counts=True)
-            anchor = np.concatenate([anchor, anchor[count > 1]])
+            anchor = np.repeat(anchor, 1 + (count > 1) + count // STRETCHES_A_NAME)
             shard = (anchor % np.uint64(shards)).astype(int)
             used = np.unique(shard)
             packed = [anchor[shard == s].tobytes() for s in used]
@@ -110,23 +135,33 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["_chunk", "shard", "anchors"])
 
     def repeated(rows: pd.DataFrame) -> pd.DataFrame:
-        """Of each chunk's anchors, those that occur more than once in the corpus."""
+        """Of each chunk's anchors, those that occur more than once in the corpus, and the frequent ones again."""
         own = [np.sort(numbers(x, np.uint64)) for x in rows.anchors]
         kinds, count = np.unique(np.concatenate(own), return_counts=True)
-        kinds = kinds[count > 1]
-        kept = [np.intersect1d(x, kinds).tobytes() for x in own]
-        return pd.DataFrame({"_chunk": rows._chunk, "anchors": kept})
+        kept, frequent = ([np.intersect1d(x, kinds[count > n]).tobytes() for x in own] for n in (1, FREQUENT))
+        return pd.DataFrame({"_chunk": rows._chunk, "anchors": kept, "frequent": frequent})
 
     def gather(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         """The stretches of a chunk that may repeat.  Of equal ones only the first moves on; the rest is done."""
         texts = texts.sort_values(["doc_id", "_row"], na_position="first")
         raw = encoded(texts.text)
         anchor, text, start, end = stretches(raw, length)
-        known = np.isin(anchor, np.concatenate([numbers(x, np.uint64) for x in answers.anchors] or [anchor[:0]]))
+        among = lambda column: np.isin(anchor, np.concatenate([numbers(x, np.uint64) for x in column] or [anchor[:0]]))
+        known = among(answers.anchors)
         anchor, text, start, end = anchor[known], text[known], start[known], end[known]
         pieces = [raw[t][a:b] for t, a, b in zip(text.tolist(), start.tolist(), end.tolist())]
-        seen: dict[bytes, int] = {}
-        done = np.fromiter((seen.setdefault(p, i) != i for i, p in enumerate(pieces)), bool, len(pieces))
+        done = seen_before(pieces)
+        split = among(answers.frequent) & ~done
+        if split.any():
+            # One task would get all stretches around a frequent passage; equal strings also meet by their own hash.
+            old, rest = np.flatnonzero(split), np.flatnonzero(~split)
+            key, piece, a, b = same_strings([pieces[i] for i in old.tolist()], length)
+            of = old[piece]
+            parts = [pieces[i][x:y] for i, x, y in zip(of.tolist(), a.tolist(), b.tolist())]
+            pieces = [pieces[i] for i in rest.tolist()] + parts
+            done = np.concatenate([done[rest], seen_before(parts)])
+            anchor, text = np.concatenate([anchor[rest], key]), np.concatenate([text[rest], text[of]])
+            start, end = np.concatenate([start[rest], start[of] + a]), np.concatenate([end[rest], start[of] + b])
         shard = (anchor % np.uint64(shards)).astype(int)
         rows, ids = texts._row.to_numpy(), texts.doc_id.fillna(-(2**63)).to_numpy(np.int64)
         out = []
@@ -173,7 +208,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     chosen = docs.select("_chunk", "_row", F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     asked = chosen.select("_chunk", "text").mapInArrow(anchors, "_chunk bigint, shard int, anchors binary")
-    answers = asked.groupBy("shard").applyInPandas(repeated, "_chunk bigint, anchors binary")
+    answers = asked.groupBy("shard").applyInPandas(repeated, "_chunk bigint, anchors binary, frequent binary")
     moved = chosen.groupBy("_chunk").cogroup(answers.groupBy("_chunk")).applyInPandas(gather, STRETCHES)
     return moved.groupBy("shard").applyInPandas(search, "_row bigint, first bigint, last bigint")
 

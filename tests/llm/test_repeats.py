@@ -61,3 +61,22 @@ def test_odd_texts(spark, tmp_path):
         (rows[i][0], *w) for i, w in enumerate(want)
     )
     assert repeats.remove_repeats(docs.limit(0)).agg(F.count("*")).first()[0] == 0
+
+
+def test_frequent_passage_is_shared_out(spark, tmp_path, monkeypatch):
+    """No suffix array gets all the different surroundings of one passage."""
+    rng = random.Random(6)
+    passage, *sides = ("".join(rng.choices("abcdefgh ", k=k)) for k in (150, *[60] * 1600))
+    texts = [a + passage + b for a, b in zip(sides[::2], sides[1::2])]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2).write.parquet(f"{tmp_path}/t")
+    search = repeats.repeated_starts
+
+    def bounded(data, *rest):
+        assert len(data) < 60_000
+        return search(data, *rest)
+
+    monkeypatch.setattr(repeats, "repeated_starts", bounded)
+    monkeypatch.setattr(repeats, "ARRAY_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "FREQUENT", 20, raising=False)
+    got = repeats.remove_repeats(spark.read.parquet(f"{tmp_path}/t")).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == plain(texts)
