@@ -33,8 +33,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     A character of which only some bytes are cut goes whole.  A text of which
     nothing is left stays as an empty one.
     """
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = repeats.remove_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, left).otherwise(F.col("text")))
+    left = F.col("kept").cast("string")
+    cut = repeats.remove_repeats(docs, characters=True).withColumn("text", F.when(F.col("n_removed") > 0, left).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")))
     return cut.select(*docs.columns)

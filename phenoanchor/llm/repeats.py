@@ -213,11 +213,21 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return moved.groupBy("shard").applyInPandas(search, "_row bigint, first bigint, last bigint")
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def whole_characters(raw: bytes, first: int, last: int) -> tuple[int, int]:
+    """The least span of whole UTF-8 characters that holds the bytes from ``first`` to ``last``."""
+    while first > 0 and raw[first] & 0xC0 == 0x80:
+        first -= 1
+    while last < len(raw) and raw[last] & 0xC0 == 0x80:
+        last += 1
+    return first, last
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, characters: bool = False) -> DataFrame:
     """Add what is left of each text when repeated strings are cut out.
 
     A byte goes if a ``length``-byte string over it also starts earlier: in a
-    smaller doc_id, or earlier in the same document.  Adds ``kept`` (the bytes that
+    smaller doc_id, or earlier in the same document.  With ``characters``, a character
+    of which only some bytes would go goes whole.  Adds ``kept`` (the bytes that
     stay), ``n_bytes``, ``n_removed`` and ``n_spans``, in place of columns so
     named.  Null texts count as empty.  Null ids come first, and rows with
     the same id follow each other as stored.  ``docs`` must be a stored table (see ``with_rows``).
@@ -236,6 +246,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             return raw, len(raw), 0, 0
         kept, end, runs = [], -1, 0
         for first, last in zip(*(x.to_pylist() for x in spans.values.flatten())):
+            if characters:
+                first, last = whole_characters(raw, first, last)
             if first > end:
                 kept.append(raw[max(end, 0) : first])
                 runs += 1

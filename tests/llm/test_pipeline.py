@@ -47,6 +47,15 @@ def test_stages_take_odd_rows(spark, small_dir, rows):
     assert not rows or {None, 7} <= ids and 6 not in ids
 
 
+def test_only_cut_characters_go(spark, small_dir):
+    """The texts are made up: a replacement character of their own, and a repeat that starts and ends inside a character."""
+    passage = "".join(chr(97 + i * i % 23) for i in range(120))
+    rows = [(1, f"one \ufffd é{passage}é"), (2, f"two \ufffd ©{passage}ê end \ufffd"), (3, f"{passage}è")]
+    docs = materialize(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "characters")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, small_dir).collect()}
+    assert got == {1: rows[0][1], 2: "two \ufffd  end \ufffd", 3: ""}
+
+
 def test_all_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     packed = corpus_pipeline.run(spark, mid_dir)
