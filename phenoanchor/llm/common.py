@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ARROW_ROWS = 1000
+#: Keys whose values are sent to all executors when rows look them up.
+HOT_KEYS = 10_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +47,34 @@ def read_file(spark: SparkSession, path: str) -> bytes:
 def schema_of(df: DataFrame, *more: str) -> str:
     """The columns of ``df`` and ``more`` ones, as Spark's schema text."""
     return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), *more])
+
+
+def matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+    """A column of number lists as rows of ``size`` doubles; a shorter list ends in zeros."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(float)
+    if (lengths == size).all():
+        return values.reshape(-1, size)
+    out = np.zeros((len(column), size))
+    out[np.arange(size) < lengths[:, None]] = values
+    return out
+
+
+def finite(vector: str) -> Column:
+    """Whether a list column is there and holds finite numbers only."""
+    all_finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce(F.col(vector).isNotNull() & all_finite, F.lit(False))
+
+
+def look_up(rows: DataFrame, values: DataFrame, keys: list[str], times: str) -> DataFrame:
+    """``rows`` with the other columns of ``values``, which has one row for every key of ``rows``.
+
+    ``times`` is the column of ``values`` that says how often the key occurs.  The
+    rows of the ``HOT_KEYS`` most frequent keys stay where they are, so that no task gets all rows of one.
+    """
+    if values.limit(HOT_KEYS + 1).count() <= HOT_KEYS:
+        return rows.join(F.broadcast(values), keys)
+    hot = F.broadcast(values.orderBy(F.desc(times)).limit(HOT_KEYS))  # at most HOT_KEYS rows
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(values, keys))

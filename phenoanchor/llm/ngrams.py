@@ -7,6 +7,8 @@ from functools import cache
 import numpy as np
 
 ODD = 0x9E3779B97F4A7C15
+#: Bytes hashed at once.
+BLOCK = 1 << 17
 #: ASCII white space, other ASCII signs that are no letters or digits, and all else.
 GAP, SIGN, WORD = range(3)
 
@@ -28,9 +30,9 @@ def tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 @cache
-def powers(base: int, bits: int) -> np.ndarray:
-    """The powers of ``base``, from 0 to 2**bits - 1, modulo 2**64."""
-    out = np.full(1 << bits, base, np.uint64)
+def powers(base: int) -> np.ndarray:
+    """The first ``BLOCK`` powers of ``base``, modulo 2**64."""
+    out = np.full(BLOCK, base, np.uint64)
     out[0] = 1
     return np.cumprod(out)
 
@@ -38,16 +40,35 @@ def powers(base: int, bits: int) -> np.ndarray:
 def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``data[start:end]`` for each run; equal bytes have equal hashes.
 
-    A prefix sum of weighted bytes gives every run's sum at once; it is then
-    divided by the weight of the run's first place, wherever that is.
+    Starts and ends both ascend.  A prefix sum of weighted bytes gives the sums of all runs
+    of a block at once; each is then divided by the weight of the run's first
+    place, wherever that is.  Beside ``data``, only one block's numbers are held.
     """
-    numbers = tables()[0]
-    bits = max(16, len(data).bit_length())
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(numbers[data] * powers(ODD, bits)[: len(data)], out=total[1:])
+    numbers, weights = tables()[0], powers(ODD)
     # Odd numbers have an inverse modulo 2**64.
-    scale = powers(pow(ODD, -1, 1 << 64), bits)
-    return mix((total[ends] - total[starts]) * scale[starts] + (ends - starts).astype(np.uint64))
+    scale = powers(pow(ODD, -1, 1 << 64))
+    out = np.zeros(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        first = starts[i]
+        j = int(np.searchsorted(ends, first + BLOCK, side="right"))
+        if j > i:
+            part = data[first : ends[j - 1]]
+            total = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(numbers[part] * weights[: len(part)], out=total[1:])
+            a, b = starts[i:j] - first, ends[i:j] - first
+            out[i:j] = (total[b] - total[a]) * scale[np.minimum(a, BLOCK - 1)]
+            i = j
+        else:
+            # A run longer than a block.
+            factor = 1
+            for at in range(first, ends[i], BLOCK):
+                part = data[at : min(at + BLOCK, ends[i])]
+                sum_ = int((numbers[part] * weights[: len(part)]).sum())
+                out[i] = (int(out[i]) + sum_ * factor) % (1 << 64)
+                factor = factor * pow(ODD, BLOCK, 1 << 64) % (1 << 64)
+            i += 1
+    return mix(out + (ends - starts).astype(np.uint64))
 
 
 def words(texts: list[str | None], fold: bool = True, signs: bool = False) -> tuple[np.ndarray, np.ndarray]:
