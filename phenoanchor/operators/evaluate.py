@@ -41,12 +41,19 @@ def _weights_by_feature(index: PhenotypeIndex, weights: DataFrame, infos: list[P
     """(gid, w0, w1, ...): one row per feature with its weight in each phenotype of ``infos``.
 
     A feature without a weight counts as 0; an anchor of the phenotype is null.
+    ``weights`` names a feature by its ``feature_id`` in the phenotype's own
+    vocabulary; its global id is that plus the number of anchors before it.
     """
-    numbers = index.spark.createDataFrame([(i.name, n) for n, i in enumerate(infos)], "phenotype string, number int")
-    # One number per phenotype.
+    numbers = index.spark.createDataFrame(
+        [(i.name, n, [a - k for k, a in enumerate(i.anchor_ids)]) for n, i in enumerate(infos)],
+        "phenotype string, number int, shifts array<int>",
+    )
+    before = F.size(F.filter("shifts", lambda a: a <= F.col("feature_id")))
+    # One row per phenotype.
     wide = (
-        weights.select("phenotype", "gid", "weight")
+        weights.select("phenotype", "feature_id", "weight")
         .join(F.broadcast(numbers), "phenotype")
+        .select("number", "weight", (F.col("feature_id") + before).alias("gid"))
         .groupBy("gid")
         .pivot("number", list(range(len(infos))))
         .agg(F.first("weight"))
@@ -59,7 +66,7 @@ def _weights_by_feature(index: PhenotypeIndex, weights: DataFrame, infos: list[P
 
 
 def logistic_predict(index: PhenotypeIndex, weights: DataFrame) -> DataFrame:
-    """Score the hold-out side with a (phenotype, gid, weight) table.
+    """Score the hold-out side with any (phenotype, feature_id, weight) table, smoothed or fitted.
 
     margin = round(sum of weight * value, 6); probability = 1 / (1 + e^-margin);
     prediction = 1.0 when the margin is above 0.  Each feature of a patient is

@@ -15,10 +15,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +51,8 @@ class FitResult:
     intercept: float
     auc_hard: float | None
     error: str | None = None
+    #: (label, probability, prediction) of the hold-out side, not yet computed.
+    scores: DataFrame | None = None
 
 
 def _estimator(settings: FitSettings) -> LogisticRegression:
@@ -99,13 +100,13 @@ def fit_one(index: PhenotypeIndex, info: PhenotypeInfo, settings: FitSettings) -
         intercept = float(model.intercept)
     test = examples.where("side = 'test'")
     if model is None:
-        scored = test.select("label", F.lit(0.0).alias("prediction"))
+        scored = test.select("label", F.lit(0.5).alias("probability"), F.lit(0.0).alias("prediction"))
     else:
         probability = vector_to_array(F.col("probability"))[1]
         scored = model.transform(test.select("label", "features")).select(
-            "label", F.when(probability > 0.5, 1.0).otherwise(0.0).alias("prediction")
+            "label", probability.alias("probability"), F.when(probability > 0.5, 1.0).otherwise(0.0).alias("prediction")
         )
-    return FitResult(info.name, weights, intercept, _hard_auc(scored))
+    return FitResult(info.name, weights, intercept, _hard_auc(scored), scores=scored)
 
 
 def default_parallelism(spark) -> int:
@@ -133,7 +134,7 @@ def fit_all(
         try:
             result = fit_one(index, info, settings)
             then(result)
-            result.weights = None
+            result.weights = result.scores = None
             return result
         except Exception as exc:  # keep the other phenotypes going
             log.warning("fit failed for phenotype %r: %s", info.name, exc)
@@ -210,43 +211,83 @@ def top_ids(weights: np.ndarray, k: int) -> list[tuple[int, int, float]]:
 REG_GRID = (0.1, 0.01, 0.001)
 
 
-def tune(
-    index: PhenotypeIndex, name: str, folds: int = 3, grid: tuple[float, ...] = REG_GRID, seed: int = 42
-):
-    """Cross-validate the L2 penalty for one phenotype (with an intercept).
+@dataclass
+class FoldMetric:
+    """How well the model of one penalty, fitted on the other folds, ranks the patients of one fold."""
 
-    Returns (rows of (reg_param, mean_auc, best), the best refitted model).
-    Folds come from a seeded hash of the patient id; the fold AUC is the area
-    under the ROC curve of the predicted probability.  On tied AUCs the smallest
-    penalty is marked and refitted.  An empty cohort is an error.
-    """
+    reg_param: float
+    fold: int
+    rows: int
+    positives: int
+    auc: float | None
+
+
+def _penalised(reg_param: float) -> LogisticRegression:
+    return LogisticRegression(
+        featuresCol="features", labelCol="label", fitIntercept=True, elasticNetParam=0.0, regParam=reg_param
+    )
+
+
+def _training_side(index: PhenotypeIndex, name: str) -> DataFrame:
     if index.infos[name].status != "train":
         raise ValueError(f"phenotype {name!r} has no cohort to learn from")
-    data = index.examples(index.infos[name]).withColumn("phenotype", F.lit(name))
+    return index.examples(index.infos[name]).where("side = 'train'")
+
+
+def cross_validate(
+    index: PhenotypeIndex, name: str, folds: int = 3, grid: tuple[float, ...] = REG_GRID, seed: int = 42
+) -> list[FoldMetric]:
+    """The AUC of every penalty and fold for one phenotype, from fits with an intercept.
+
+    Folds come from a seeded hash of the patient id.  A fold without both classes
+    has no ROC curve, so its AUC is None.  Where the other folds lack a class, there is
+    nothing to tell patients apart by and the AUC is 0.5.  An empty cohort is an error.
+    """
     train = (
-        data.where(F.col("side") == "train")
+        _training_side(index, name)
         .select("label", "features", fold_of(F.col("patient_id"), folds, seed).alias("fold"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", fitIntercept=True, elasticNetParam=0.0)
-    maps = ParamGridBuilder().addGrid(lr.regParam, sorted(grid)).build()
-    evaluator = BinaryClassificationEvaluator(
+    area = BinaryClassificationEvaluator(
         rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0
     )
-    cv = CrossValidator(
-        estimator=lr,
-        estimatorParamMaps=maps,
-        evaluator=evaluator,
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(grid),
-    )
+
+    def fit(case: tuple[float, int]) -> FoldMetric:
+        reg_param, fold = case
+        rows, positives = sizes.get(fold, (0, 0))
+        auc = None
+        if 0 < positives < rows:
+            auc = 0.5
+            others = [size for f, size in sizes.items() if f != fold]
+            if 0 < sum(p for _, p in others) < sum(n for n, _ in others):
+                fitted = _penalised(reg_param).fit(train.where(F.col("fold") != fold))
+                auc = area.evaluate(fitted.transform(train.where(F.col("fold") == fold)))
+        return FoldMetric(reg_param, fold, rows, positives, auc)
+
     try:
-        model = cv.fit(train)
+        counts = train.groupBy("fold").agg(F.count("*").alias("rows"), F.sum("label").cast("int").alias("positives"))
+        sizes = {r["fold"]: (r["rows"], r["positives"]) for r in counts.collect()}
+        with ThreadPoolExecutor(max_workers=len(grid)) as pool:
+            return list(pool.map(fit, [(r, f) for r in grid for f in range(folds)]))
     finally:
         train.unpersist()
-    regs = [m[lr.regParam] for m in maps]
-    metrics = list(model.avgMetrics)
-    best = max(range(len(regs)), key=lambda i: (metrics[i], -regs[i]))
-    rows = [(float(regs[i]), float(metrics[i]), i == best) for i in range(len(regs))]
-    return rows, model.bestModel, data
+
+
+def compare_penalties(metrics: list[FoldMetric]) -> list[tuple[float, float | None, bool]]:
+    """(reg_param, mean_auc, best) for each penalty, the smallest first.
+
+    Folds without an AUC are left out of the mean; it is None when no fold has
+    one.  The highest mean is best, the smallest penalty on ties.
+    """
+    means = []
+    for reg_param in sorted({m.reg_param for m in metrics}):
+        known = [m.auc for m in metrics if m.reg_param == reg_param and m.auc is not None]
+        means.append((reg_param, sum(known) / len(known) if known else None))
+    best = max(means, key=lambda m: (-1.0 if m[1] is None else m[1], -m[0]))
+    return [(*m, m is best) for m in means]
+
+
+def best_model(index: PhenotypeIndex, name: str, **options) -> LogisticRegressionModel:
+    """The model of the best penalty of :func:`cross_validate`, fitted on the whole training side."""
+    reg_param = next(r for r, _, best in compare_penalties(cross_validate(index, name, **options)) if best)
+    return _penalised(reg_param).fit(_training_side(index, name).select("label", "features"))

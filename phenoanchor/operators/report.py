@@ -10,13 +10,14 @@ from phenoanchor.functions.text import shortest_decimal
 REPORT_SCHEMA = "phenotype string, kind string, rank int, name string, value double"
 EMPTY_NAME = "Nan"
 METRIC_NAME = "AUC"
+SCORE_METRIC_NAME = "score AUC"
 
 
-def report_rows(status: DataFrame, named_top: DataFrame, metrics: DataFrame) -> DataFrame:
+def report_rows(status: DataFrame, named_top: DataFrame, metrics: dict[str, DataFrame]) -> DataFrame:
     """Combine coefficient, metric and placeholder rows into one report.
 
     ``status`` has (phenotype, status); ``named_top`` has (phenotype, rank,
-    name, weight); ``metrics`` has (phenotype, auc).
+    name, weight); ``metrics`` has a table (phenotype, auc) for each metric name.
     """
     trained = status.where(F.col("status") == "train").select("phenotype")
     coefficients = named_top.join(trained, "phenotype", "left_semi").select(
@@ -26,13 +27,6 @@ def report_rows(status: DataFrame, named_top: DataFrame, metrics: DataFrame) ->
         F.col("name"),
         F.col("weight").cast("double").alias("value"),
     )
-    metric = trained.join(metrics, "phenotype", "left").select(
-        "phenotype",
-        F.lit("metric").alias("kind"),
-        F.lit(None).cast("int").alias("rank"),
-        F.lit(METRIC_NAME).alias("name"),
-        F.col("auc").cast("double").alias("value"),
-    )
     empty = status.where(F.col("status") == "empty").select(
         "phenotype",
         F.lit("empty").alias("kind"),
@@ -40,7 +34,17 @@ def report_rows(status: DataFrame, named_top: DataFrame, metrics: DataFrame) ->
         F.lit(EMPTY_NAME).alias("name"),
         F.lit(0.0).alias("value"),
     )
-    return coefficients.unionByName(metric).unionByName(empty)
+    report = coefficients.unionByName(empty)
+    for name, values in metrics.items():
+        metric = trained.join(values, "phenotype", "left").select(
+            "phenotype",
+            F.lit("metric").alias("kind"),
+            F.lit(None).cast("int").alias("rank"),
+            F.lit(name).alias("name"),
+            F.col("auc").cast("double").alias("value"),
+        )
+        report = report.unionByName(metric)
+    return report
 
 
 def report_text(report: DataFrame) -> DataFrame:

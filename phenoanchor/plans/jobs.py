@@ -58,7 +58,7 @@ def _index(spark: SparkSession, folder: str, name: str | None = None, store_root
     if store_root is None:
         return learn.build_index(_features(t), t.phenotype_anchors)
     rows, _ = store.refresh_store(spark, store_root, lambda: _features(t))
-    return learn.build_index(rows, t.phenotype_anchors)
+    return learn.build_index(rows, t.phenotype_anchors, stored=True)
 
 
 def _saved(df: DataFrame, label: str) -> DataFrame:
@@ -335,7 +335,7 @@ def _smoothed(index) -> DataFrame:
 
 def smoothed_log_ratio_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Deterministic feature weights: smoothed log ratio of prevalence in training positives versus negatives."""
-    return _smoothed(_index(spark, folder)).drop("gid")
+    return _smoothed(_index(spark, folder))
 
 
 def logistic_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,10 +414,16 @@ def learn_phenotypes(
 ) -> DataFrame:
     """The whole job: top-20 fitted predictors and hold-out AUC per phenotype, or an 'empty' row; saved and read back.
 
-    ``store_root`` names a feature store to reuse, or to fill on the first run.
-    ``fmt`` is "csv" when the folder holds CSV extracts.
+    ``store_root`` names a feature store to reuse, or to fill on the first run; by
+    default a new one is filled.  ``fmt`` is "csv" when the folder holds CSV extracts.
     """
-    return _saved(learn.fitted_report(_index(spark, folder, store_root=store_root, fmt=fmt)), "report")
+    index = _index(spark, folder, store_root=store_root or run_dir(spark, "feature-store"), fmt=fmt)
+    return _saved(learn.fitted_report(index), "report")
+
+
+def score_auc_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report with a second metric row: the AUC of the predicted probabilities beside that of the hard predictions."""
+    return _saved(learn.fitted_report(_index(spark, folder), score_auc=True), "report")
 
 
 def learn_one_phenotype(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
@@ -436,25 +442,40 @@ def learn_from_saved_features(spark: SparkSession, folder: str) -> DataFrame:
     return _saved(learn.fitted_report(index), "report")
 
 
-def tune_phenotype_model(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
-    """Mean 3-fold AUC of each L2 penalty for one phenotype, with the best one marked."""
+def _one_trained(spark: SparkSession, folder: str, name: str | None):
+    """The index and the named phenotype, or the trained one with the most examples."""
     index = _index(spark, folder, name)
-    chosen = learn.default_phenotype(index) if name is None else name
-    rows, _, _ = model.tune(index, chosen)
+    return index, learn.default_phenotype(index) if name is None else name
+
+
+def tune_phenotype_model(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Mean 3-fold AUC of each L2 penalty for one phenotype, with the best one marked.
+
+    A fold without both classes has no AUC and is left out of the mean.
+    """
+    index, chosen = _one_trained(spark, folder, name)
+    rows = model.compare_penalties(model.cross_validate(index, chosen))
     return spark.createDataFrame(
         [(chosen, *r) for r in rows], "phenotype string, reg_param double, mean_auc double, best boolean"
     )
 
 
+def fold_metrics(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """The AUC of every fold and penalty behind the means of the tuning, with the fold's size."""
+    index, chosen = _one_trained(spark, folder, name)
+    rows = [(chosen, m.reg_param, m.fold, m.rows, m.positives, m.auc) for m in model.cross_validate(index, chosen)]
+    return spark.createDataFrame(
+        rows, "phenotype string, reg_param double, fold int, rows bigint, positives bigint, auc double"
+    )
+
+
 def cv_predictions(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """Hold-out probability and prediction of one phenotype's best cross-validated model."""
-    index = _index(spark, folder, name)
-    chosen = learn.default_phenotype(index) if name is None else name
-    _, best, data = model.tune(index, chosen)
+    index, chosen = _one_trained(spark, folder, name)
     probability = vector_to_array(F.col("probability"))[1]
-    test = data.where(F.col("side") == "test").select("phenotype", "patient_id", "label", "features")
-    return best.transform(test).select(
-        "phenotype",
+    test = index.examples(index.infos[chosen]).where("side = 'test'")
+    return model.best_model(index, chosen).transform(test).select(
+        F.lit(chosen).alias("phenotype"),
         "patient_id",
         "label",
         probability.alias("probability"),

@@ -9,17 +9,19 @@ from phenoanchor.operators import evaluate, weights
 from phenoanchor.operators.anchors import UnknownPhenotypeError, anchor_catalog
 from phenoanchor.operators.index import PhenotypeIndex
 from phenoanchor.operators.model import FitResult, FitSettings, fit_all, top_ids
-from phenoanchor.operators.report import report_rows
-from phenoanchor.session import materialize
+from phenoanchor.operators.report import METRIC_NAME, SCORE_METRIC_NAME, report_rows
+from phenoanchor.session import materialize, run_dir
 
 # Penalised fits are reported to this tolerance.
 REGULARIZED = FitSettings(reg_param=0.1, tol=1e-10, max_iter=1000)
 
 
-def build_index(features: DataFrame, phenotype_anchors: DataFrame, seed: int = 42) -> PhenotypeIndex:
-    """Index a tuple table against the catalog (the tuples are written once first)."""
+def build_index(
+    features: DataFrame, phenotype_anchors: DataFrame, seed: int = 42, stored: bool = False
+) -> PhenotypeIndex:
+    """Index a tuple table against the catalog (the tuples are written once first, unless they are ``stored``)."""
     catalog = anchor_catalog(phenotype_anchors).cache()
-    return PhenotypeIndex(materialize(features, "features"), catalog, seed)
+    return PhenotypeIndex(features if stored else materialize(features, "features"), catalog, seed)
 
 
 def check_name(index: PhenotypeIndex, name: str) -> list[str] | None:
@@ -46,16 +48,31 @@ def fitted_report(
     names: list[str] | None = None,
     k: int = weights.TOP_K,
     parallelism: int | None = None,
+    score_auc: bool = False,
 ) -> DataFrame:
-    """The report: per trained phenotype its top-k fitted weights and hard hold-out AUC."""
-    top = []
+    """The report: per trained phenotype its top-k fitted weights and hard hold-out AUC.
+
+    With ``score_auc`` a second metric row has the AUC of the predicted
+    probabilities, from the same fit and patients.
+    """
+    top, scored = [], {}
+    root = run_dir(index.spark, "hold-out-scores")
 
     def keep_top(result: FitResult) -> None:
         info = index.infos[result.name]
         top.extend((result.name, rank, index.global_id(info, local), w) for rank, local, w in top_ids(result.weights, k))
+        if score_auc:
+            path = f"{root}/{index.names().index(result.name)}"
+            result.scores.select(F.lit(result.name).alias("phenotype"), "label", "probability").write.parquet(path)
+            scored[result.name] = path
 
     results = fit_all(index, settings or FitSettings(), names, parallelism, keep_top)
-    metrics = index.spark.createDataFrame([(r.name, r.auc_hard) for r in results], "phenotype string, auc double")
+    hard = index.spark.createDataFrame([(r.name, r.auc_hard) for r in results], "phenotype string, auc double")
+    metrics = {METRIC_NAME: hard}
+    if score_auc:
+        schema = "phenotype string, label double, probability double"
+        scores = index.spark.read.schema(schema).parquet(*scored.values()) if scored else index.spark.createDataFrame([], schema)
+        metrics[SCORE_METRIC_NAME] = evaluate.score_auc(scores, "probability")
     status = index.status_rows()
     if names is not None:
         status = status.where(F.col("phenotype").isin(names))
@@ -69,7 +86,7 @@ def naive_report(index: PhenotypeIndex, k: int = weights.TOP_K) -> DataFrame:
     named = weights.coefficient_names(weights.top_coefficients(w, k), w)
     scored = evaluate.logistic_predict(index, w)
     metrics = evaluate.hard_auc(scored).select("phenotype", F.col("auc_hard").alias("auc"))
-    return report_rows(index.status_rows(), named.select("phenotype", "rank", "name", "weight"), metrics)
+    return report_rows(index.status_rows(), named.select("phenotype", "rank", "name", "weight"), {METRIC_NAME: metrics})
 
 
 def default_phenotype(index: PhenotypeIndex) -> str:
