@@ -20,6 +20,12 @@ def anchor_catalog(phenotype_anchors: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def changed_phenotypes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The names whose set of distinct anchors differs between two catalogs, those in only one included."""
+    old, new = anchor_catalog(before), anchor_catalog(after)
+    return old.exceptAll(new).union(new.exceptAll(old)).select("phenotype").distinct()
+
+
 class UnknownPhenotypeError(ValueError):
     """Raised when a phenotype name is not in the catalog."""
 
@@ -37,11 +43,11 @@ def phenotype_select(catalog: DataFrame, name: str = "") -> DataFrame:
     return chosen
 
 
-def anchor_matches(features: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(phenotype, anchor, patient_id) for every tuple whose feature equals an anchor exactly."""
+def anchor_matches(features: DataFrame, catalog: DataFrame, *more: str) -> DataFrame:
+    """(phenotype, anchor, patient_id) for every tuple whose feature equals an anchor exactly, with ``more`` of its columns."""
     cat = bounded_broadcast(catalog.select("phenotype", "anchor"), CATALOG_BROADCAST_ROWS)
     return features.join(cat, features["feature"] == cat["anchor"]).select(
-        "phenotype", "anchor", "patient_id"
+        "phenotype", "anchor", "patient_id", *more
     )
 
 

@@ -16,9 +16,6 @@ RANGE_ROWS = 4096
 APPROX_AUC_BINS = 2000
 # Weights of all phenotypes are broadcast up to this size.
 WEIGHT_BROADCAST_BYTES = 100_000_000
-SCORE_SCHEMA = (
-    "phenotype string, patient_id string, label double, margin double, probability double, prediction double"
-)
 
 
 def train_test_split(labeled: DataFrame) -> DataFrame:
@@ -65,25 +62,27 @@ def _weights_by_feature(index: PhenotypeIndex, weights: DataFrame, infos: list[P
     return materialize(index.vocabulary.select("gid").join(wide, "gid", "left").select("gid", *columns), "feature-weights")
 
 
-def logistic_predict(index: PhenotypeIndex, weights: DataFrame) -> DataFrame:
-    """Score the hold-out side with any (phenotype, feature_id, weight) table, smoothed or fitted.
+def score_patients(
+    index: PhenotypeIndex, weights: DataFrame, names: list[str] | None = None, side: str | None = None
+) -> DataFrame:
+    """(phenotype, patient_id, label, margin) with any (phenotype, feature_id, weight) table, smoothed or fitted.
 
-    margin = round(sum of weight * value, 6); probability = 1 / (1 + e^-margin);
-    prediction = 1.0 when the margin is above 0.  Each feature of a patient is
-    read once and adds to the sums of all phenotypes; a patient that has only
-    anchors of a phenotype gets no row for it.
+    The margin is the sum of weight * value.  Each feature of a patient is read
+    once and adds to the sums of all phenotypes; a patient that has only
+    anchors of a phenotype gets no row for it.  ``side`` keeps 'train' or 'test' patients only.
     """
-    infos = index.learnable()
+    infos = index.learnable(names)
     if not infos:
-        return index.spark.createDataFrame([], SCORE_SCHEMA)
+        return index.spark.createDataFrame([], "phenotype string, patient_id string, label double, margin double")
     by_feature = _weights_by_feature(index, weights, infos)
-    entries = index.patients.where(F.col("side") == "test").select(
+    patients = index.patients if side is None else index.patients.where(F.col("side") == side)
+    entries = patients.select(
         "patient_id", "positives", F.inline(F.arrays_zip(F.col("gids").alias("gid"), F.col("values").alias("value")))
     )
     sums = (
         entries.join(bounded_broadcast(by_feature, WEIGHT_BROADCAST_BYTES // (8 * len(infos))), "gid")
         .groupBy("patient_id", "positives")
-        .agg(*[F.round(F.sum(F.col(f"w{n}") * F.col("value")), 6).alias(f"m{n}") for n in range(len(infos))])
+        .agg(*[F.sum(F.col(f"w{n}") * F.col("value")).alias(f"m{n}") for n in range(len(infos))])
     )
     margins = F.array(
         *[F.struct(F.lit(i.name).alias("phenotype"), F.col(f"m{n}").alias("margin")) for n, i in enumerate(infos)]
@@ -91,14 +90,21 @@ def logistic_predict(index: PhenotypeIndex, weights: DataFrame) -> DataFrame:
     return (
         sums.select("patient_id", "positives", F.inline(margins))
         .where(F.col("margin").isNotNull())
-        .select(
-            "phenotype",
-            "patient_id",
-            F.array_contains("positives", F.col("phenotype")).cast("double").alias("label"),
-            "margin",
-            (1.0 / (1.0 + F.exp(-F.col("margin")))).alias("probability"),
-            F.when(F.col("margin") > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
-        )
+        .select("phenotype", "patient_id", F.array_contains("positives", F.col("phenotype")).cast("double").alias("label"), "margin")
+    )
+
+
+def logistic_predict(index: PhenotypeIndex, weights: DataFrame) -> DataFrame:
+    """Score the hold-out side with any (phenotype, feature_id, weight) table.
+
+    The margin is rounded to 6 places; probability = 1 / (1 + e^-margin);
+    prediction = 1.0 when the margin is above 0.
+    """
+    scored = score_patients(index, weights, side="test").withColumn("margin", F.round("margin", 6))
+    return scored.select(
+        "*",
+        (1.0 / (1.0 + F.exp(-F.col("margin")))).alias("probability"),
+        F.when(F.col("margin") > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
     )
 
 

@@ -15,8 +15,10 @@ from phenoanchor.operators import (
     anchors,
     approx,
     cleaning,
+    code_matching,
     evaluate,
     features as feats,
+    histories,
     leaks,
     model,
     quality,
@@ -45,20 +47,28 @@ def _catalog(t: RecordTables) -> DataFrame:
     return anchors.anchor_catalog(t.phenotype_anchors)
 
 
-def _index(spark: SparkSession, folder: str, name: str | None = None, store_root: str | None = None, fmt: str = "parquet"):
-    """Index the feature tuples of the raw tables against the catalog.
+def _index(
+    spark: SparkSession,
+    folder: str,
+    name: str | None = None,
+    store_root: str | None = None,
+    fmt: str = "parquet",
+    catalog: DataFrame | None = None,
+):
+    """Index the feature tuples of the raw tables against the folder's catalog, or another ``catalog``.
 
     A ``name`` must be a phenotype of the catalog; a wrong one fails before any
     feature is built.  With ``store_root`` the tuples of the complete store there
     are reused, or saved there if there is none.
     """
     t = RecordTables(spark, folder, fmt)
+    catalog = t.phenotype_anchors if catalog is None else catalog
     if name is not None:
-        anchors.phenotype_select(_catalog(t), name)
+        anchors.phenotype_select(anchors.anchor_catalog(catalog), name)
     if store_root is None:
-        return learn.build_index(_features(t), t.phenotype_anchors)
+        return learn.build_index(_features(t), catalog)
     rows, _ = store.refresh_store(spark, store_root, lambda: _features(t))
-    return learn.build_index(rows, t.phenotype_anchors, stored=True)
+    return learn.build_index(rows, catalog, stored=True)
 
 
 def _saved(df: DataFrame, label: str) -> DataFrame:
@@ -239,6 +249,25 @@ def anchor_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def anchor_match_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each phenotype's cohort size under exact, dot-insensitive, prefix and range matching of its code anchors."""
+    t = _tables(spark, folder)
+    return code_matching.anchor_match_variants(_features(t), records.diagnostic_records(t.diagnostics), _catalog(t))
+
+
+def early_signs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per phenotype, the codes and drugs that patients had in stays before the first one showing an anchor."""
+    t = _tables(spark, folder)
+    return histories.early_signs(histories.first_days(t.admissions, t.diagnostics, t.prescriptions), _catalog(t))
+
+
+def cohort_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Length of stay, readmission and death of each phenotype's patients beside all others."""
+    t = _tables(spark, folder)
+    stays = histories.stays_by_subject(t.patients, t.admissions)
+    return histories.cohort_outcomes(stays, anchors.anchor_cohort(_features(t), _catalog(t)))
+
+
 def unmatched_anchors(spark: SparkSession, folder: str) -> DataFrame:
     """Anchors that match no feature, and whether removing dots or lower-casing would make them match."""
     t = _tables(spark, folder)
@@ -410,17 +439,53 @@ def top_predictor_review(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learn_phenotypes(
-    spark: SparkSession, folder: str, store_root: str | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    store_root: str | None = None,
+    fmt: str = "parquet",
+    catalog: DataFrame | None = None,
 ) -> DataFrame:
     """The whole job: top-20 fitted predictors and hold-out AUC per phenotype, or an 'empty' row; saved and read back.
 
     ``store_root`` names a feature store to reuse, or to fill on the first run; by
-    default a new one is filled.  ``fmt`` is "csv" when the folder holds CSV extracts.
+    default a new one is filled.  ``fmt`` is "csv" when the folder holds CSV extracts,
+    and ``catalog`` a phenotype-to-anchor table to use in place of the folder's.
     """
-    index = _index(spark, folder, store_root=store_root or run_dir(spark, "feature-store"), fmt=fmt)
+    index = _index(spark, folder, None, store_root or run_dir(spark, "feature-store"), fmt, catalog)
     return _saved(learn.fitted_report(index), "report")
 
 
+def relearn_phenotypes(
+    spark: SparkSession, folder: str, report: DataFrame, before: DataFrame, after: DataFrame, store_root: str
+) -> DataFrame:
+    """Bring a saved report up to date after an edit of the catalog, fitting only what changed.
+
+    ``before`` and ``after`` are the catalogs (phenotype, anchor) of the saved
+    ``report`` and of the new one.  A phenotype is learned again when its set of
+    anchors differs, with the features of ``store_root``; all other rows are taken over.
+    Phenotypes no longer in the catalog are dropped.  ``relearned`` tells the rows apart.
+    """
+    changed = anchors.changed_phenotypes(before, after)
+    edited = after.join(changed, "phenotype", "left_semi")
+    kept = after.select("phenotype").distinct().join(changed, "phenotype", "left_anti")
+    rows = report.join(kept, "phenotype", "left_semi").withColumn("relearned", F.lit(False))
+    if not edited.isEmpty():
+        index = _index(spark, folder, store_root=store_root, catalog=edited)
+        rows = rows.unionByName(learn.fitted_report(index).withColumn("relearned", F.lit(True)))
+    return _saved(rows, "report")
+
+
+def find_missed_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability, by its penalised model, that a patient without any anchor has the phenotype.
+
+    One row for every trained phenotype and every patient outside its cohort.
+    """
+    index = _index(spark, folder)
+    fitted = model.fitted_weights(index, learn.REGULARIZED)
+    scored = evaluate.score_patients(index, fitted, [i.name for i in index.infos.values() if i.status == "train"])
+    return scored.where("label = 0").select("phenotype", "patient_id", (1.0 / (1.0 + F.exp(-F.col("margin")))).alias("probability"))
+
+
 def score_auc_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report with a second metric row: the AUC of the predicted probabilities beside that of the hard predictions."""
     return _saved(learn.fitted_report(_index(spark, folder), score_auc=True), "report")

@@ -9,6 +9,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from phenoanchor.sources.views import csv_scan
 
 RAW_SCHEMAS = {
     "patients": "row_id bigint, subject_id bigint, gender string, dob string, dod string",
@@ -37,20 +40,20 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its fixed schema."""
-    reader = spark.read.schema(RAW_SCHEMAS[name])
+    """Read one raw table with its fixed schema.
+
+    The columns of a comma-separated file are found by their header names, in any
+    order.  Extracts that a hospital exports by hand have no ``loaded_at``; it is null then.
+    """
     path = table_path(folder, name, fmt)
     if fmt == "parquet":
-        return reader.parquet(path)
+        return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
     if fmt == "csv":
-        return (
-            reader.option("header", True)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
+        texts = csv_scan(spark, path)
+        if "loaded_at" in RAW_SCHEMAS[name] and "loaded_at" not in texts.columns:
+            texts = texts.withColumn("loaded_at", F.lit(None))
+        columns = [c.strip().split(" ") for c in RAW_SCHEMAS[name].split(",")]
+        return texts.select(*[F.col(column).try_cast(kind).alias(column) for column, kind in columns])
     raise ValueError(f"unknown table format: {fmt}")
 
 

@@ -8,17 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def quotes_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of the comma-separated file runs over the end of a line.
+
+    Just then some line holds an odd number of quotes, since quotes within a field are doubled.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def csv_scan(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
     """Read a comma-separated file with a header, every column as a string.
 
-    Quoted fields may hold commas, quotes and line breaks; spaces around
+    Quoted fields may hold commas, quotes and, with ``line_breaks``, line breaks.  Those
+    take one task for each file, while a file without them is split among
+    many tasks; by default, a first pass over the lines finds out.  Spaces around
     values are kept, since trailing spaces make different drug names.
     """
+    if line_breaks is None:
+        line_breaks = quotes_line_breaks(spark, path)
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -8,7 +8,9 @@ import pytest
 
 from helpers import bag
 from conftest import duck_for
-from phenoanchor.operators import anchors, cleaning, evaluate, features, index, leaks, quality, records, weights
+from phenoanchor.operators import (
+    anchors, cleaning, code_matching, evaluate, features, histories, index, leaks, quality, records, weights,
+)
 from phenoanchor.plans import jobs, learn
 from phenoanchor.sources import feature_store, views
 from phenoanchor.streaming import feeds
@@ -68,6 +70,9 @@ CASES = [
     (jobs.conflicting_demographics, quality.CONFLICTING_DEMOGRAPHICS_SQL),
     (jobs.invalid_dates, quality.INVALID_DATES_SQL),
     (jobs.top_drugs, quality.TOP_DRUGS_SQL),
+    (jobs.anchor_match_variants, code_matching.ANCHOR_MATCH_VARIANTS_SQL),
+    (jobs.early_signs, histories.EARLY_SIGNS_SQL),
+    (jobs.cohort_outcomes, histories.COHORT_OUTCOMES_SQL),
     (jobs.stream_prescription_dedupe, cleaning.LOAD_PRESCRIPTIONS_SQL),
     (jobs.stream_diagnosis_upsert, cleaning.CURRENT_DIAGNOSES_SQL),
     (jobs.stream_cohort_updates, feeds.STREAM_COHORT_UPDATES_SQL),
@@ -82,11 +87,13 @@ def test_job_matches_expected_sql(spark, small_dir, job, sql):
     assert got == want
 
 
-ODD = ["anchor_cohort", "cohort_status", "labeled_dataset", "naive_weight_report", "load_patients",
-       "load_admissions", "read_feature_lines", "quarantine_feature_lines", "catalog_lint", "current_diagnoses"]
+ODD = {"anchor_cohort", "cohort_status", "labeled_dataset", "naive_weight_report", "load_patients",
+       "load_admissions", "read_feature_lines", "quarantine_feature_lines", "catalog_lint", "current_diagnoses",
+       "anchor_match_variants", "early_signs", "cohort_outcomes"}
+ODD_CASES = [c for c in CASES if c[0].__name__ in ODD]
 
 
-@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0].__name__ in ODD], ids=ODD)
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_job_matches_expected_sql_on_odd_rows(spark, data_root, job, sql):
     folder = f"{data_root}/odd"
     if not os.path.isdir(folder):
