@@ -71,13 +71,13 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out + (ends - starts).astype(np.uint64))
 
 
-def words(texts: list[str | None], fold: bool = True, signs: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def words(texts: list[str | bytes | None], fold: bool = True, signs: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """(hashes of all words in order, index of the text of each).
 
     Words stand between ASCII white space.  ``fold`` lower-cases A-Z; with
     ``signs`` a run of ASCII punctuation is a word of its own.
     """
-    raw = [(t or "").encode() for t in texts]
+    raw = [t if isinstance(t, bytes) else (t or "").encode() for t in texts]
     data = np.frombuffer(b" ".join(raw) + b" ", np.uint8)
     _, lower, kinds = tables()
     kind = kinds[data]

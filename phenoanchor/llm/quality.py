@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phenoanchor.llm.chunks import groups
 from phenoanchor.llm.common import read_documents, read_table, schema_of, small_batches
 from phenoanchor.llm.ngrams import mix, words
 from phenoanchor.session import materialize
@@ -27,9 +28,17 @@ ODDS = 1_000_000
 PRIOR = 10
 #: Words back within which a repeat is told apart from new words.
 REPEAT_SPAN = 2
+#: Rated texts that the target model learns from, and bytes of text hashed at once.
+RATED = 200_000
+TEXT_BYTES = 1 << 22
 
 
-def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def encoded(texts: pa.Array) -> list[bytes]:
+    """UTF-8 bytes of a text column; a null text is empty."""
+    return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
+
+
+def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(bucket of every n-gram, index of its text): single words and pairs, case and punctuation kept.
 
     A word that repeats one of the two before it counts as "a repeat", whichever word it is.
@@ -44,18 +53,24 @@ def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return (mix(np.concatenate([one, two])) % np.uint64(BUCKETS)).astype(np.int64), np.concatenate([text, text[1:][pair]])
 
 
-def train(docs: DataFrame, target: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in all of ``docs``, and in those that ``target`` (doc_id) names."""
+def train(docs: DataFrame, target: DataFrame, most: int = RATED) -> np.ndarray:
+    """How often each bucket occurs in all of ``docs``, and in those that ``target`` (doc_id) names.
+
+    Of more than ``most`` target texts, the model learns from that many, chosen by a hash of their doc_id.
+    """
     small_batches(docs.sparkSession)
-    rated = target.select("doc_id").distinct().withColumn("_good", F.lit(True))
-    rows = docs.select("doc_id", "text").join(rated, "doc_id", "left").select("text", F.coalesce("_good", F.lit(False)))
+    rated = target.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("_good", F.lit(True))
+    # At most ``most`` numbers, so that texts stay where they are.
+    rows = docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id", "left").select("text", F.coalesce("_good", F.lit(False)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
-            bucket, text = features(batch.column(0).to_pylist())
-            good = batch.column(1).to_numpy(zero_copy_only=False)[text]
-            totals += [np.bincount(bucket, minlength=BUCKETS), np.bincount(bucket[good], minlength=BUCKETS)]
+            rated_good = batch.column(1).to_numpy(zero_copy_only=False)
+            for first, texts in groups(encoded(batch.column(0)), TEXT_BYTES):
+                bucket, text = features(texts)
+                good = rated_good[first + text]
+                totals += [np.bincount(bucket, minlength=BUCKETS), np.bincount(bucket[good], minlength=BUCKETS)]
         used = np.flatnonzero(totals[0])
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, *totals[:, used])], ["bucket", "raw", "good"])
 
@@ -66,7 +81,7 @@ def train(docs: DataFrame, target: DataFrame) -> np.ndarray:
     return counts
 
 
-def log_ratios(counts: np.ndarray, texts: list[str | None]) -> np.ndarray:
+def log_ratios(counts: np.ndarray, texts: list[bytes]) -> np.ndarray:
     """The log ratio of each text's probability as target text to that as raw text.
 
     A text's own n-grams are taken out of the raw counts, as they would
@@ -92,8 +107,9 @@ def weigh(docs: DataFrame, counts: np.ndarray, seed: int = 7) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weight = log_ratios(model.value, batch.column(at).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(weight)], [*batch.schema.names, "weight"])
+            weights = [log_ratios(model.value, texts) for _, texts in groups(encoded(batch.column(at)), TEXT_BYTES)]
+            weight = pa.array(np.concatenate(weights or [np.zeros(0)]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, weight], [*batch.schema.names, "weight"])
 
     weighed = kept.mapInArrow(run, schema_of(kept, "weight double"))
     even = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + 0.5) / 2.0**53
