@@ -189,6 +189,10 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             own = np.flatnonzero(part == p)
             # In the order of the corpus, so that an earlier place is an earlier string.
             own = own[np.lexsort((start[own], row[own], doc[own]))]
+            # All strings of a stretch that another chunk holds too start earlier there.
+            again = seen_before([data[a:b].tobytes() for a, b in zip(at[own].tolist(), (at + size)[own].tolist())])
+            same, own = own[again], own[~again]
+            found.append((row[same], start[same], (start + size)[same]))
             if len(own):
                 found.append(cut_out(data, at[own], size[own], row[own], start[own]))
         return pd.DataFrame(dict(zip(("_row", "first", "last"), map(np.concatenate, zip(*found)))))
