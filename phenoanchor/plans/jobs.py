@@ -20,6 +20,7 @@ from phenoanchor.operators import (
     features as feats,
     histories,
     leaks,
+    matching,
     model,
     quality,
     records,
@@ -268,6 +269,16 @@ def cohort_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return histories.cohort_outcomes(stays, anchors.anchor_cohort(_features(t), _catalog(t)))
 
 
+def compare_matched_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes and drugs that set a phenotype's patients apart from others of the same age and sex, counted in pairs."""
+    t = _tables(spark, folder)
+    tuples, catalog = materialize(_features(t), "features"), _catalog(t)
+    cohort = materialize(anchors.anchor_cohort(tuples, catalog), "cohort")
+    pairs = _saved(matching.matched_pairs(matching.demographics(tuples), cohort), "matched-pairs")
+    presence = feats.diagnostic_features(t.diagnostics).union(feats.medication_features(t.prescriptions))
+    return matching.compare_pairs(pairs, presence.select("patient_id", "feature").distinct(), catalog)
+
+
 def unmatched_anchors(spark: SparkSession, folder: str) -> DataFrame:
     """Anchors that match no feature, and whether removing dots or lower-casing would make them match."""
     t = _tables(spark, folder)

@@ -9,7 +9,7 @@ import pytest
 from helpers import bag
 from conftest import duck_for
 from phenoanchor.operators import (
-    anchors, cleaning, code_matching, evaluate, features, histories, index, leaks, quality, records, weights,
+    anchors, cleaning, code_matching, evaluate, features, histories, index, leaks, matching, quality, records, weights,
 )
 from phenoanchor.plans import jobs, learn
 from phenoanchor.sources import feature_store, views
@@ -73,6 +73,7 @@ CASES = [
     (jobs.anchor_match_variants, code_matching.ANCHOR_MATCH_VARIANTS_SQL),
     (jobs.early_signs, histories.EARLY_SIGNS_SQL),
     (jobs.cohort_outcomes, histories.COHORT_OUTCOMES_SQL),
+    (jobs.compare_matched_patients, matching.COMPARE_MATCHED_PATIENTS_SQL),
     (jobs.stream_prescription_dedupe, cleaning.LOAD_PRESCRIPTIONS_SQL),
     (jobs.stream_diagnosis_upsert, cleaning.CURRENT_DIAGNOSES_SQL),
     (jobs.stream_cohort_updates, feeds.STREAM_COHORT_UPDATES_SQL),
@@ -89,7 +90,7 @@ def test_job_matches_expected_sql(spark, small_dir, job, sql):
 
 ODD = {"anchor_cohort", "cohort_status", "labeled_dataset", "naive_weight_report", "load_patients",
        "load_admissions", "read_feature_lines", "quarantine_feature_lines", "catalog_lint", "current_diagnoses",
-       "anchor_match_variants", "early_signs", "cohort_outcomes"}
+       "anchor_match_variants", "early_signs", "cohort_outcomes", "compare_matched_patients"}
 ODD_CASES = [c for c in CASES if c[0].__name__ in ODD]
 
 
