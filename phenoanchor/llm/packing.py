@@ -28,35 +28,56 @@ OPEN_WINDOWS = 32
 #: Partitions whose open windows are merged in one task: at most 4 million tokens.
 MERGED_PARTITIONS = 64
 END_ID = 1
-CACHED_WORDS = 800_000
+CACHED_WORDS = 600_000
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
+class Parts(dict):
+    """Little-endian ids of what the tokenizer's pre-tokenization leaves whole.  Forgetting them when full bounds memory."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.merge = tokenizer.model.tokenize
+
+    def __missing__(self, part: str) -> bytes:
+        ids = b"".join([token.id.to_bytes(4, "little") for token in self.merge(part)])
+        if len(part) <= 64:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[part] = ids
+        return ids
+
+
 class Words(dict):
-    """Little-endian ids of what stands between spaces.  Forgetting them when full bounds memory.
+    """Little-endian ids of what stands between spaces, bounded like :class:`Parts`.
 
     The tokenizer drops white space and never joins what it parts, so a text's
-    ids are those of its words.
+    ids are those of its words.  It lower-cases them and parts letters from signs,
+    which leaves far fewer parts to merge than there are words.
     """
 
     def __init__(self, vocabulary: bytes):
-        self.tokenizer = Tokenizer.from_buffer(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        tokenizer = Tokenizer.from_buffer(vocabulary)
+        self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self.parts = Parts(tokenizer)
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (",", ".") and word[-2:-1].isalpha():
-            # The tokenizer parts letters from signs, and so leaves fewer words to look at.
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and (lower := word.lower()) != word:
-            ids = self[lower]
+        parts = self.parts
+        # Most words are plain letters, perhaps with a sign behind them, and need no look at the rules.
+        if word.isascii() and word.isalpha():
+            ids = parts[word.lower()]
+        elif word[-1:] in (",", ".") and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + parts[word[-1]]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = b"".join([parts[part] for part, _ in self.split(self.normalize(word))])
         if len(word) <= 64:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
 
 @cache
 def words(vocabulary: bytes) -> Words:
@@ -152,7 +173,7 @@ def pack(
         end, rows, held = np.array([END_ID], "<u4").tobytes(), [], 0
         for batch in batches:
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = b"".join([*map(known.__getitem__, (value.as_py() or "").split(" ")), end])
+                ids = known.encode(value.as_py() or "") + end
                 rows += packer.add(doc, 0, memoryview(ids), len(ids) // 4)
                 held += len(ids)
                 if held > 1 << 22 and rows:
