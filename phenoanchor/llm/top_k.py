@@ -7,27 +7,31 @@ every score not yet seen, so reading stops when the bound cannot beat the k-th r
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phenoanchor.llm.common import read_table
+from phenoanchor.llm.common import finite, matrix, read_table, small_batches
 
 SCALE = 1024
 CANDIDATES = 8192
-QUERIES = 1024
 FOUND = "query bigint, query_id bigint, vec_id bigint, score bigint"
 
 
-def exact(vectors: np.ndarray) -> np.ndarray:
-    """Whole numbers in the fastest type in which no inner product of two rows is rounded."""
-    most = int(np.abs(vectors).max(initial=0)) ** 2 * vectors.shape[1]
+def exact(vectors: np.ndarray, most: int) -> np.ndarray:
+    """Whole numbers in the fastest type that holds inner products up to ``most`` without rounding."""
     if most < 1 << 53:
         return vectors
     return vectors.astype(np.int64) if most < 1 << 63 else np.frompyfunc(int, 1, 1)(vectors)
 
 
+def largest(vectors: np.ndarray) -> int:
+    return int(np.abs(vectors).max(initial=0))
+
+
 class Lists:
     """A block of candidates with one sorted list for each dimension."""
 
@@ -66,7 +70,43 @@ class Lists:
         return places, scores
 
 
-def search(vectors: DataFrame, is_query: Column, k: int = 10, candidates: int = CANDIDATES, queries: int = QUERIES) -> DataFrame:
+def meet(batches: Iterator[pa.RecordBatch], size: int, k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best candidates of each query in its block, from rows sorted by (block, asks).
+
+    Only the candidates of one block are held, and sorted once; its queries pass by.
+    """
+    now, held, lists = None, [], None
+    for batch in batches:
+        block, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("block", "asks"))
+        cuts = [0, *(np.flatnonzero(np.diff(2 * block + asks)) + 1).tolist(), len(batch)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            if block[a] != now:
+                now, held, lists = block[a], [], None
+            rows = batch.slice(a, b - a)
+            ids = rows.column("vec_id").to_numpy()
+            vectors = np.floor(matrix(rows.column("embedding"), size) * SCALE)
+            if not asks[a]:
+                held.append((ids, vectors))
+                continue
+            if held:
+                whole = [np.concatenate(x) for x in zip(*held)]
+                top, held, lists = largest(whole[1]), [], Lists(*whole)
+            if lists is None:
+                continue
+            most = top * largest(vectors) * size
+            if most >= 1 << 53:
+                lists = Lists(lists.ids, exact(lists.vectors, most))
+            out = []
+            for row, own, query in zip(rows.column("row").to_numpy(), ids, exact(vectors, most)):
+                places, scores = lists.best(query, own, k)
+                found = [np.full(len(places), row), np.full(len(places), own), lists.ids[places], scores.astype(np.int64)]
+                out.append(np.column_stack(found))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out).T], FOUND.replace(" bigint", "").split(", "))
+
+
+def search(vectors: DataFrame, is_query: Column, k: int = 10, candidates: int = CANDIDATES) -> DataFrame:
     """The ``k`` highest scores of every query row of ``vectors`` (vec_id, embedding) against all other rows.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product of the
@@ -74,35 +114,19 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, candidates: int =
     does not fit a long is an error.  Rows whose vector is
     null, or has null or non-finite components, take no part.  A shorter vector ends in zeros.
     Rows with a query's own vec_id are not its candidates, and repeated query rows
-    are answered each.  Queries and candidates meet block by block, so no task holds more than a block of each.
+    are answered each.  Candidates move once, to blocks of about ``candidates`` rows, and queries to every block.
     """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.where(F.col("embedding").isNotNull() & finite & F.col("vec_id").isNotNull()).select(
+    small_batches(vectors.sparkSession)
+    rows = vectors.where(finite("embedding") & F.col("vec_id").isNotNull()).select(
         F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("bigint").alias("vec_id"), "embedding",
         F.coalesce(is_query, F.lit(False)).alias("asks"),
     )
-    total = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("asks")).first()
-    wide, high = max(1, -(-total.n // candidates)), max(1, -(-total.asks // queries))
-    block = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    sides = rows.select("row", "vec_id", "embedding", F.lit(False).alias("asks"), block(wide).alias("x"), every(high).alias("y"))
-    asked = rows.where("asks").select("row", "vec_id", "embedding", "asks", every(wide).alias("x"), block(high).alias("y"))
-
-    def meet(block: pd.DataFrame) -> pd.DataFrame:
-        size = max(map(len, block.embedding))
-        whole = np.zeros((len(block), size))
-        for row, vector in zip(whole, block.embedding):
-            row[: len(vector)] = vector
-        whole = exact(np.floor(whole * SCALE))
-        asks, ids, row = block.asks.to_numpy(), block.vec_id.to_numpy(), block.row.to_numpy()
-        lists = Lists(ids[~asks], whole[~asks])
-        out = []
-        for i in np.flatnonzero(asks) if len(lists.ids) else ():
-            places, scores = lists.best(whole[i], ids[i], k)
-            out.append(np.column_stack([np.full(len(places), row[i]), np.full(len(places), ids[i]), lists.ids[places], scores.astype(np.int64)]))
-        return pd.DataFrame(np.concatenate(out or [np.zeros((0, 4), np.int64)]), columns=["query", "query_id", "vec_id", "score"])
-
-    found = sides.union(asked).groupBy("x", "y").applyInPandas(meet, FOUND)
+    total = rows.agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("size")).first()
+    blocks, size = max(1, -(-total.n // candidates)), max(1, total.size or 1)
+    stored = rows.withColumn("asks", F.lit(False)).withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int"))
+    asked = rows.where("asks").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    sorted_rows = stored.union(asked).repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "asks")
+    found = sorted_rows.mapInArrow(lambda batches: meet(batches, size, k), FOUND)
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -31,7 +31,7 @@ def test_blocks_ties_and_odd_vectors(spark):
     rows += [(400, None), (405, [1.0, None, 0.0]), (410, [math.nan, 1.0, 0.0]), (415, [math.inf, 0.0, 0.0]), (None, [1.0, 1.0, 1.0]),
              (420, [0.0, 0.0, 0.0]), (425, [0.25]), (430, [])]
     df = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<float>, rank int")
-    got = top_k.search(df, F.col("vec_id") % 5 == 0, candidates=50, queries=20).collect()
+    got = top_k.search(df, F.col("vec_id") % 5 == 0, candidates=50).collect()
     assert {tuple(r) for r in got} == plain(rows, lambda i: i % 5 == 0) and len(got) == len(set(map(tuple, got)))
     assert top_k.search(df.limit(0), F.lit(True)).count() == 0
     assert top_k.search(df.where("vec_id < 4"), F.col("vec_id") == 0).count() == 3
