@@ -58,6 +58,11 @@ def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.
     return kinds[order], np.searchsorted(shard[order], np.arange(shards + 1)), back[place]
 
 
+def used_shards(dealt: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The shards that hold a key in some result of :func:`by_shard`: never more than there are keys."""
+    return np.flatnonzero(sum(np.diff(cuts) for _, cuts, _ in dealt))
+
+
 def pack_counts(x: np.ndarray) -> bytes:
     """Counts as compressed numbers; most are tiny."""
     return pa.compress(x.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
@@ -124,17 +129,17 @@ def score(docs: DataFrame, part: Column) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"_chunk": [chunk], "ids": [ids], "part": [of], "sizes": [[len(t) for t in texts]], "body": [body]})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each chunk's distinct words and pairs for each shard, with their counts in both training parts."""
+        """Each chunk's distinct words and pairs for each shard that has some, with their counts in both training parts."""
         for chunk, of, sizes, body in (row for batch in batches for row in zip(*batch.columns)):
             token, before, text = tokens(unpack_texts(body.as_py(), sizes.values.to_numpy()))
             of = of.values.to_numpy()[text]
-            columns = []
-            for keys, pack in ((token, lambda x: x.tobytes()), (pairs(before, token), pack_keys)):
-                kinds, cuts, place = by_shard(keys, shards)
+            dealt = [by_shard(keys, shards) for keys in (token, pairs(before, token))]
+            used, columns = used_shards(dealt), []
+            for (kinds, cuts, place), pack in zip(dealt, (lambda x: x.tobytes(), pack_keys)):
                 counts = [np.bincount(place[of == p], minlength=len(kinds)) for p in (KEPT, DELETED)]
-                spans = list(zip(cuts, cuts[1:]))
+                spans = list(zip(cuts[used], cuts[used + 1]))
                 columns += [[pack(kinds[a:b]) for a, b in spans], *([pack_counts(c[a:b]) for a, b in spans] for c in counts)]
-            arrays = [pa.array([chunk.as_py()] * shards, pa.int64()), pa.array(range(shards), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)]
+            arrays = [pa.array([chunk.as_py()] * len(used), pa.int64()), pa.array(used, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)]
             yield pa.RecordBatch.from_arrays(arrays, ["_chunk", "shard", "words", "w0", "w1", "pairs", "p0", "p1"])
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
@@ -166,15 +171,15 @@ def score(docs: DataFrame, part: Column) -> DataFrame:
     def counted(block: pd.DataFrame, replies: pd.DataFrame):
         """(token, text, counts of word, word before and pair in both parts) of a chunk."""
         row = block.iloc[0]
-        if len(replies) != shards:
-            raise RuntimeError(f"chunk {row._chunk} has counts from {len(replies)} of {shards} shards")
         token, before, text = tokens(unpack_texts(row.body, row.sizes))
-        replies = replies.sort_values("shard")
+        dealt = [by_shard(keys, shards) for keys in (token, pairs(before, token))]
+        used, replies = used_shards(dealt), replies.sort_values("shard")
+        if not np.array_equal(replies.shard, used):
+            raise RuntimeError(f"chunk {row._chunk} has counts from {len(replies)} of {len(used)} shards")
         counts = []
-        for letter, keys in (("w", token), ("p", pairs(before, token))):
-            _, cuts, place = by_shard(keys, shards)
+        for letter, (_, cuts, place) in zip("wp", dealt):
             for p in "01":
-                whole = np.concatenate([unpack_counts(x, n) for x, n in zip(replies[letter + p], np.diff(cuts))])
+                whole = np.concatenate([unpack_counts(x, n) for x, n in zip(replies[letter + p], np.diff(cuts)[used])])
                 counts.append(whole[place])
         word, pair = np.stack(counts[:2]), np.stack(counts[2:])
         # What stands before a token is the token before it; before a text stand as many starts as there are ends.

@@ -57,6 +57,16 @@ def test_all_documents_when_files_are_split_anew(spark, tmp_path):
         spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+def test_more_shards_than_keys(spark, tmp_path, monkeypatch):
+    """Few words leave most shards without a question; the scores don't depend on their number."""
+    spark.createDataFrame([(i, f"a b {i % 5}", i % 3) for i in range(40)], "doc_id long, text string, part int").write.parquet(f"{tmp_path}/t")
+    docs = spark.read.parquet(f"{tmp_path}/t")
+    few = {r.doc_id: r for r in lm.score(docs, F.col("part")).collect()}
+    monkeypatch.setattr(lm, "shard_count", lambda docs: 500)
+    for r in lm.score(docs, F.col("part")).collect():
+        assert r.score == pytest.approx(few[r.doc_id].score) and r[:6] == pytest.approx(few[r.doc_id][:6])
+
+
 def test_weights_mix_to_one():
     import pandas as pd
 
