@@ -63,19 +63,26 @@ def _weights_by_feature(index: PhenotypeIndex, weights: DataFrame, infos: list[P
 
 
 def score_patients(
-    index: PhenotypeIndex, weights: DataFrame, names: list[str] | None = None, side: str | None = None
+    index: PhenotypeIndex,
+    weights: DataFrame,
+    names: list[str] | None = None,
+    side: str | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """(phenotype, patient_id, label, margin) with any (phenotype, feature_id, weight) table, smoothed or fitted.
 
     The margin is the sum of weight * value.  Each feature of a patient is read
     once and adds to the sums of all phenotypes; a patient that has only
-    anchors of a phenotype gets no row for it.  ``side`` keeps 'train' or 'test' patients only.
+    anchors of a phenotype gets no row for it.  ``side`` keeps 'train' or 'test' patients only,
+    and ``only`` those whose patient_id it has.
     """
     infos = index.learnable(names)
     if not infos:
         return index.spark.createDataFrame([], "phenotype string, patient_id string, label double, margin double")
     by_feature = _weights_by_feature(index, weights, infos)
     patients = index.patients if side is None else index.patients.where(F.col("side") == side)
+    if only is not None:
+        patients = patients.join(only, "patient_id", "left_semi")
     entries = patients.select(
         "patient_id", "positives", F.inline(F.arrays_zip(F.col("gids").alias("gid"), F.col("values").alias("value")))
     )

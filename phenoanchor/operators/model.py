@@ -42,6 +42,8 @@ class FitSettings:
     max_iter: int = 100
     tol: float = 1e-4
     standardization: bool = True
+    #: Learn from the training side only and judge the model on the other.  Without it, all examples are learned from.
+    hold_out: bool = True
 
 
 @dataclass
@@ -83,21 +85,24 @@ def _hard_auc(scored: DataFrame) -> float | None:
 
 
 def fit_one(index: PhenotypeIndex, info: PhenotypeInfo, settings: FitSettings) -> FitResult:
-    """Fit one phenotype on its training side and score its hold-out side.
+    """Fit one phenotype on its training side and score its hold-out side, if ``settings`` have one.
 
     The hard prediction is 1 when the probability exceeds 0.5.  An empty
     training side gives the all-zero model.
     """
-    rows = info.positives("train") + info.negatives("train", index.n_by_side["train"])
+    sides = ["train"] if settings.hold_out else ["train", "test"]
+    rows = sum(info.positives(side) + info.negatives(side, index.n_by_side[side]) for side in sides)
     parts = max(1, -(-rows // ROWS_PER_PARTITION))
     examples = index.examples(info)
     if rows == 0:
         weights, intercept, model = np.zeros(info.size), 0.0, None
     else:
-        model = _estimator(settings).fit(examples.where("side = 'train'").select("label", "features").coalesce(parts))
+        model = _estimator(settings).fit(examples.where(F.col("side").isin(sides)).select("label", "features").coalesce(parts))
         # The anchors' columns are empty and not part of the phenotype's vocabulary.
         weights = np.delete(model.coefficients.toArray(), info.anchor_ids)
         intercept = float(model.intercept)
+    if not settings.hold_out:
+        return FitResult(info.name, weights, intercept, None)
     test = examples.where("side = 'test'")
     if model is None:
         scored = test.select("label", F.lit(0.5).alias("probability"), F.lit(0.0).alias("prediction"))
@@ -144,8 +149,8 @@ def fit_all(
         return list(pool.map(run, infos))
 
 
-def fitted_weights(index: PhenotypeIndex, settings: FitSettings) -> DataFrame:
-    """(phenotype, feature_id, weight) of every trained phenotype, each written as soon as it is fitted.
+def fitted_weights(index: PhenotypeIndex, settings: FitSettings, names: list[str] | None = None) -> DataFrame:
+    """(phenotype, feature_id, weight) of every trained phenotype, or of those in ``names``, each written as soon as it is fitted.
 
     When a fit fails, the others are finished first; then an error names those that failed.
     """
@@ -155,7 +160,7 @@ def fitted_weights(index: PhenotypeIndex, settings: FitSettings) -> DataFrame:
     def write(result: FitResult) -> None:
         weight_table(index.spark, [result]).write.parquet(f"{root}/{numbers[result.name]}")
 
-    results = fit_all(index, settings, then=write)
+    results = fit_all(index, settings, names, then=write)
     if failed := [r.name for r in results if r.error is not None]:
         raise RuntimeError(f"no weights, because the fit failed: {failed}")
     if not results:

@@ -7,6 +7,8 @@ them under a fresh folder inside the session's shared work folder
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from phenoanchor.operators import (
     weights,
 )
 from phenoanchor.operators.report import write_report_text
-from phenoanchor.plans import learn
+from phenoanchor.plans import backtest, learn
 from phenoanchor.session import materialize, run_dir
 from phenoanchor.sources import feature_store as store
 from phenoanchor.sources import fs
@@ -497,6 +499,18 @@ def find_missed_cases(spark: SparkSession, folder: str) -> DataFrame:
     return scored.where("label = 0").select("phenotype", "patient_id", (1.0 / (1.0 + F.exp(-F.col("margin")))).alias("probability"))
 
 
+def backtest_models(
+    spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """How well models learned from the rows loaded before ``cutoff`` recognise the patients of each later month."""
+    t = _tables(spark, folder)
+    records = [t.admissions, t.diagnostics, t.prescriptions]
+    known = [table.where(F.col("loaded_at") < F.lit(cutoff)) for table in records]
+    before = learn.build_index(feats.build_features(t.patients, *known), t.phenotype_anchors)
+    now = learn.build_index(_features(t), t.phenotype_anchors)
+    return backtest.backtest(before, now, backtest.new_patients(records, cutoff))
+
+
 def score_auc_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report with a second metric row: the AUC of the predicted probabilities beside that of the hard predictions."""
     return _saved(learn.fitted_report(_index(spark, folder), score_auc=True), "report")
