@@ -5,7 +5,8 @@ its progress and state in a checkpoint folder, so a stopped query restarts
 where it left off: file sinks and the versioned tables commit each
 micro-batch once, and replaying a batch after a failure rewrites the same
 result.  Late rows are accepted whenever they arrive; no watermark drops them,
-so the deduplication state grows with the number of distinct keys.
+so the state grows with the number of distinct keys.  It is kept in RocksDB, on
+the executors' disks, unless the session names another state store.
 """
 
 from __future__ import annotations
@@ -32,8 +33,20 @@ def read_feed(spark: SparkSession, folder: str, name: str, glob: str | None = No
     return reader.parquet(folder)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    chosen = spark.conf.get(STATE_STORE, None)
+    if chosen is None:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        # A query keeps the settings that it starts with.
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if chosen is None:
+            spark.conf.unset(STATE_STORE)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -47,7 +60,7 @@ def dedupe_prescriptions(feed: DataFrame, out: str, checkpoint: str) -> DataFram
     in a later run is still dropped.
     """
     spark = feed.sparkSession
-    _run(feed.dropDuplicates(["row_id"]).writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    _run(spark, feed.dropDuplicates(["row_id"]).writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     return spark.read.schema(RAW_SCHEMAS["prescriptions"]).parquet(out)
 
 
@@ -70,11 +83,16 @@ def _write_complete(df: DataFrame, path: str) -> None:
     fs.touch(df.sparkSession, f"{path}/{store.COMPLETE_MARKER}")
 
 
+def _current_parts(spark: SparkSession, root: str) -> list[str]:
+    """The newest snapshot under ``root`` and every later delta."""
+    snapshots = _complete(spark, root, "snapshot-")
+    covered = snapshots[-1][0] if snapshots else -1
+    return [p for _, p in snapshots[-1:]] + [p for seq, p in _complete(spark, root, "delta-") if seq > covered]
+
+
 def current_diagnoses_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current table: the newest snapshot merged with every later delta, latest version per row_id."""
-    snapshots = _complete(spark, table_root, "snapshot-")
-    covered = snapshots[-1][0] if snapshots else -1
-    parts = [p for _, p in snapshots[-1:]] + [p for seq, p in _complete(spark, table_root, "delta-") if seq > covered]
+    parts = _current_parts(spark, table_root)
     if not parts:
         return spark.createDataFrame([], RAW_SCHEMAS["diagnostics"])
     rows = spark.read.schema(RAW_SCHEMAS["diagnostics"]).parquet(*parts)
@@ -100,7 +118,7 @@ def upsert_diagnoses(feed: DataFrame, table_root: str, checkpoint: str) -> DataF
             snapshot = current_diagnoses_table(spark, table_root)
             _write_complete(snapshot, f"{table_root}/snapshot-{batch_id:012d}-{tag}")
 
-    _run(feed.writeStream.foreachBatch(merge), checkpoint)
+    _run(spark, feed.writeStream.foreachBatch(merge), checkpoint)
     return current_diagnoses_table(spark, table_root)
 
 
@@ -121,6 +139,24 @@ def _feed_texts(diagnoses: DataFrame, prescriptions: DataFrame) -> DataFrame:
     return codes.unionByName(drugs)
 
 
+COHORT_SCHEMA = "phenotype string, patient_id string, first_seen timestamp, rows bigint"
+
+
+def _newest_cohort(spark: SparkSession, table_root: str) -> DataFrame:
+    """COHORT_SCHEMA and ``batch``: for each pair the row of its last micro-batch."""
+    schema = COHORT_SCHEMA + ", batch bigint"
+    parts = _current_parts(spark, table_root)
+    rows = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+    newest = F.max(F.struct("batch", "first_seen", "rows")).alias("newest")
+    found = rows.groupBy("phenotype", "patient_id").agg(newest)
+    return found.select("phenotype", "patient_id", "newest.first_seen", "newest.rows", "newest.batch")
+
+
+def current_cohort_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current (phenotype, patient_id, first_seen, rows) that :func:`cohort_updates` keeps under ``table_root``."""
+    return _newest_cohort(spark, table_root).drop("batch")
+
+
 def cohort_updates(
     diagnoses: DataFrame, prescriptions: DataFrame, catalog: DataFrame, table_root: str, checkpoint: str
 ) -> DataFrame:
@@ -129,7 +165,9 @@ def cohort_updates(
     A stream-static join with the (small, broadcast) catalog finds qualifying
     rows; a streaming aggregation keeps the earliest ``loaded_at`` and the row
     count per pair, so a late row can move ``first_seen`` earlier.  Each
-    micro-batch writes the full current table as a new complete version.
+    micro-batch writes only the pairs that it changed, with their new totals; every
+    ``COMPACT_EVERY`` batches these are folded into a snapshot.  A replayed
+    batch writes the same totals again, so no row counts twice.
     """
     spark = diagnoses.sparkSession
     hits = _feed_texts(diagnoses, prescriptions).join(
@@ -139,14 +177,15 @@ def cohort_updates(
         F.min("loaded_at").alias("first_seen"), F.count("*").cast("bigint").alias("rows")
     )
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        store.write_version(batch, table_root)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        tag = uuid.uuid4().hex[:8]
+        changed = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        _write_complete(changed, f"{table_root}/delta-{batch_id:012d}-{tag}")
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            _write_complete(_newest_cohort(spark, table_root), f"{table_root}/snapshot-{batch_id:012d}-{tag}")
 
-    _run(state.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    current = store.latest_complete(spark, table_root)
-    if current is None:
-        return spark.createDataFrame([], "phenotype string, patient_id string, first_seen timestamp, rows bigint")
-    return spark.read.parquet(current)
+    _run(spark, state.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    return current_cohort_table(spark, table_root)
 
 
 # ------------------------------------------------------------------ features
@@ -172,7 +211,7 @@ def refresh_features(
         .dropDuplicates(["family", "patient_id", "feature"])
     )
     stream_out = f"{store_root}/records"
-    _run(tuples.writeStream.format("parquet").option("path", stream_out).outputMode("append"), checkpoint)
+    _run(spark, tuples.writeStream.format("parquet").option("path", stream_out).outputMode("append"), checkpoint)
     demo_root = f"{store_root}/demographics"
     # Patients and admissions may have grown since the last run.
     demo, _ = store.refresh_store(

@@ -69,7 +69,8 @@ def test_diagnosis_upsert_survives_restart(spark, raw, tmp_path):
     assert bag(got.collect()) == bag(cleaning.latest_versions(feed).collect())
 
 
-def test_cohort_updates_survive_restart(spark, raw, tmp_path):
+def test_cohort_updates_survive_restart_and_replay(spark, raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
     catalog = anchors.anchor_catalog(raw["phenotype_anchors"])
     d_batches = _land(raw["diagnostics"], str(tmp_path / "d"), 3)
     p_batches = _land(raw["prescriptions"], str(tmp_path / "p"), 3)
@@ -94,7 +95,23 @@ def test_cohort_updates_survive_restart(spark, raw, tmp_path):
     tuples = features.build_features(raw["patients"], raw["admissions"], raw["diagnostics"], raw["prescriptions"])
     want_pairs = {tuple(r) for r in anchors.anchor_cohort(tuples, catalog).collect()}
     assert {(r.phenotype, r.patient_id) for r in got.collect()} == want_pairs
-    assert got.where(F.col("rows") < 1).count() == 0
+    assert any(name.startswith("snapshot-") for name in os.listdir(table))
+
+    texts = raw["diagnostics"].select("subject_id", F.col("icd9_code").alias("text"), "loaded_at").union(
+        raw["prescriptions"].select("subject_id", "drug", "loaded_at")
+    )
+    hits = texts.join(catalog, F.lower(F.coalesce("text", F.lit(""))) == F.col("anchor"))
+    want = hits.groupBy("phenotype", F.col("subject_id").cast("string").alias("patient_id")).agg(
+        F.min("loaded_at").alias("first_seen"), F.count("*").alias("rows")
+    )
+    want = bag(want.collect())
+    assert bag(got.collect()) == want
+    # Without the note that it was done, the last micro-batch runs again, as after a failure.
+    last = max(int(name) for name in os.listdir(f"{ck}/commits") if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    assert bag(run().collect()) == want
+    assert sum(name.startswith(f"delta-{last:012d}-") for name in os.listdir(table)) == 2
 
 
 def test_incremental_feature_refresh_survives_restart(spark, raw, tmp_path):
