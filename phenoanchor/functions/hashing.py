@@ -24,3 +24,9 @@ def fold_of(patient_id: Column, folds: int, seed: int = 42) -> Column:
     """A fold number in ``0..folds-1`` from ``md5('<seed>:fold:<patient_id>')``."""
     digest = F.md5(F.concat(F.lit(f"{seed}:fold:"), patient_id))
     return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long"), F.lit(folds)).cast("int")
+
+
+def split_fold(patient_id: Column, folds: int, seed: int = 42) -> Column:
+    """A fold number in ``0..folds-1`` from the four digits that decide :func:`split_side`."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), patient_id))
+    return F.pmod(F.conv(F.substring(digest, 1, 4), 16, 10).cast("int"), F.lit(folds))

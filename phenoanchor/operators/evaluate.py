@@ -67,22 +67,22 @@ def score_patients(
     weights: DataFrame,
     names: list[str] | None = None,
     side: str | None = None,
-    only: DataFrame | None = None,
+    patients: DataFrame | None = None,
 ) -> DataFrame:
     """(phenotype, patient_id, label, margin) with any (phenotype, feature_id, weight) table, smoothed or fitted.
 
     The margin is the sum of weight * value.  Each feature of a patient is read
     once and adds to the sums of all phenotypes; a patient that has only
     anchors of a phenotype gets no row for it.  ``side`` keeps 'train' or 'test' patients only,
-    and ``only`` those whose patient_id it has.
+    and ``patients`` are the rows of the index to score, all by default.
     """
     infos = index.learnable(names)
     if not infos:
         return index.spark.createDataFrame([], "phenotype string, patient_id string, label double, margin double")
     by_feature = _weights_by_feature(index, weights, infos)
-    patients = index.patients if side is None else index.patients.where(F.col("side") == side)
-    if only is not None:
-        patients = patients.join(only, "patient_id", "left_semi")
+    patients = index.patients if patients is None else patients
+    if side is not None:
+        patients = patients.where(F.col("side") == side)
     entries = patients.select(
         "patient_id", "positives", F.inline(F.arrays_zip(F.col("gids").alias("gid"), F.col("values").alias("value")))
     )
@@ -138,7 +138,7 @@ def hard_auc(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
     )
 
 
-def _class_counts(scored: DataFrame, score: str) -> DataFrame:
+def class_counts(scored: DataFrame, score: str) -> DataFrame:
     return scored.groupBy("phenotype", F.col(score).alias("score")).agg(
         F.sum((F.col("label") == 1.0).cast("long")).alias("pos"),
         F.sum((F.col("label") != 1.0).cast("long")).alias("neg"),
@@ -175,14 +175,12 @@ def _auc_from_pairs(pairs: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def score_auc(scored: DataFrame, score: str = "margin") -> DataFrame:
-    """Exact (phenotype, auc) of a score: P(positive above negative) + half of P(tie).
+def ranked_scores(counts: DataFrame) -> DataFrame:
+    """(phenotype, score, pos, neg, neg_below) from the positives and negatives of every distinct score.
 
-    Rows are first reduced to one per distinct score; the running count of
-    negatives below each score is the sum of a per-range offset (over at most
-    ``AUC_RANGES`` ranges) and a running sum within the range.
+    The running count of negatives below each score is the sum of a per-range
+    offset (over at most ``AUC_RANGES`` ranges) and a running sum within the range.
     """
-    counts = _class_counts(scored, score)
     # Enough ranges that each holds a few thousand distinct scores at most.
     ranges = max(1, min(AUC_RANGES, counts.count() // RANGE_ROWS))
     ranged = _bucketed(counts, counts, ranges)
@@ -198,13 +196,22 @@ def score_auc(scored: DataFrame, score: str = "margin") -> DataFrame:
         ).alias("neg_before_range"),
     )
     within = Window.partitionBy("phenotype", "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    below = ranged.join(before, ["phenotype", "bucket"]).select(
+    return ranged.join(before, ["phenotype", "bucket"]).select(
         "phenotype",
+        "score",
         "pos",
         "neg",
         (F.col("neg_before_range") + F.coalesce(F.sum("neg").over(within), F.lit(0))).alias("neg_below"),
     )
-    pairs = below.groupBy("phenotype").agg(
+
+
+def score_auc(scored: DataFrame, score: str = "margin") -> DataFrame:
+    """Exact (phenotype, auc) of a score: P(positive above negative) + half of P(tie).
+
+    Rows are first reduced to one per distinct score.
+    """
+    counts = class_counts(scored, score)
+    pairs = ranked_scores(counts).groupBy("phenotype").agg(
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("U")
     )
     totals = counts.groupBy("phenotype").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
@@ -213,7 +220,7 @@ def score_auc(scored: DataFrame, score: str = "margin") -> DataFrame:
 
 def approx_score_auc(scored: DataFrame, score: str = "margin", bins: int = APPROX_AUC_BINS) -> DataFrame:
     """(phenotype, auc_est) from scores grouped into about-equal bins; pairs within a bin count half."""
-    counts = _class_counts(scored, score)
+    counts = class_counts(scored, score)
     rows = scored.select("phenotype", F.col(score).alias("score"))
     binned = _bucketed(counts, rows, bins).groupBy("phenotype", "bucket").agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg")

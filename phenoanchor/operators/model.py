@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phenoanchor.functions.hashing import fold_of
@@ -42,8 +42,8 @@ class FitSettings:
     max_iter: int = 100
     tol: float = 1e-4
     standardization: bool = True
-    #: Learn from the training side only and judge the model on the other.  Without it, all examples are learned from.
-    hold_out: bool = True
+    #: Which patients to learn from, by a condition on ``patient_id``.  None: the training side, and the other judges the model.
+    learn_from: Column | None = None
 
 
 @dataclass
@@ -85,23 +85,27 @@ def _hard_auc(scored: DataFrame) -> float | None:
 
 
 def fit_one(index: PhenotypeIndex, info: PhenotypeInfo, settings: FitSettings) -> FitResult:
-    """Fit one phenotype on its training side and score its hold-out side, if ``settings`` have one.
+    """Fit one phenotype on its training side and score its hold-out side, if ``settings`` leave one.
 
     The hard prediction is 1 when the probability exceeds 0.5.  An empty
     training side gives the all-zero model.
     """
-    sides = ["train"] if settings.hold_out else ["train", "test"]
-    rows = sum(info.positives(side) + info.negatives(side, index.n_by_side[side]) for side in sides)
-    parts = max(1, -(-rows // ROWS_PER_PARTITION))
     examples = index.examples(info)
+    if settings.learn_from is None:
+        known = examples.where("side = 'train'")
+        rows = info.positives("train") + info.negatives("train", index.n_by_side["train"])
+    else:
+        known = examples.where(settings.learn_from)
+        rows = known.count()
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
     if rows == 0:
         weights, intercept, model = np.zeros(info.size), 0.0, None
     else:
-        model = _estimator(settings).fit(examples.where(F.col("side").isin(sides)).select("label", "features").coalesce(parts))
+        model = _estimator(settings).fit(known.select("label", "features").coalesce(parts))
         # The anchors' columns are empty and not part of the phenotype's vocabulary.
         weights = np.delete(model.coefficients.toArray(), info.anchor_ids)
         intercept = float(model.intercept)
-    if not settings.hold_out:
+    if settings.learn_from is not None:
         return FitResult(info.name, weights, intercept, None)
     test = examples.where("side = 'test'")
     if model is None:

@@ -29,7 +29,7 @@ from phenoanchor.operators import (
     weights,
 )
 from phenoanchor.operators.report import write_report_text
-from phenoanchor.plans import backtest, learn
+from phenoanchor.plans import backtest, judge, learn
 from phenoanchor.session import materialize, run_dir
 from phenoanchor.sources import feature_store as store
 from phenoanchor.sources import fs
@@ -499,6 +499,11 @@ def find_missed_cases(spark: SparkSession, folder: str) -> DataFrame:
     return scored.where("label = 0").select("phenotype", "patient_id", (1.0 / (1.0 + F.exp(-F.col("margin")))).alias("probability"))
 
 
+def judge_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each anchor's patients fit the phenotype's model, and how many the cohort has by that anchor alone."""
+    return judge.judge_anchors(_index(spark, folder))
+
+
 def backtest_models(
     spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc)
 ) -> DataFrame:
