@@ -15,7 +15,7 @@ DAY = 86_400
 
 
 def first_days(admissions: DataFrame, diagnostics: DataFrame, prescriptions: DataFrame) -> DataFrame:
-    """(patient_id, feature, day): the earliest stay in which a patient had each code or drug.
+    """(patient_id, feature, day, last_day): the earliest and the latest stay in which a patient had each code or drug.
 
     A record's day is that on which its stay began.  Records without a stay, or whose stay has no readable day, are left out.
     """
@@ -28,7 +28,9 @@ def first_days(admissions: DataFrame, diagnostics: DataFrame, prescriptions: Dat
     rows = diagnostics.select(*stay, feature("icd9_code")).union(prescriptions.select(*stay, feature("drug")))
     # Repeated orders of a long stay don't move.
     rows = rows.distinct().select(*stay, patient_id_of(), "feature")
-    return rows.join(days, stay).groupBy("patient_id", "feature").agg(F.min("day").alias("day"))
+    return rows.join(days, stay).groupBy("patient_id", "feature").agg(
+        F.min("day").alias("day"), F.max("day").alias("last_day")
+    )
 
 
 def early_signs(firsts: DataFrame, catalog: DataFrame) -> DataFrame:

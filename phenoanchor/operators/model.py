@@ -57,7 +57,7 @@ class FitResult:
     scores: DataFrame | None = None
 
 
-def _estimator(settings: FitSettings) -> LogisticRegression:
+def estimator(settings: FitSettings) -> LogisticRegression:
     return LogisticRegression(
         featuresCol="features",
         labelCol="label",
@@ -101,7 +101,7 @@ def fit_one(index: PhenotypeIndex, info: PhenotypeInfo, settings: FitSettings) -
     if rows == 0:
         weights, intercept, model = np.zeros(info.size), 0.0, None
     else:
-        model = _estimator(settings).fit(known.select("label", "features").coalesce(parts))
+        model = estimator(settings).fit(known.select("label", "features").coalesce(parts))
         # The anchors' columns are empty and not part of the phenotype's vocabulary.
         weights = np.delete(model.coefficients.toArray(), info.anchor_ids)
         intercept = float(model.intercept)

@@ -7,6 +7,7 @@ them under a fresh folder inside the session's shared work folder
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.ml.functions import vector_to_array
@@ -29,7 +30,7 @@ from phenoanchor.operators import (
     weights,
 )
 from phenoanchor.operators.report import write_report_text
-from phenoanchor.plans import backtest, judge, learn
+from phenoanchor.plans import backtest, forecast, judge, learn
 from phenoanchor.session import materialize, run_dir
 from phenoanchor.sources import feature_store as store
 from phenoanchor.sources import fs
@@ -37,6 +38,8 @@ from phenoanchor.sources.tables import TABLE_NAMES, RecordTables, table_path
 from phenoanchor.sources.views import sql_view, view_row_counts
 from phenoanchor.streaming import feeds
 
+log = logging.getLogger(__name__)
+
 
 def _tables(spark: SparkSession, folder: str) -> RecordTables:
     return RecordTables(spark, folder)
@@ -516,6 +519,20 @@ def backtest_models(
     return backtest.backtest(before, now, backtest.new_patients(records, cutoff))
 
 
+def forecast_onset(spark: SparkSession, folder: str) -> DataFrame:
+    """Who will first show a phenotype's anchor in a later stay, by the codes and drugs of the first one.
+
+    The AUC of each phenotype over its labelled hold-out patients is logged.
+    """
+    t = _tables(spark, folder)
+    days = materialize(histories.first_days(t.admissions, t.diagnostics, t.prescriptions), "first-days")
+    forecasts = forecast.forecast_onset(days, _catalog(t))
+    # One row a phenotype.
+    for row in forecast.forecast_auc(forecasts).orderBy("phenotype").collect():
+        log.info("hold-out AUC of later onset of %r: %s", row.phenotype, row.auc)
+    return forecasts
+
+
 def score_auc_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report with a second metric row: the AUC of the predicted probabilities beside that of the hard predictions."""
     return _saved(learn.fitted_report(_index(spark, folder), score_auc=True), "report")
