@@ -12,19 +12,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_ROWS = 2048
 GROUP_BYTES = 1 << 19
 
 
+def steady_splits(spark: SparkSession) -> None:
+    """Let Spark split files alike in every scan of this session, also when executors come or go.
+
+    By default the splits follow the number of cores at the time of the scan.  A setting of the session is kept.
+    """
+    key = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+
+
 def with_rows(docs: DataFrame) -> DataFrame:
-    """Add ``_row`` (unique) and ``_chunk`` (of up to 2048 rows).
+    """Add ``_row`` (unique) and ``_chunk`` (of up to 2048 rows), the same in every scan.
 
-    ``docs`` must give the same rows in the same partitions whenever it is read,
-    as stored tables do.
+    ``docs`` must be a stored table, or one that adds only row by row steps to it.
     """
+    steady_splits(docs.sparkSession)
     docs = docs.withColumn("_row", F.monotonically_increasing_id())
     return docs.withColumn("_chunk", F.floor(F.col("_row") / CHUNK_ROWS).cast("bigint"))
 
