@@ -1,6 +1,6 @@
 """Approximate counts, quantiles and heavy hitters for quick iteration on full data.
 
-Estimates come from mergeable sketches (HyperLogLog++, quantile summaries,
+Estimates come from mergeable sketches (HyperLogLog, quantile summaries,
 frequent-item sketches) that aggregate partially on every task.  Where a
 small count must be exact, the exact count is taken only for the groups the
 sketch places below a cut-off, so only their tuples are shuffled.
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from phenoanchor.session import bounded_broadcast
 
-# Relative standard deviation of the distinct-count sketch.
-SKETCH_RSD = 0.01
-# Cohorts are few and must stay within 2%, so they get a finer and larger sketch.
-COHORT_RSD = 0.004
+# Binary logarithm of a distinct-count sketch's slots: a standard error of about 0.8%.
+# The sketch of a small group stays small.
+SKETCH_BITS = 14
+# Cohorts are few and must stay within 2%, so they get a finer and larger sketch: about 0.3%.
+COHORT_BITS = 17
 # Groups estimated below this are counted exactly; it leaves a wide margin over
 # the 100 below which counts must be exact.
 EXACT_BELOW = 200
@@ -26,9 +27,9 @@ FREQUENT_ITEMS_TRACKED = 20_000
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_by(tuples: DataFrame, key: str, counted: str, out: str, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_distinct_by(tuples: DataFrame, key: str, counted: str, out: str, bits: int = SKETCH_BITS) -> DataFrame:
     """Per ``key``, the number of distinct ``counted`` values: sketched, exact for small groups."""
-    est = tuples.groupBy(key).agg(F.approx_count_distinct(counted, rsd).alias("est"))
+    est = tuples.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(counted, bits)).alias("est"))
     small = bounded_broadcast(est.where(F.col("est") < EXACT_BELOW).select(key))
     exact = (
         tuples.join(small, key)
@@ -50,7 +51,7 @@ def approx_cohort_sizes(matches: DataFrame, phenotypes: DataFrame) -> DataFrame:
 
     ``matches`` holds (phenotype, patient_id) rows of anchor hits, repeats allowed.
     """
-    est = approx_distinct_by(matches, "phenotype", "patient_id", "cohort_est", COHORT_RSD)
+    est = approx_distinct_by(matches, "phenotype", "patient_id", "cohort_est", COHORT_BITS)
     return phenotypes.join(est, "phenotype", "left").select(
         "phenotype", F.coalesce("cohort_est", F.lit(0)).cast("bigint").alias("cohort_est")
     )

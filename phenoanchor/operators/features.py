@@ -132,6 +132,22 @@ def build_features(
     )
 
 
+def named_records(
+    patients: DataFrame, admissions: DataFrame, diagnostics: DataFrame, prescriptions: DataFrame, demographic: bool = True
+) -> DataFrame:
+    """(patient_id, feature) of the tuples of :func:`build_features`, but with one row for every record.
+
+    Codes and drugs need no shuffle.  Without ``demographic``, Age and Sex are left out.
+    """
+    codes = diagnostic_records(diagnostics).withColumnRenamed("code", "feature")
+    rows = codes.union(medication_records(prescriptions))
+    if demographic:
+        names = F.explode(F.array(F.lit(AGE_FEATURE), F.lit(SEX_FEATURE)))
+        admitted = patients.select("subject_id").join(admissions.select("subject_id"), "subject_id", "left_semi")
+        rows = rows.union(admitted.select(patient_id_of(), names))
+    return rows
+
+
 def feature_prevalence(features: DataFrame) -> DataFrame:
     """Per feature name, the number of distinct patients having it (any value)."""
     return features.groupBy("feature").agg(F.count_distinct("patient_id").cast("bigint").alias("patients"))

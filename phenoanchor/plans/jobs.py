@@ -633,7 +633,10 @@ def approx_cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Sketched cohort size per phenotype, within 2%, exact for small cohorts."""
     t = _tables(spark, folder)
     catalog = _catalog(t)
-    matches = anchors.anchor_matches(_features(t), catalog).select("phenotype", "patient_id")
+    # Hardly any catalog has Age or Sex as an anchor, and only these need a join.
+    demographic = not catalog.where(F.col("anchor").isin(feats.AGE_FEATURE, feats.SEX_FEATURE)).isEmpty()
+    rows = feats.named_records(t.patients, t.admissions, t.diagnostics, t.prescriptions, demographic)
+    matches = anchors.anchor_matches(rows, catalog).select("phenotype", "patient_id")
     return approx.approx_cohort_sizes(matches, catalog.select("phenotype").distinct())
 
 

@@ -30,6 +30,16 @@ def test_cohort_size_estimates(spark, mid_dir):
             assert abs(est[name] - n) <= 0.02 * n
 
 
+def test_named_records_have_the_pairs_of_the_features(spark, small_dir):
+    t = RecordTables(spark, small_dir)
+    tables = t.patients, t.admissions, t.diagnostics, t.prescriptions
+    tuples, rows = features.build_features(*tables).select("patient_id", "feature"), features.named_records(*tables)
+    assert rows.exceptAll(rows.distinct()).count() > 0
+    assert tuples.subtract(rows).isEmpty() and rows.subtract(tuples).isEmpty()
+    few = features.named_records(*tables, demographic=False).distinct()
+    assert {r.feature for r in rows.subtract(few).collect()} == {"Age", "Sex"}
+
+
 def test_age_quartiles_are_near_exact_ranks(spark, mid_dir):
     t = RecordTables(spark, mid_dir)
     tuples = features.build_features(t.patients, t.admissions, t.diagnostics, t.prescriptions)
