@@ -626,7 +626,8 @@ def top_drugs(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ approximate
 def approx_feature_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Sketched count of patients per feature, exact for small features."""
-    return approx.approx_feature_patients(_features(_tables(spark, folder)))
+    t = _tables(spark, folder)
+    return approx.approx_feature_patients(feats.named_records(t.patients, t.admissions, t.diagnostics, t.prescriptions))
 
 
 def approx_cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
