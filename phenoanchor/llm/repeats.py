@@ -26,6 +26,8 @@ LENGTH = 100
 ANCHOR = 32
 #: About how many bytes one suffix array covers.
 ARRAY_BYTES = 1 << 20
+#: Bytes hashed at once: the numbers of so many stay in a core's cache.
+HASHED_BYTES = 1 << 15
 #: An anchor is named once more for every so many stretches of a chunk, and is frequent from so many names on.
 STRETCHES_A_NAME = 8
 FREQUENT = 1024
@@ -41,7 +43,7 @@ def stretches(texts: list[bytes], length: int = LENGTH, count: bool = False) ->
     of their ``ANCHOR``-byte strings, form a stretch.
     """
     found = []
-    for first, part in groups(texts):
+    for first, part in groups(texts, HASHED_BYTES):
         sizes = np.fromiter(map(len, part), np.int64, len(part))
         offsets = np.cumsum(sizes) - sizes
         data = np.frombuffer(b"".join(part), np.uint8)
@@ -77,7 +79,7 @@ def stretches(texts: list[bytes], length: int = LENGTH, count: bool = False) ->
 def same_strings(pieces: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """(hash, piece index, start, end) of all ``length``-byte strings of ``pieces``; equal ones in a row are one run."""
     found = []
-    for first, part in groups(pieces):
+    for first, part in groups(pieces, HASHED_BYTES):
         sizes = np.fromiter(map(len, part), np.int64, len(part))
         many = sizes - length + 1
         own = np.repeat(np.arange(len(part)), many)
@@ -95,6 +97,29 @@ def seen_before(pieces: list[bytes]) -> np.ndarray:
     return np.fromiter((seen.setdefault(p, i) != i for i, p in enumerate(pieces)), bool, len(pieces))
 
 
+def hold_repeats(data: np.ndarray, sizes: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """Which of the pieces that make up ``data`` hold a ``length``-byte string that occurs again in any of them.
+
+    Told by hashes, so that a piece without repeats may rarely count too.
+    """
+    many = sizes - length + 1
+    first = np.cumsum(many) - many
+    at = np.arange(many.sum()) + np.repeat(np.cumsum(sizes) - sizes - first, many)
+    key = run_hashes(data, at, at + length)
+    order = np.argsort(key)
+    same = np.flatnonzero(key[order[1:]] == key[order[:-1]])
+    again = np.zeros(len(key), bool)
+    again[order[same]] = again[order[same + 1]] = True
+    return np.logical_or.reduceat(again, first)
+
+
+def by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(shard, its places) for every shard that occurs, the places in order."""
+    order = np.argsort(shard, kind="stable")
+    used, first = np.unique(shard[order], return_index=True)
+    return zip(used.tolist(), np.split(order, first[1:]))
+
+
 def repeated_starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Whether each place of ``data`` starts a ``length``-byte string that also starts at an earlier place.
 
@@ -128,18 +153,29 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             anchor, *_, held = stretches(encoded(rows["text"].to_pylist()), length, count=True)
             anchor, count = np.unique(np.concatenate([anchor, anchor[held > 1]]), return_counts=True)
             anchor = np.repeat(anchor, 1 + (count > 1) + count // STRETCHES_A_NAME)
-            shard = (anchor % np.uint64(shards)).astype(int)
-            used = np.unique(shard)
-            packed = [anchor[shard == s].tobytes() for s in used]
+            packed = [(s, anchor[at].tobytes()) for s, at in by_shard((anchor % np.uint64(shards)).astype(int)) if len(at)]
+            used, packed = zip(*packed) if packed else ((), ())
             columns = [pa.array([chunk] * len(used), pa.int64()), pa.array(used, pa.int32()), pa.array(packed, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["_chunk", "shard", "anchors"])
 
     def repeated(rows: pd.DataFrame) -> pd.DataFrame:
         """Of each chunk's anchors, those that occur more than once in the corpus, and the frequent ones again."""
-        own = [np.sort(numbers(x, np.uint64)) for x in rows.anchors]
-        kinds, count = np.unique(np.concatenate(own), return_counts=True)
-        kept, frequent = ([np.intersect1d(x, kinds[count > n]).tobytes() for x in own] for n in (1, FREQUENT))
-        return pd.DataFrame({"_chunk": rows._chunk, "anchors": kept, "frequent": frequent})
+        own = numbers(b"".join(rows.anchors), np.uint64)
+        chunk = np.repeat(np.arange(len(rows)), rows.anchors.map(len) // 8)
+        order = np.argsort(own, kind="stable")
+        own, chunk = own[order], chunk[order]
+        new = np.append(True, own[1:] != own[:-1])
+        count = np.diff(np.append(np.flatnonzero(new), len(own)))[np.cumsum(new) - 1]
+        # Names of one chunk stand together, and one of them is enough.
+        new[1:] |= chunk[1:] != chunk[:-1]
+
+        def answer(least: int) -> list[bytes]:
+            asked = np.flatnonzero(new & (count > least))
+            asked = asked[np.argsort(chunk[asked], kind="stable")]
+            ends = np.searchsorted(chunk[asked], np.arange(1, len(rows)))
+            return [x.tobytes() for x in np.split(own[asked], ends)]
+
+        return pd.DataFrame({"_chunk": rows._chunk, "anchors": answer(1), "frequent": answer(FREQUENT)})
 
     def gather(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         """The stretches of a chunk that may repeat.  Of equal ones only the first moves on; the rest is done."""
@@ -162,12 +198,11 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             done = np.concatenate([done[rest], seen_before(parts)])
             anchor, text = np.concatenate([anchor[rest], key]), np.concatenate([text[rest], text[of]])
             start, end = np.concatenate([start[rest], start[of] + a]), np.concatenate([end[rest], start[of] + b])
-        shard = (anchor % np.uint64(shards)).astype(int)
         rows, ids = texts._row.to_numpy(), texts.doc_id.fillna(-(2**63)).to_numpy(np.int64)
         out = []
-        for s in np.unique(shard):
+        for s, places in by_shard((anchor % np.uint64(shards)).astype(int)):
             for over in (False, True):
-                at = np.flatnonzero((shard == s) & (done == over))
+                at = places[done[places] == over]
                 if len(at):
                     body = b"" if over else pa.compress(b"".join([pieces[i] for i in at.tolist()]), "zstd", asbytes=True)
                     packed = [x.astype(np.int64).tobytes() for x in (anchor.view(np.int64)[at], rows[text[at]], ids[text[at]], start[at], (end - start)[at])]
@@ -185,22 +220,30 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         at = np.cumsum(size) - size
         parts = -(-len(data) // ARRAY_BYTES)
         part = mix(anchor.view(np.uint64)) % np.uint64(max(parts, 1))
+        corpus_order = lambda own: own[np.lexsort((start[own], row[own], doc[own]))]
+        left: list[np.ndarray] = []
         for p in range(parts):
-            own = np.flatnonzero(part == p)
             # In the order of the corpus, so that an earlier place is an earlier string.
-            own = own[np.lexsort((start[own], row[own], doc[own]))]
+            own = corpus_order(np.flatnonzero(part == p))
             # All strings of a stretch that another chunk holds too start earlier there.
             again = seen_before([data[a:b].tobytes() for a, b in zip(at[own].tolist(), (at + size)[own].tolist())])
             same, own = own[again], own[~again]
             found.append((row[same], start[same], (start + size)[same]))
             if len(own):
-                found.append(cut_out(data, at[own], size[own], row[own], start[own]))
+                # Most stretches share no more than their anchor, and need no place in a suffix array.
+                left.append(own[hold_repeats(pick(data, at[own], size[own]), size[own], length)])
+            if left and (p == parts - 1 or sum(size[x].sum() for x in left) >= ARRAY_BYTES):
+                own, left = corpus_order(np.concatenate(left)), []
+                if len(own):
+                    found.append(cut_out(pick(data, at[own], size[own]), size[own], row[own], start[own]))
         return pd.DataFrame(dict(zip(("_row", "first", "last"), map(np.concatenate, zip(*found)))))
 
-    def cut_out(data, places, size, row, start):
-        """(row, first, last) of the repeated bytes in stretches of ``data``."""
+    def pick(data, places, size):
+        return data[np.repeat(places - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
+    def cut_out(data, size, row, start):
+        """(row, first, last) of the repeated bytes in the stretches that make up ``data``."""
         at = np.cumsum(size) - size
-        data = data[np.repeat(places - at, size) + np.arange(size.sum())]
         hit = np.flatnonzero(repeated_starts(data, at, at + size, length))
         owner = np.searchsorted(at, hit, side="right") - 1
         fresh = np.ones(len(hit), bool)

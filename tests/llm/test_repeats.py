@@ -80,3 +80,15 @@ def test_frequent_passage_is_shared_out(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(repeats, "FREQUENT", 20, raising=False)
     got = repeats.remove_repeats(spark.read.parquet(f"{tmp_path}/t")).orderBy("doc_id").collect()
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == plain(texts)
+
+
+def test_only_pieces_with_repeats_are_sorted():
+    rng = random.Random(6)
+    shared = bytes(rng.choices(b"abcdef ", k=100))
+    # Different digits at both ends, so that no piece goes on like another.
+    letters = [b"%d" % i + bytes(rng.choices(b"abcdef ", k=150)) + b"%d" % i for i in range(5)]
+    # Alike over 99 bytes only, over 100 bytes, and within one piece.
+    pieces = [letters[0] + shared[:99], shared[:99] + letters[1], letters[2] + shared, shared + letters[3], letters[4] + b"x" * 101]
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    found = repeats.hold_repeats(data, np.array([len(p) for p in pieces]))
+    assert found.tolist() == [False, False, True, True, True]
