@@ -17,6 +17,11 @@ def test_per_phenotype_datasets_do_not_shuffle(spark, small_dir):
         assert "Exchange" not in _plan(df)
 
 
+def test_vectors_of_a_phenotype_are_cut_for_whole_batches(spark, small_dir):
+    plan = _plan(jobs.sparse_vectors(spark, small_dir))
+    assert "MapInArrow" in plan and "lambda" not in plan
+
+
 def test_anchor_matching_broadcasts_the_catalog(spark, small_dir):
     t = RecordTables(spark, small_dir)
     cohort = anchors.anchor_cohort(jobs._features(t), anchors.anchor_catalog(t.phenotype_anchors))
