@@ -22,6 +22,13 @@ def test_vectors_of_a_phenotype_are_cut_for_whole_batches(spark, small_dir):
     assert "MapInArrow" in plan and "lambda" not in plan
 
 
+def test_tuples_look_up_their_ids(spark, small_dir):
+    for job in (jobs.feature_encode, jobs.anchor_censor):
+        plan = _plan(job(spark, small_dir))
+        # The vocabulary is searched for anchors once, below the join with the tuples.
+        assert "array_contains" not in plan.split("Join")[0]
+
+
 def test_anchor_matching_broadcasts_the_catalog(spark, small_dir):
     t = RecordTables(spark, small_dir)
     cohort = anchors.anchor_cohort(jobs._features(t), anchors.anchor_catalog(t.phenotype_anchors))
