@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from phenoanchor.operators import anchors, weights
+from phenoanchor.operators import anchors, features, weights
 from phenoanchor.plans import jobs
 from phenoanchor.sources.tables import RecordTables
 
@@ -29,6 +29,14 @@ def test_tuples_look_up_their_ids(spark, small_dir):
         assert "array_contains" not in plan.split("Join")[0]
 
 
+def test_feature_counts_use_more_tasks_for_more_records(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(features, "RECORDS_PER_TASK", 100)
+    t = RecordTables(spark, small_dir)
+    tasks = -(-sum(x.count() for x in (t.patients, t.diagnostics, t.prescriptions)) // 100)
+    for job in (jobs.feature_prevalence, jobs.features_per_patient):
+        assert f", {tasks}), REPARTITION_BY_NUM" in _plan(job(spark, small_dir))
+
+
 def test_anchor_matching_broadcasts_the_catalog(spark, small_dir):
     t = RecordTables(spark, small_dir)
     cohort = anchors.anchor_cohort(jobs._features(t), anchors.anchor_catalog(t.phenotype_anchors))
