@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from phenoanchor.operators import anchors, features, weights
+import numpy as np
+import pyarrow as pa
+
+from phenoanchor.operators import anchors, features, index as indexing, model, weights
 from phenoanchor.plans import jobs
 from phenoanchor.sources.tables import RecordTables
 
@@ -22,6 +25,26 @@ def test_vectors_of_a_phenotype_are_cut_for_whole_batches(spark, small_dir):
     assert "MapInArrow" in plan and "lambda" not in plan
 
 
+def test_cohort_rows_lose_the_anchors_of_their_phenotype():
+    lists = lambda rows, kind: pa.array(rows, pa.list_(kind))
+    names, rows = pa.array(["a", "b"]), [[0, 2, 4], [2], [2, 3], [0, 2, 4]]
+    cohort = pa.RecordBatch.from_pydict({
+        "phenotype": ["a", "a", "b", "b"], "patient_id": ["1", "2", "3", "1"], "side": ["train"] * 4,
+        "gids": lists(rows, pa.int32()), "values": lists([[float(g) for g in row] for row in rows], pa.float64()),
+    })
+    # Of five features, 2 is an anchor of "a", and 0 and 3 are anchors of "b".
+    got = indexing.cohort_batch(cohort, names, np.array([2, 5, 8]), 5)
+    assert got.schema == cohort.schema and got["gids"].to_pylist() == got["values"].to_pylist() == [[0, 4], [], [2], [2, 4]]
+    assert indexing.cohort_batch(cohort.slice(2), names, np.array([2, 5, 8]), 5)["gids"].to_pylist() == [[2], [2, 4]]
+
+
+def test_models_read_the_vectors_from_memory(spark, small_dir):
+    index, plans = jobs._index(spark, small_dir), []
+    name = next(i.name for i in index.learnable() if i.status == "train")
+    model.fit_all(index, model.FitSettings(max_iter=1), [name], then=lambda result: plans.append(_plan(result.scores)))
+    assert "InMemoryTableScan" in plans[0] and "InMemoryTableScan" not in _plan(index.examples(index.infos[name]))
+
+
 def test_tuples_look_up_their_ids(spark, small_dir):
     for job in (jobs.feature_encode, jobs.anchor_censor):
         plan = _plan(job(spark, small_dir))
