@@ -1,9 +1,10 @@
-"""Main text of web pages: markup where it speaks, page differencing where it doesn't.
+"""Main text of web pages: markup first, then page differencing.
 
 Lines inside an article or main element are the page's text, and lines in menus,
-footers, adverts and the like are not.  Lines that markup leaves open are compared
-with those of the nearest other page on the same host: what both share, aligned by
-longest common subsequence, is boilerplate and goes if further pages have it too.
+footers, adverts and the like are not.  The lines left are compared with those of
+the nearest other page on the same host: what both share, aligned by longest common
+subsequence, is boilerplate and goes if further pages have it too.  An article loses
+only what most pages of its host have, as its own sentences may recur elsewhere.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phenoanchor.llm.common import read_table, schema_of, small_batches
-from phenoanchor.session import materialize
+from phenoanchor.session import bounded_broadcast, materialize
 
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -284,55 +285,67 @@ def extract(pages: DataFrame) -> DataFrame:
     The neighbour of a page is the next one of its host, by path and page_id, with
     another path and another text, or else the one before.  Shared lines go only if
     three paths and three texts of the host have them, as two may be copies of one
-    story.  Pages without a neighbour or a URL keep their open lines.  A null html gives an empty text.
+    story.  In an article they must also be in over half of the host's texts; if that
+    would take most of its lines, it is a version of a story told there often, and stays whole.
+    Pages without a neighbour or a URL keep their lines.  A null html gives an empty text.
     """
     small_batches(pages.sparkSession)
-    pages = pages.drop("text", "_open", "_row").withColumn("_row", F.monotonically_increasing_id())
+    pages = pages.drop("text", "_lines", "_marked", "_row").withColumn("_row", F.monotonically_increasing_id())
     at = pages.columns.index("html")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [page_lines(html) for html in batch.column(at).to_pylist()]
-            texts = pa.array([None if OPEN in kinds else "\n".join(lines) for lines, kinds in found], pa.string())
-            opened = pa.array([lines if OPEN in kinds else None for lines, kinds in found], pa.list_(pa.string()))
+            lines = pa.array([lines for lines, _ in found], pa.list_(pa.string()))
+            marked = pa.array([MAIN in kinds for _, kinds in found], pa.bool_())
             columns = [c for i, c in enumerate(batch.columns) if i != at]
             names = [n for i, n in enumerate(batch.schema.names) if i != at]
-            yield pa.RecordBatch.from_arrays([*columns, texts, opened], [*names, "text", "_open"])
+            yield pa.RecordBatch.from_arrays([*columns, lines, marked], [*names, "_lines", "_marked"])
 
     rest = pages.drop("html")
-    parsed = materialize(pages.mapInArrow(parse, schema_of(rest, "text string", "_open array<string>")), "page-lines")
-    # Only open pages are compared.  The sort is by range, so a host with very many pages spreads over tasks.
-    host = F.regexp_extract("url", r"^(?:[^:/?#]+:)?//([^/?#]*)", 1)
+    parsed = materialize(pages.mapInArrow(parse, schema_of(rest, "_lines array<string>", "_marked boolean")), "page-lines")
+    # Lines are compared by their hashes, so the texts stay where they are.
+    # The sort is by range, so a host with very many pages spreads over tasks.
+    host = F.lower(F.regexp_extract("url", r"^(?:[^:/?#]+:)?//([^/?#]*)", 1))
+    # Articles are compared with articles, and whole pages with whole pages.
+    group = F.concat(host, F.when(F.col("_marked"), "/article").otherwise(""))
     path = F.regexp_extract("url", r"^(?:[^:/?#]+:)?//[^/?#]*([^?#]*)", 1)
-    opened = parsed.where("_open is not null").select("_row", "page_id", "_open", F.lower(host).alias("host"), path.alias("path"))
+    hashes = F.transform("_lines", lambda line: F.xxhash64(line))
+    opened = parsed.where((host != "") & (F.size("_lines") > 0)).select(
+        "_row", "page_id", "_marked", hashes.alias("_open"), group.alias("host"), path.alias("path")
+    )
     order = ["host", "path", "page_id", "_row"]
-    placed = materialize(opened.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "open-pages")
-    hosted = placed.where("host != ''")
-    lines = hosted.select("_row", "host", "path", F.xxhash64("_open").alias("text"), F.explode(F.array_distinct("_open")).alias("line"))
-    lines = lines.withColumn("line", F.xxhash64("line"))
-    frequent = lines.groupBy("host", "line").agg(F.count_distinct("path").alias("paths"), F.count_distinct("text").alias("texts"))
-    frequent = frequent.where("paths > 2 and texts > 2").select("host", "line")
-    known = lines.join(frequent, ["host", "line"], "left_semi").groupBy("_row").agg(F.collect_set("line").alias("known"))
+    placed = materialize(opened.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "placed-pages")
+    hosted = placed.select("_row", "_marked", F.xxhash64("host").alias("host"), F.xxhash64("path").alias("path"), F.xxhash64("_open").alias("text"), "_open")
+    lines = hosted.select("_row", "_marked", "host", "path", "text", F.explode(F.array_distinct("_open")).alias("line"))
+    # Few lines recur, and only these are moved to count their paths and texts.
+    recurring = materialize(lines.groupBy("host", "line").agg(F.count("*").alias("n")).where("n > 2").drop("n"), "recurring-lines")
+    shared = lines.join(bounded_broadcast(recurring), ["host", "line"], "left_semi")
+    frequent = shared.groupBy("host", "line").agg(F.count_distinct("path").alias("paths"), F.count_distinct("text").alias("texts"))
+    sizes = hosted.groupBy("host").agg(F.count_distinct("text").alias("all"))
+    frequent = frequent.where("paths > 2 and texts > 2").join(sizes, "host").select("host", "line", F.expr("2 * texts > all").alias("usual"))
+    known = shared.join(frequent, ["host", "line"]).where("usual or not _marked").groupBy("_row").agg(F.collect_set("line").alias("known"))
     # The page's own lines come first, so that a neighbour of very many pages makes a join that Spark can split.
-    pairs = neighbours(hosted).join(known, "_row").join(hosted.select("_row", F.col("_open").alias("own")), "_row")
+    own = hosted.select("_row", "_marked", F.col("_open").alias("own"))
     others = hosted.select(F.col("_row").alias("other"), F.col("_open").alias("lines"))
-    own = F.transform("own", lambda x: F.struct(x.alias("line"), F.array_contains("known", F.xxhash64(x)).alias("known")))
-    nearest = pairs.join(others, "other").select("_row", "lines", "own", own["known"].alias("known"))
+    pairs = neighbours(placed).join(known, "_row").join(own, "_row").join(others, "other")
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for other, own, known in zip(*(c.to_pylist() for c in batch.columns[1:])):
-                keep = not_shared(own, other)
-                texts.append("\n".join(line for line, k, often in zip(own, keep, known) if k or not often))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["_row", "_text"])
-
-    compared = nearest.mapInArrow(difference, "_row bigint, _text string")
-    text = F.coalesce("_text", F.array_join("_open", "\n"), F.lit(""))
-    columns = [*rest.drop("_row").columns, "text"]
-    # Most texts are known from their own page, and stay where they are.
-    known = parsed.where("_open is null").withColumn("text", F.coalesce("text", F.lit(""))).select(*columns)
-    return known.union(parsed.where("_open is not null").join(compared, "_row", "left").withColumn("text", text).select(*columns))
+            rows, keeps = [], []
+            for row, marked, own, other, known in zip(*(c.to_pylist() for c in batch.columns)):
+                often = set(known)
+                keep = [k or line not in often for line, k in zip(own, not_shared(own, other))]
+                if not (marked and 2 * sum(keep) < len(keep)):
+                    rows.append(row)
+                    keeps.append(keep)
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(keeps, pa.list_(pa.bool_()))], ["_row", "_keep"])
+
+    compared = pairs.select("_row", "_marked", "own", "lines", "known").mapInArrow(difference, "_row bigint, _keep array<boolean>")
+    kept = F.filter("_lines", lambda _, i: F.get("_keep", i))
+    text = F.array_join(F.when(F.col("_keep").isNull(), F.col("_lines")).otherwise(kept), "\n")
+    joined = parsed.join(bounded_broadcast(materialize(compared, "shared-lines")), "_row", "left")
+    return joined.withColumn("text", text).select(*rest.drop("_row").columns, "text")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

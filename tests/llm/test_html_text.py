@@ -115,6 +115,17 @@ def test_copies_of_a_story_keep_it(spark):
     assert texts == {1: "Story\nMonday", 2: "Story\nTuesday", 4: "Else", 5: "Menu\nOne\nImprint", 6: "Menu\nTwo\nImprint", 7: "X"}
 
 
+def test_articles_are_differenced_too(spark):
+    """What most pages of a host have in their articles goes; a sentence that some share stays, and so does a retold story."""
+    page = lambda i: f"<article><h1>Title {i}</h1><p>Text {i}</p>{'<p>So it goes.</p>' * (i % 3 == 0)}<p>Read our other stories</p></article>"
+    retold = lambda i: f"<article><p>One</p><p>Two</p><p>Three</p><p>Day {i}</p></article>"
+    rows = [(i, f"http://a.org/{i}", page(i)) for i in range(12)] + [(20 + i, f"http://b.org/{i}", retold(i)) for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in html_text.extract(pages).collect()}
+    own = {i: f"Title {i}\nText {i}" + "\nSo it goes." * (i % 3 == 0) for i in range(12)}
+    assert texts == own | {20 + i: f"One\nTwo\nThree\nDay {i}" for i in range(5)}
+
+
 def test_all_pages(spark, small_dir):
     got = html_text.page_texts(spark, small_dir).collect()
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{small_dir}/pages.parquet").collect()}
