@@ -55,21 +55,22 @@ def matched_pairs(demographics: DataFrame, cohort: DataFrame, seed: int = SEED)
 def compare_pairs(pairs: DataFrame, presence: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per phenotype and feature, the pairs in which both, only the case or only the control has it.
 
-    ``presence`` has distinct (patient_id, feature); a phenotype's own anchors are left out.
+    ``presence`` has (patient_id, feature), repeats allowed; a phenotype's own anchors are left out.
+    A pair is judged in one row that holds the features of both patients, so that
+    only counts are moved for each phenotype and feature.
     """
-    member = lambda column, is_case: F.struct(F.col(column).alias("patient_id"), F.lit(is_case).alias("is_case"))
-    both = F.inline(F.array(member("case_id", True), member("control_id", False)))
-    members = pairs.select("phenotype", F.col("case_id").alias("pair"), both)
-    held = members.join(presence, "patient_id").join(
-        catalog.select("phenotype", F.col("anchor").alias("feature")), ["phenotype", "feature"], "left_anti"
-    )
-    found = held.groupBy("phenotype", "feature", "pair").agg(F.max("is_case").alias("case"), F.max(~F.col("is_case")).alias("control"))
-    case, control = F.col("case"), F.col("control")
-    counts = found.groupBy("phenotype", "feature").agg(
-        F.count_if(case & control).alias("both_have"),
-        F.count_if(case & ~control).alias("case_only"),
-        F.count_if(control & ~case).alias("control_only"),
+    held = presence.groupBy("patient_id").agg(F.collect_set("feature").alias("features"))
+    of = lambda column, name: held.select(F.col("patient_id").alias(column), F.col("features").alias(name))
+    both = pairs.join(of("case_id", "case"), "case_id", "left").join(of("control_id", "control"), "control_id", "left")
+    case, control = (F.coalesce(name, F.array().cast("array<string>")) for name in ("case", "control"))
+    kinds = F.array(F.array_intersect(case, control), F.array_except(case, control), F.array_except(control, case))
+    found = both.select("phenotype", F.posexplode(kinds).alias("kind", "features"))
+    counts = found.select("phenotype", "kind", F.explode("features").alias("feature")).groupBy("phenotype", "feature").agg(
+        F.count_if(F.col("kind") == 0).alias("both_have"),
+        F.count_if(F.col("kind") == 1).alias("case_only"),
+        F.count_if(F.col("kind") == 2).alias("control_only"),
     )
+    counts = counts.join(catalog.select("phenotype", F.col("anchor").alias("feature")), ["phenotype", "feature"], "left_anti")
     sizes = pairs.groupBy("phenotype").agg(F.count("*").alias("pairs"))
     return counts.join(sizes, "phenotype").select("phenotype", "feature", "pairs", "both_have", "case_only", "control_only")
 

@@ -79,3 +79,9 @@ def test_top_k_limits_before_the_shuffle(spark):
     )
     plan = _plan(weights.top_coefficients(w, 20))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_pairs_are_judged_without_moving_a_row_for_every_feature(spark, small_dir):
+    plan = _plan(jobs.compare_matched_patients(spark, small_dir))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert exchanges and not any("phenotype#" in x and "feature#" in x and "pair#" in x for x in exchanges)
