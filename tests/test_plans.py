@@ -85,3 +85,11 @@ def test_pairs_are_judged_without_moving_a_row_for_every_feature(spark, small_di
     plan = _plan(jobs.compare_matched_patients(spark, small_dir))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     assert exchanges and not any("phenotype#" in x and "feature#" in x and "pair#" in x for x in exchanges)
+
+
+def test_drift_uses_more_tasks_for_more_records(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(features, "RECORDS_PER_TASK", 100)
+    t = RecordTables(spark, small_dir)
+    tasks = -(-sum(x.count() for x in (t.feature_lines, t.patients, t.diagnostics, t.prescriptions)) // 100)
+    # The codes, the drugs, and both stores together.
+    assert _plan(jobs.feature_store_drift(spark, small_dir)).count(f", {tasks}), REPARTITION_BY_NUM") == 3
