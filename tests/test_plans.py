@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from phenoanchor.operators import anchors, features, index as indexing, model, weights
 from phenoanchor.plans import jobs
@@ -45,6 +46,23 @@ def test_models_read_the_vectors_from_memory(spark, small_dir):
     assert "InMemoryTableScan" in plans[0] and "InMemoryTableScan" not in _plan(index.examples(index.infos[name]))
 
 
+def test_censoring_gathers_no_patients(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(indexing.PhenotypeIndex, "_patient_table", lambda self: pytest.fail("patients are gathered"))
+    assert jobs.anchor_censor(spark, small_dir).count() > 0
+
+
+def test_patients_are_gathered_whole():
+    """Made-up tuples: a repeated feature keeps its largest value, and anchors give the phenotypes in order."""
+    tuples = pa.table({
+        "patient_id": ["b", "a", "b", "a", "b"], "gid": pa.array([7, 2, 3, 2, 3], pa.int32()), "value": [1.0, 0.0, 1.0, 1.0, 0.5]
+    })
+    rows = indexing.patient_rows(tuples, pa.array(["Flu", "Gout"]), np.array([3, 3, 7]), np.array([0, 1, 1]))
+    assert sorted(rows.to_pylist(), key=lambda r: r["patient_id"]) == [
+        {"patient_id": "a", "gids": [2], "values": [1.0], "positives": []},
+        {"patient_id": "b", "gids": [3, 7], "values": [1.0, 1.0], "positives": ["Flu", "Gout"]},
+    ]
+
+
 def test_tuples_look_up_their_ids(spark, small_dir):
     for job in (jobs.feature_encode, jobs.anchor_censor):
         plan = _plan(job(spark, small_dir))
