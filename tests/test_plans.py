@@ -51,6 +51,18 @@ def test_censoring_gathers_no_patients(spark, small_dir, monkeypatch):
     assert jobs.anchor_censor(spark, small_dir).count() > 0
 
 
+def test_fits_over_many_rows_run_in_small_numbers(spark):
+    """Each fit holds its rows in memory, and one with many parts uses all cores by itself."""
+    cores = spark.sparkContext.defaultParallelism
+    assert model.default_parallelism(spark) == cores
+    assert model.default_parallelism(spark, 50 * model.ROWS_PER_PARTITION) == 2
+
+
+def test_weights_are_fitted_without_scoring_anyone(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(model, "_hard_auc", lambda scored: pytest.fail("the hold-out side is scored"))
+    assert jobs.regularized_phenotype_fit(spark, small_dir).count() > 0
+
+
 def test_patients_are_gathered_whole():
     """Made-up tuples: a repeated feature keeps its largest value, and anchors give the phenotypes in order."""
     tuples = pa.table({
